@@ -209,7 +209,7 @@ def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: s
 
     def block_sums(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
-            return pd.DataFrame({"labelling": [], "point": [], "own": [], "other": [], "dsum": []})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ["labelling", "point", "own", "other"]} | {"dsum": pd.Series([], dtype="float64")})
         qv = np.stack(q["q_vec"].to_numpy()).astype(float)
         tv = np.stack(t["t_vec"].to_numpy()).astype(float)
         dist = _pairwise(qv, tv)
@@ -236,7 +236,7 @@ def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: s
                 )
             )
         if not frames:
-            return pd.DataFrame({"labelling": [], "point": [], "own": [], "other": [], "dsum": []})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ["labelling", "point", "own", "other"]} | {"dsum": pd.Series([], dtype="float64")})
         return pd.concat(frames, ignore_index=True)
 
     sums = (
