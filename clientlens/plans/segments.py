@@ -44,17 +44,6 @@ def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
     return statistics.share_of_total(per_segment, "revenue", "revenue_pct", digits=2)
 
 
-def library_rfm_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw lines to library RFM segments, reporting the revenue each segment holds."""
-    m = CustomerModel(spark, source_dir)
-    revenue = m.profile_rollup_basic.select("customer_id", "total_revenue")
-    return segment_revenue(m.rfm_library, revenue).select("RFM_Segment", "customers", "revenue", "revenue_pct")
-
-
-def _profile_count(m: CustomerModel) -> int:
-    return m.sources.profiles.count()
-
-
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per notebook segment: customers, mean R/F/M and percent of customers, richest first."""
     m = CustomerModel(spark, source_dir)

@@ -26,3 +26,49 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest fully written version of a versioned table (optionally older than ``before``)."""
+    versions = [v for v in _versions(spark, root) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(root, f"v={version}"))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write a complete snapshot as version ``version``; rewriting the same version is idempotent."""
+    df.write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    v = latest_version(spark, root)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, v, schema)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completely written Parquet table (with its _SUCCESS marker) is at ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
