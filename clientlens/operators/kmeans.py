@@ -137,9 +137,13 @@ def lloyd(
     initial: dict[int, np.ndarray],
     max_iter: int = 300,
     tol: float = 1e-9,
+    shift_tol: float | None = None,
 ) -> dict[int, tuple[np.ndarray, float, int, bool, np.ndarray]]:
     """Run Lloyd iterations for every configuration until its centres stop moving.
 
+    With ``shift_tol`` a configuration stops once the summed squared centre
+    shift is at most that value (the usual tolerance); otherwise it stops only
+    at a fixed point, where every point's label is that of its nearest mean.
     Returns {config: (centres, inertia, iterations, converged, sizes)}; the
     inertia is measured against the returned centres.
     """
@@ -238,8 +242,11 @@ def lloyd(
                 elif far is not None and not far_used:
                     new[j] = np.array([far[f"f{i}"] for i in range(dims)])
                     far_used = True
-            shift = float(np.max(np.abs(new - C))) if k else 0.0
-            converged = shift <= tol * (1.0 + float(np.max(np.abs(C))))
+            if shift_tol is not None:
+                converged = float(((new - C) ** 2).sum()) <= shift_tol
+            else:
+                shift = float(np.max(np.abs(new - C))) if k else 0.0
+                converged = shift <= tol * (1.0 + float(np.max(np.abs(C))))
             if converged or it >= max_iter:
                 done[cid] = (C if converged else new, inertia, it, converged, sizes)
             state[cid] = new
@@ -261,8 +268,14 @@ def fit_many(
     max_iter: int = 300,
     id_col: str = "customer_id",
     points: DataFrame | None = None,
+    tol: float = 1e-4,
 ) -> list[KMeansResult]:
-    """Fit n_init k-means++ starts for every k in ``ks``, all configurations together."""
+    """Fit n_init k-means++ starts for every k in ``ks``, all configurations together.
+
+    Starts stop when their squared centre shift falls to ``tol`` times the
+    mean feature variance; the best start of each k then continues to an
+    exact fixed point, so its labels are those of the nearest means.
+    """
     dims = vector_size(df, vec)
     pts = points if points is not None else prepare_points(df, vec, id_col)
     configs = []
@@ -270,14 +283,28 @@ def fit_many(
         for s in range(n_init):
             configs.append((len(configs), k, seed * 1_000_003 + s))
     seeds = kmeanspp_seeds(pts, dims, configs)
-    fitted = lloyd(pts, dims, seeds, max_iter=max_iter)
+    variance = float(np.mean([v for v in _feature_variances(pts, dims)]))
+    fitted = lloyd(pts, dims, seeds, max_iter=max_iter, shift_tol=tol * variance)
     out = []
     for cid, k, start in configs:
         C, inertia, iters, conv, sizes = fitted[cid]
-        out.append(KMeansResult(cid, k, start, order_centres(C), inertia, iters, conv, list(sizes)))
+        out.append(KMeansResult(cid, k, start, C, inertia, iters, conv, list(sizes)))
+    # Carry the best start of each k on to an exact fixed point.
+    best = best_per_k(out)
+    refined = lloyd(pts, dims, {r.config: r.centres for r in best.values()}, max_iter=max_iter)
+    for r in out:
+        if r.config in refined:
+            C, inertia, iters, conv, sizes = refined[r.config]
+            r.centres, r.inertia, r.iterations, r.converged, r.sizes = C, inertia, r.iterations + iters, conv, list(sizes)
+        r.centres = order_centres(r.centres)
     return out
 
 
+def _feature_variances(points: DataFrame, dims: int) -> list[float]:
+    row = points.agg(*[F.var_pop(F.col("_v")[j]).alias(f"v{j}") for j in range(dims)]).first()
+    return [float(row[f"v{j}"] or 0.0) for j in range(dims)]
+
+
 def best_per_k(results: list[KMeansResult]) -> dict[int, KMeansResult]:
     best: dict[int, KMeansResult] = {}
     for r in results:
@@ -300,6 +327,34 @@ def assign(df: DataFrame, vec: str, centres, label: str = "cluster", distance: s
     return out
 
 
+def assign_many(df: DataFrame, vec: str, centres_by_label: dict[str, np.ndarray], id_col: str = "customer_id") -> DataFrame:
+    """(id, vec, one nearest-centre label column per entry) in a single Arrow pass.
+
+    Used when many centre sets are scored at once (a sweep), where one huge
+    CASE expression per set would exceed the generated-code size limit.
+    """
+    spark = df.sparkSession
+    ensure_python_package(spark)
+    names = list(centres_by_label)
+    dims = vector_size(df, vec)
+    bc = spark.sparkContext.broadcast([np.asarray(centres_by_label[n], dtype=float) for n in names])
+    src = df.select(F.col(id_col).alias("_id"), F.col(vec).cast("array<double>").alias("_v"))
+
+    def fn(batches):
+        sets = bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            X = np.asarray(batch.column("_v").flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dims)
+            cols = {"_id": batch.column("_id"), "_v": batch.column("_v")}
+            for name, C in zip(names, sets):
+                cols[name] = pa.array(np.argmin(squared_distances(X, C), axis=1).astype(np.int32), pa.int32())
+            yield pa.RecordBatch.from_pydict(cols)
+
+    schema = "_id string, _v array<double>, " + ", ".join(f"`{n}` int" for n in names)
+    return src.mapInArrow(fn, schema).withColumnRenamed("_id", id_col).withColumnRenamed("_v", vec)
+
+
 def centres_frame(spark, centres: np.ndarray, label: str = "cluster") -> DataFrame:
     """The fitted centres as a small table (label, centre array)."""
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(centres)]

@@ -60,10 +60,7 @@ class ModelRun:
     def sweep_table(self) -> DataFrame:
         _, best = self.sweep
         ks = sorted(best)
-        labelled = self.points
-        for k in ks:
-            labelled = kmeans.assign(labelled, "scaled", best[k].centres, label=f"k{k}")
-        labelled = labelled.persist()
+        labelled = kmeans.assign_many(self.points, "scaled", {f"k{k}": best[k].centres for k in ks}).persist()
         n = labelled.count()
         if n <= EXACT_SILHOUETTE_LIMIT:
             sil = evaluation.silhouette_scores(labelled, "scaled", [f"k{k}" for k in ks])
