@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientlens.session import stable
-from clientlens.sources.outputs import latest_version, output_dir, read_latest, read_version, table_exists, write_version
+from clientlens.sources.outputs import latest_version, output_dir, path_exists, read_latest, read_version, write_version
 from clientlens.sources.schemas import ORDER_LINES
 from clientlens.streaming.revenue import gross_amount
 
@@ -42,11 +42,23 @@ TOTALS_SCHEMA = T.StructType(
 
 LINE_KEY = ["order_id", "line_number"]
 
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("line_number", T.IntegerType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_ts", T.TimestampNTZType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 def _earlier_lines(spark: SparkSession, lines_root: str, batch_id: int) -> DataFrame | None:
-    if not table_exists(spark, lines_root):
+    """Lines stored by batches before ``batch_id`` (partition pruning on the batch column)."""
+    if not path_exists(spark, lines_root):
         return None
-    return spark.read.parquet(lines_root).where(F.col("batch") < batch_id)
+    return spark.read.schema(SEEN_SCHEMA).parquet(lines_root).where(F.col("batch") < batch_id)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
