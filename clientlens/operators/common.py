@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the plain
-    DataFrame is returned and the join shuffles (or AQE decides at run time).
+    The check reads at most ``max_rows + 1`` rows and is remembered per plan
+    for the session. Above the bound the plain DataFrame is returned and the
+    join shuffles (or AQE decides at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession.sparkContext), df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def distinct_rows(df: DataFrame, key: list[str], columns: list[str] | None = None) -> DataFrame:
-    """One row per logical record: exported copies share their key and every value.
+    """One row per logical record: exported copies are identical rows that share their key.
 
-    Only ``columns`` (plus the key) travel through the de-duplicating shuffle,
-    which hashes on the record key, so a customer with a huge share of the rows
-    is still spread over all tasks.
+    Only the key and ``columns`` travel through the de-duplicating shuffle. The
+    rows are hashed on all of those columns (the record key among them), so a
+    customer with a huge share of the rows is still spread over all tasks, and
+    the de-duplication is a hash aggregate rather than a sort.
     """
-    if columns is not None:
-        cols = list(dict.fromkeys(list(key) + list(columns)))
-        df = df.select(*cols)
-    return df.dropDuplicates(list(key))
+    cols = list(dict.fromkeys(list(key) + list(columns if columns is not None else df.columns)))
+    return df.select(*cols).distinct()
 
 
 def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:

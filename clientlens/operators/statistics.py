@@ -126,32 +126,31 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every pair (later column, earlier column) in one pass.
+    """Pearson correlation of every pair (later column, earlier column).
 
-    NULL where either column is constant.
+    Two passes: the column means, then the sums of centred cross products
+    (d (d + 1) / 2 plain sums in one aggregate), which is the numerically
+    stable form. NULL where either column is constant.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-        aggs.append(F.corr(x, y).alias(f"c{i}"))
-        aggs.append(F.stddev_pop(x).alias(f"sa{i}"))
-        aggs.append(F.stddev_pop(y).alias(f"sb{i}"))
-    row = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("feature_a"),
-                F.lit(b).alias("feature_b"),
-                F.when((F.col(f"sa{i}") == 0) | (F.col(f"sb{i}") == 0), F.lit(None))
-                .otherwise(F.col(f"c{i}"))
-                .cast("double")
-                .alias("correlation"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    return row.select(F.explode(entries).alias("_c")).select("_c.*")
+    spark = df.sparkSession
+    cols = [F.col(f"`{c}`").cast("double") for c in columns]
+    means_row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    means = [float(means_row[f"m{i}"] or 0.0) for i in range(len(cols))]
+    centred = [c - F.lit(m) for c, m in zip(cols, means)]
+    d = len(cols)
+    sums = df.agg(
+        *[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i + 1)]
+    ).first()
+    rows = []
+    for i in range(d):
+        for j in range(i):
+            sii, sjj, sij = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"], sums[f"s{i}_{j}"]
+            if not sii or not sjj:
+                value = None
+            else:
+                value = max(-1.0, min(1.0, sij / (sii**0.5 * sjj**0.5)))
+            rows.append((columns[i], columns[j], value))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 
 def box_stats(long: DataFrame, group_by: Sequence[str], value: str = "value") -> DataFrame:
