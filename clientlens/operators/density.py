@@ -16,13 +16,12 @@ Clusters are numbered 0, 1, ... in ascending order of their smallest core id.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.operators.neighbors import (
     BLOCK_ROWS,
-    _matrix,
     block_boxes,
     block_pairs,
     pair_groups,
@@ -30,7 +29,7 @@ from clientlens.operators.neighbors import (
     spatial_blocks,
 )
 from clientlens.operators.ranking import global_rank
-from clientlens.operators.vectors import vector_size
+from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
 from clientlens.session import ensure_python_package, stable
 
 
@@ -101,13 +100,15 @@ def dbscan(
     # 1. core points
     qg, tg = pair_groups(blocks, pairs, ["pid", "vec"], ["vec"])
 
-    def counts(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"pid": pd.Series([], dtype=object), "cnt": pd.Series([], dtype="int64")})
-        d = pairwise_distances(_matrix(q["q_vec"]), _matrix(t["t_vec"]))
-        return pd.DataFrame({"pid": q["q_pid"].to_numpy(), "cnt": (d <= eps).sum(axis=1).astype(np.int64)})
+    count_schema = pa.schema([("pid", pa.string()), ("cnt", pa.int64())])
 
-    neighbour_counts = qg.cogroup(tg).applyInPandas(counts, "pid string, cnt long").groupBy("pid").agg(
+    def counts(q: pa.Table, t: pa.Table) -> pa.Table:
+        if q.num_rows == 0 or t.num_rows == 0:
+            return count_schema.empty_table()
+        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
+        return pa.table({"pid": q.column("q_pid"), "cnt": pa.array((d <= eps).sum(axis=1).astype(np.int64))})
+
+    neighbour_counts = qg.cogroup(tg).applyInArrow(counts, "pid string, cnt long").groupBy("pid").agg(
         F.sum("cnt").alias("cnt")
     )
     flagged = stable(
@@ -120,23 +121,25 @@ def dbscan(
     # 2. local spanning stars of core-core links
     qg, tg = pair_groups(cores, pairs, ["pid", "vec"], ["pid", "vec"])
 
-    def links(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"src": pd.Series([], dtype=object), "dst": pd.Series([], dtype=object)})
-        d = pairwise_distances(_matrix(q["q_vec"]), _matrix(t["t_vec"]))
+    edge_schema = pa.schema([("src", pa.string()), ("dst", pa.string())])
+
+    def links(q: pa.Table, t: pa.Table) -> pa.Table:
+        if q.num_rows == 0 or t.num_rows == 0:
+            return edge_schema.empty_table()
+        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
         qi, ti = np.nonzero(d <= eps)
-        names = np.concatenate([q["q_pid"].to_numpy(), t["t_pid"].to_numpy()]).astype(object)
+        names = np.concatenate([arrow_values(q, "q_pid"), arrow_values(t, "t_pid")]).astype(object)
         uniq, inverse = np.unique(names, return_inverse=True)
         a = inverse[qi]
-        b = inverse[len(q) + ti]
+        b = inverse[q.num_rows + ti]
         roots = _union_find_roots(len(uniq), a, b)
         used = np.unique(np.concatenate([a, b])) if len(a) else np.array([], dtype=int)
         src = uniq[used]
         dst = uniq[roots[used]]
         keep = src != dst
-        return pd.DataFrame({"src": pd.Series(src[keep], dtype=object), "dst": pd.Series(dst[keep], dtype=object)})
+        return pa.table({"src": pa.array(list(src[keep]), pa.string()), "dst": pa.array(list(dst[keep]), pa.string())})
 
-    edges = qg.cogroup(tg).applyInPandas(links, "src string, dst string").distinct()
+    edges = qg.cogroup(tg).applyInArrow(links, "src string, dst string").distinct()
     comps = connected_components(cores.select(F.col("pid").alias("node")), edges)
 
     # 4. border points
@@ -144,20 +147,23 @@ def dbscan(
     non_core = flagged.where(~F.col("core"))
     qg, tg = pair_groups(non_core, pairs, ["pid", "vec"], ["vec", "comp"], targets=labelled_cores)
 
-    def borders(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"pid": pd.Series([], dtype=object), "comp": pd.Series([], dtype=object)})
-        d = pairwise_distances(_matrix(q["q_vec"]), _matrix(t["t_vec"]))
-        comps_t = t["t_comp"].to_numpy().astype(object)
+    border_schema = pa.schema([("pid", pa.string()), ("comp", pa.string())])
+
+    def borders(q: pa.Table, t: pa.Table) -> pa.Table:
+        if q.num_rows == 0 or t.num_rows == 0:
+            return border_schema.empty_table()
+        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
+        comps_t = arrow_values(t, "t_comp").astype(object)
+        qpid = arrow_values(q, "q_pid")
         out_p, out_c = [], []
         for i in range(d.shape[0]):
             hit = comps_t[d[i] <= eps]
             if len(hit):
-                out_p.append(q["q_pid"].iloc[i])
+                out_p.append(qpid[i])
                 out_c.append(min(hit))
-        return pd.DataFrame({"pid": pd.Series(out_p, dtype=object), "comp": pd.Series(out_c, dtype=object)})
+        return pa.table({"pid": pa.array(out_p, pa.string()), "comp": pa.array(out_c, pa.string())})
 
-    border = qg.cogroup(tg).applyInPandas(borders, "pid string, comp string").groupBy("pid").agg(
+    border = qg.cogroup(tg).applyInArrow(borders, "pid string, comp string").groupBy("pid").agg(
         F.min("comp").alias("comp")
     )
     assigned = labelled_cores.select("pid", "comp").unionByName(border)

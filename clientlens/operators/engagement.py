@@ -75,7 +75,7 @@ def engagement_features(
     engagement_weights: dict[str, int] | None = None,
     purchase_weights: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Library engagement table: rollup plus weighted engagement index and purchase intensity.
+    """Engagement table: rollup plus weighted engagement index and purchase intensity.
 
     One aggregation pass computes everything; the weights are parameters.
     """
@@ -102,7 +102,7 @@ def engagement_features(
 
 
 def engagement_rollup_extended(activities: DataFrame, snapshot=None) -> DataFrame:
-    """Notebook engagement rollup; primary_device is the modal device, ties to the smallest."""
+    """Extended engagement rollup; primary_device is the modal device, ties to the smallest."""
     s = snapshot_literal(snapshot)
     acts = distinct_activities(
         activities,

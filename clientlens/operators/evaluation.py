@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.operators.vectors import centre_means, label_lookup, squared_distance_to, vector_size
+from clientlens.operators.vectors import arrow_matrix, arrow_values, centre_means, label_lookup, squared_distance_to, vector_size
 from clientlens.session import ensure_python_package
 
 
@@ -30,109 +30,137 @@ def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _pair_sums(table: DataFrame, a: str, b: str, count: str) -> tuple[float, float, float, float]:
+def agreement_values(table: DataFrame, a: str, b: str, count: str = "n") -> tuple[float, float]:
+    """(adjusted Rand, NMI) from a contingency table (a, b, count).
+
+    The table has at most (#labels of a) x (#labels of b) rows, a bound set by
+    the labellings rather than by the data, so it is collected once.
+    """
+    cells = [(r[a], r[b], float(r[count])) for r in table.select(a, b, count).collect()]
+    n = sum(c for _, _, c in cells)
+    rows: dict = {}
+    cols: dict = {}
+    for x, y, c in cells:
+        rows[x] = rows.get(x, 0.0) + c
+        cols[y] = cols.get(y, 0.0) + c
+
     def c2(x):
-        return x * (x - F.lit(1.0)) / F.lit(2.0)
+        return x * (x - 1.0) / 2.0
 
-    n_col = F.col(count).cast("double")
-    cells = table.agg(F.sum(c2(n_col)).alias("i"), F.sum(n_col).alias("n")).first()
-    rows = table.groupBy(a).agg(F.sum(n_col).alias("s")).agg(F.sum(c2(F.col("s")))).first()[0]
-    cols = table.groupBy(b).agg(F.sum(n_col).alias("s")).agg(F.sum(c2(F.col("s")))).first()[0]
-    return cells["i"] or 0.0, rows or 0.0, cols or 0.0, cells["n"] or 0.0
+    i = sum(c2(c) for _, _, c in cells)
+    sa = sum(c2(v) for v in rows.values())
+    sb = sum(c2(v) for v in cols.values())
+    total = c2(n)
+    expected = sa * sb / total if total > 0 else 0.0
+    denom = (sa + sb) / 2.0 - expected
+    ari = 1.0 if denom == 0 else (i - expected) / denom
+    if len(rows) <= 1 and len(cols) <= 1:
+        return ari, 1.0
+    ha = -sum((v / n) * math.log(v / n) for v in rows.values() if v > 0)
+    hb = -sum((v / n) * math.log(v / n) for v in cols.values() if v > 0)
+    mi = sum((c / n) * math.log(c * n / (rows[x] * cols[y])) for x, y, c in cells if c > 0)
+    norm = (ha + hb) / 2.0
+    nmi = 0.0 if norm <= 0 else min(max(mi, 0.0) / norm, 1.0)
+    return ari, nmi
 
 
 def adjusted_rand(table: DataFrame, a: str, b: str, count: str = "n") -> DataFrame:
     """ARI from a contingency table (a, b, count); 1.0 when the denominator is 0."""
-    i, sa, sb, n = _pair_sums(table, a, b, count)
-    total = n * (n - 1) / 2.0
-    expected = sa * sb / total if total > 0 else 0.0
-    denom = (sa + sb) / 2.0 - expected
-    value = 1.0 if denom == 0 else (i - expected) / denom
-    return _one_row(table.sparkSession, "adjusted_rand", value)
+    return _one_row(table.sparkSession, "adjusted_rand", agreement_values(table, a, b, count)[0])
 
 
 def normalized_mutual_info(table: DataFrame, a: str, b: str, count: str = "n") -> DataFrame:
     """NMI with the arithmetic mean of the two entropies as normaliser."""
-    n_col = F.col(count).cast("double")
-    n = table.agg(F.sum(n_col)).first()[0] or 0.0
-    rows = table.groupBy(a).agg(F.sum(n_col).alias("_ra"))
-    cols = table.groupBy(b).agg(F.sum(n_col).alias("_cb"))
-    ka, kb = rows.count(), cols.count()
-    if ka <= 1 and kb <= 1:
-        return _one_row(table.sparkSession, "normalized_mutual_info", 1.0)
-    def h(c):
-        return F.sum(-(F.col(c) / F.lit(n)) * F.log(F.col(c) / F.lit(n)))
-
-    ha = rows.agg(h("_ra")).first()[0] or 0.0
-    hb = cols.agg(h("_cb")).first()[0] or 0.0
-    cells = table.join(rows, a).join(cols, b)
-    p = n_col / F.lit(n)
-    mi_expr = F.sum(F.when(F.col(count) > 0, p * F.log(n_col * F.lit(n) / (F.col("_ra") * F.col("_cb")))))
-    mi = cells.agg(mi_expr).first()[0] or 0.0
-    norm = (ha + hb) / 2.0
-    value = 0.0 if norm <= 0 else max(mi, 0.0) / norm
-    return _one_row(table.sparkSession, "normalized_mutual_info", min(value, 1.0))
+    return _one_row(table.sparkSession, "normalized_mutual_info", agreement_values(table, a, b, count)[1])
 
 
 def _labels(df: DataFrame, label: str) -> DataFrame:
     return df.where(F.col(label).isNotNull())
 
 
-def cluster_stats(df: DataFrame, vec: str, label: str, dims: int | None = None) -> dict:
-    """Per label: size, mean, sum of squared and of plain distances to the mean."""
+def cluster_stats_many(df: DataFrame, vec: str, labels: Sequence[str], dims: int | None = None) -> dict:
+    """Per labelling and label: size, mean, sums of squared and plain distances to the mean.
+
+    Two passes for any number of labellings: one grouped aggregate of the
+    means over the unpivoted (labelling, label) pairs, one of the distances.
+    """
     dims = dims or vector_size(df, vec)
-    cents = centre_means(df, vec, label, dims)
-    sq = label_lookup(F.col(label), cents, lambda k: squared_distance_to(F.col(vec), cents[k][1]))
+    entries = F.array(*[F.struct(F.lit(l).alias("_ln"), F.col(l).cast("string").alias("_lv")) for l in labels])
+    long = df.select(F.col(vec).alias("_vec"), F.explode(entries).alias("_e")).select("_vec", "_e._ln", "_e._lv").where(
+        F.col("_lv").isNotNull()
+    )
     rows = (
-        _labels(df, label)
-        .groupBy(label)
-        .agg(F.sum(sq).alias("ss"), F.sum(F.sqrt(sq)).alias("sd"))
+        long.groupBy("_ln", "_lv")
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col("_vec")[j]).alias(f"_m{j}") for j in range(dims)])
         .collect()
     )
-    out = {}
-    for r in rows:
-        n, mean = cents[r[label]]
-        out[r[label]] = {"n": n, "mean": np.array(mean, dtype=float), "ss": r["ss"], "sd": r["sd"]}
+    cents = {(r["_ln"], r["_lv"]): (r["_n"], [r[f"_m{j}"] for j in range(dims)]) for r in rows}
+    sq = None
+    for (ln, lv), (_, mean) in cents.items():
+        cond = (F.col("_ln") == F.lit(ln)) & (F.col("_lv") == F.lit(lv))
+        sq = F.when(cond, squared_distance_to(F.col("_vec"), mean)) if sq is None else sq.when(
+            cond, squared_distance_to(F.col("_vec"), mean)
+        )
+    out: dict = {l: {} for l in labels}
+    if sq is None:
+        return out
+    sums = long.groupBy("_ln", "_lv").agg(F.sum(sq).alias("ss"), F.sum(F.sqrt(sq)).alias("sd")).collect()
+    for r in sums:
+        n, mean = cents[(r["_ln"], r["_lv"])]
+        out[r["_ln"]][r["_lv"]] = {"n": n, "mean": np.array(mean, dtype=float), "ss": r["ss"], "sd": r["sd"]}
     return out
 
 
-def inertia(df: DataFrame, vec: str, label: str) -> DataFrame:
-    """Within-cluster sum of squared distances to the cluster means, and the cluster count."""
-    stats = cluster_stats(df, vec, label)
-    value = float(sum(s["ss"] for s in stats.values()))
-    return df.sparkSession.createDataFrame([(value, len(stats))], "inertia double, clusters bigint")
+def cluster_stats(df: DataFrame, vec: str, label: str, dims: int | None = None) -> dict:
+    """Per label: size, mean, sum of squared and of plain distances to the mean."""
+    return cluster_stats_many(df, vec, [label], dims)[label]
 
 
-def calinski_harabasz(df: DataFrame, vec: str, label: str) -> DataFrame:
-    stats = cluster_stats(df, vec, label)
+def inertia_value(stats: dict) -> float:
+    return float(sum(s["ss"] for s in stats.values()))
+
+
+def calinski_harabasz_value(stats: dict):
     k = len(stats)
     n = sum(s["n"] for s in stats.values())
     if k < 2 or k >= n:
-        return _one_row(df.sparkSession, "calinski_harabasz", None)
+        return None
     mu = sum(s["n"] * s["mean"] for s in stats.values()) / n
     between = float(sum(s["n"] * float(np.sum((s["mean"] - mu) ** 2)) for s in stats.values()))
     within = float(sum(s["ss"] for s in stats.values()))
-    value = 1.0 if within == 0 else (between / (k - 1)) / (within / (n - k))
-    return _one_row(df.sparkSession, "calinski_harabasz", value)
+    return 1.0 if within == 0 else (between / (k - 1)) / (within / (n - k))
 
 
-def davies_bouldin(df: DataFrame, vec: str, label: str) -> DataFrame:
-    stats = cluster_stats(df, vec, label)
+def davies_bouldin_value(stats: dict):
     labels = sorted(stats)
     k = len(labels)
     if k < 2:
-        return _one_row(df.sparkSession, "davies_bouldin", None)
+        return None
     s = np.array([stats[c]["sd"] / stats[c]["n"] for c in labels])
     means = np.array([stats[c]["mean"] for c in labels])
     dist = np.sqrt(((means[:, None, :] - means[None, :, :]) ** 2).sum(axis=2))
     if np.allclose(s, 0) or np.allclose(dist[~np.eye(k, dtype=bool)], 0):
-        return _one_row(df.sparkSession, "davies_bouldin", 0.0)
+        return 0.0
     ratios = np.zeros((k, k))
     for i in range(k):
         for j in range(k):
             if i != j and dist[i, j] > 0:
                 ratios[i, j] = (s[i] + s[j]) / dist[i, j]
-    return _one_row(df.sparkSession, "davies_bouldin", float(ratios.max(axis=1).mean()))
+    return float(ratios.max(axis=1).mean())
+
+
+def inertia(df: DataFrame, vec: str, label: str) -> DataFrame:
+    """Within-cluster sum of squared distances to the cluster means, and the cluster count."""
+    stats = cluster_stats(df, vec, label)
+    return df.sparkSession.createDataFrame([(inertia_value(stats), len(stats))], "inertia double, clusters bigint")
+
+
+def calinski_harabasz(df: DataFrame, vec: str, label: str) -> DataFrame:
+    return _one_row(df.sparkSession, "calinski_harabasz", calinski_harabasz_value(cluster_stats(df, vec, label)))
+
+
+def davies_bouldin(df: DataFrame, vec: str, label: str) -> DataFrame:
+    return _one_row(df.sparkSession, "davies_bouldin", davies_bouldin_value(cluster_stats(df, vec, label)))
 
 
 # Silhouette ---------------------------------------------------------------------
@@ -185,7 +213,10 @@ def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: s
     distance sums. No group ever holds more than two blocks, whatever the size
     of a cluster.
     """
+    import pyarrow as pa
+
     labels = list(labels)
+    dims = vector_size(df, vec)
     pts = _long_labels(df, id_col, vec, labels)
     n = pts.count()
     blocks = max(1, math.ceil(n / block_rows))
@@ -206,16 +237,18 @@ def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: s
     )
     names = labels
     ensure_python_package(df.sparkSession)
+    out_schema = pa.schema(
+        [("labelling", pa.string()), ("point", pa.string()), ("own", pa.string()), ("other", pa.string()), ("dsum", pa.float64())]
+    )
 
-    def block_sums(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ["labelling", "point", "own", "other"]} | {"dsum": pd.Series([], dtype="float64")})
-        qv = np.stack(q["q_vec"].to_numpy()).astype(float)
-        tv = np.stack(t["t_vec"].to_numpy()).astype(float)
-        dist = _pairwise(qv, tv)
-        qlabs = np.stack(q["q_labs"].to_numpy())
-        tlabs = np.stack(t["t_labs"].to_numpy())
-        frames = []
+    def block_sums(q, t):
+        if q.num_rows == 0 or t.num_rows == 0:
+            return out_schema.empty_table()
+        dist = _pairwise(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
+        qpoint = arrow_values(q, "q_point")
+        qlabs = np.array(q.column("q_labs").to_pylist(), dtype=object).reshape(q.num_rows, len(names))
+        tlabs = np.array(t.column("t_labs").to_pylist(), dtype=object).reshape(t.num_rows, len(names))
+        parts = {c: [] for c in out_schema.names}
         for li, name in enumerate(names):
             tl = tlabs[:, li]
             present = [v for v in pd.unique(tl) if v is not None]
@@ -223,26 +256,20 @@ def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: s
                 continue
             onehot = np.stack([(tl == v).astype(float) for v in present], axis=1)
             sums = dist @ onehot
-            nq = qv.shape[0]
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "labelling": name,
-                        "point": np.repeat(q["q_point"].to_numpy(), len(present)),
-                        "own": np.repeat(qlabs[:, li], len(present)),
-                        "other": np.tile(np.array(present, dtype=object), nq),
-                        "dsum": sums.reshape(-1),
-                    }
-                )
-            )
-        if not frames:
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ["labelling", "point", "own", "other"]} | {"dsum": pd.Series([], dtype="float64")})
-        return pd.concat(frames, ignore_index=True)
+            k = len(present)
+            parts["labelling"].append(np.full(q.num_rows * k, name, dtype=object))
+            parts["point"].append(np.repeat(qpoint, k))
+            parts["own"].append(np.repeat(qlabs[:, li], k))
+            parts["other"].append(np.tile(np.array(present, dtype=object), q.num_rows))
+            parts["dsum"].append(sums.reshape(-1))
+        if not parts["dsum"]:
+            return out_schema.empty_table()
+        return pa.table({c: pa.array(np.concatenate(v), type=out_schema.field(c).type) for c, v in parts.items()})
 
     sums = (
         queries.groupBy("qb", "tb")
         .cogroup(targets.groupBy("qb", "tb"))
-        .applyInPandas(block_sums, "labelling string, point string, own string, other string, dsum double")
+        .applyInArrow(block_sums, "labelling string, point string, own string, other string, dsum double")
         .where(F.col("own").isNotNull())
         .groupBy("labelling", "point", "own", "other")
         .agg(F.sum("dsum").alias("dsum"))

@@ -40,7 +40,7 @@ CLUSTER_FEATURES = [
 ]
 FEATURE_NAMES = [name for name, _ in CLUSTER_FEATURES]
 
-# Columns label-encoded for the unified notebook matrix.
+# Columns label-encoded for the extended unified matrix.
 ENCODED_COLUMNS = ["age_group", "gender", "acquisition_channel", "loyalty_tier", "favorite_category"]
 
 

@@ -1,8 +1,8 @@
 """Order lines: catalog enrichment and per-line amounts.
 
-Two pricing conventions exist. The *signed* one (library style) discounts
+Two pricing conventions exist. The *signed* one discounts
 revenue and margin and negates both for returned lines, so sums are net of
-returns. The *gross* one (notebook style) keeps returned lines positive and
+returns. The *gross* one keeps returned lines positive and
 subtracts the full unit cost from the rounded line total.
 """
 

@@ -19,14 +19,14 @@ per-point results leave it.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.operators.common import broadcast_if_small
 from clientlens.operators.pca import fit_pca
 from clientlens.operators.ranking import global_rank
-from clientlens.operators.vectors import vector_size
+from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
 from clientlens.session import ensure_python_package, stable
 
 BLOCK_ROWS = 1024
@@ -105,10 +105,6 @@ def pair_groups(blocks: DataFrame, pairs: DataFrame, query_cols: list[str], targ
     return q.groupBy("qb", "tb"), t.groupBy("qb", "tb")
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
-    return np.stack(series.to_numpy()).astype(float) if len(series) else np.zeros((0, 0))
-
-
 def kth_neighbour_distance(
     df: DataFrame, vec: str, k: int = 10, id_col: str = "customer_id", block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -124,25 +120,33 @@ def kth_neighbour_distance(
     if n < k:
         return blocks.select(F.col("pid").alias(id_col), F.lit(None).cast("double").alias("knn_distance"))
 
-    def own_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = _matrix(pdf["vec"])
+    def own_block(table: pa.Table) -> pa.Table:
+        X = arrow_matrix(table, "vec", dims)
         d = pairwise_distances(X, X)
         kth = np.sort(d, axis=1)[:, k - 1] if X.shape[0] >= k else np.full(X.shape[0], np.inf)
-        return pd.DataFrame({"blk": pdf["blk"].iloc[:1].to_numpy(), "bound": [float(kth.max())]})
+        blk = int(arrow_values(table, "blk")[0])
+        return pa.table({"blk": pa.array([blk], pa.int32()), "bound": pa.array([float(kth.max())], pa.float64())})
 
-    bounds = {r["blk"]: r["bound"] for r in blocks.groupBy("blk").applyInPandas(own_block, "blk int, bound double").collect()}
+    bounds = {
+        r["blk"]: r["bound"]
+        for r in blocks.groupBy("blk").applyInArrow(own_block, "blk int, bound double").collect()
+    }
     boxes = block_boxes(blocks, dims)
     pairs = block_pairs(spark, boxes, lambda q: bounds[q])
     qg, tg = pair_groups(blocks, pairs, ["pid", "vec"], ["vec"])
 
-    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"pid": pd.Series([], dtype=object), "near": pd.Series([], dtype=object)})
-        d = pairwise_distances(_matrix(q["q_vec"]), _matrix(t["t_vec"]))
+    out_schema = pa.schema([("pid", pa.string()), ("near", pa.list_(pa.float64()))])
+
+    def nearest(q: pa.Table, t: pa.Table) -> pa.Table:
+        if q.num_rows == 0 or t.num_rows == 0:
+            return out_schema.empty_table()
+        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
         m = min(k, d.shape[1])
         part = np.sort(np.partition(d, m - 1, axis=1)[:, :m], axis=1)
-        return pd.DataFrame({"pid": q["q_pid"].to_numpy(), "near": list(part)})
+        offsets = pa.array(np.arange(0, (part.shape[0] + 1) * m, m, dtype=np.int32))
+        near = pa.ListArray.from_arrays(offsets, pa.array(part.reshape(-1), pa.float64()))
+        return pa.table({"pid": q.column("q_pid"), "near": near})
 
-    near = qg.cogroup(tg).applyInPandas(nearest, "pid string, near array<double>")
+    near = qg.cogroup(tg).applyInArrow(nearest, "pid string, near array<double>")
     merged = near.groupBy("pid").agg(F.array_sort(F.flatten(F.collect_list("near"))).alias("_all"))
     return merged.select(F.col("pid").alias(id_col), F.element_at("_all", k).alias("knn_distance"))

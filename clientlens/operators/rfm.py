@@ -17,8 +17,8 @@ from clientlens.operators.ranking import bin_by_edges, quantiles_from_ranks, ran
 
 Rule = tuple[Callable[[Column, Column, Column], Column] | None, str]
 
-# Library segment rules, first match wins; None marks the fallback.
-LIBRARY_RULES: list[Rule] = [
+# Seven segment rules, first match wins; None marks the fallback.
+SEVEN_RULES: list[Rule] = [
     (lambda r, f, m: (r >= 4) & (f >= 4) & (m >= 4), "VIP Loyalists"),
     (lambda r, f, m: (r >= 4) & (f >= 3), "Active Regulars"),
     (lambda r, f, m: (r >= 4) & (f <= 2), "Promising Newcomers"),
@@ -28,8 +28,8 @@ LIBRARY_RULES: list[Rule] = [
     (None, "Needs Nurturing"),
 ]
 
-# Notebook segment rules, first match wins; None marks the fallback.
-NOTEBOOK_RULES: list[Rule] = [
+# Nine segment rules, first match wins; None marks the fallback.
+NINE_RULES: list[Rule] = [
     (lambda r, f, m: (r >= 4) & (f >= 4) & (m >= 4), "VIP / Loyalists"),
     (lambda r, f, m: (r >= 4) & (f >= 3) & (m >= 3), "Potential Loyalists"),
     (lambda r, f, m: (r >= 4) & (f <= 2), "Recent Converts"),
@@ -61,7 +61,7 @@ def rfm_score(
     frequency: str = "Frequency",
     monetary: str = "Monetary",
     score_names: tuple[str, str, str] = ("R_Score", "F_Score", "M_Score"),
-    rules: Sequence[Rule] = LIBRARY_RULES,
+    rules: Sequence[Rule] = SEVEN_RULES,
     q: int = 5,
     id_col: str = "customer_id",
 ) -> DataFrame:
@@ -78,8 +78,8 @@ def rfm_score(
     )
 
 
-def rfm_segments_library(customers: DataFrame, rules: Sequence[Rule] = LIBRARY_RULES) -> DataFrame:
-    """Library RFM over per-profile rollups (zero-filled): frequency >= 1, monetary >= 0.01."""
+def rfm_segments_seven(customers: DataFrame, rules: Sequence[Rule] = SEVEN_RULES) -> DataFrame:
+    """Seven-rule RFM over per-profile rollups (zero-filled): frequency >= 1, monetary >= 0.01."""
     prepared = customers.select(
         "customer_id",
         F.col("days_since_last_order").cast("int").alias("Recency"),
@@ -91,8 +91,8 @@ def rfm_segments_library(customers: DataFrame, rules: Sequence[Rule] = LIBRARY_R
     )
 
 
-def rfm_segments_notebook(customers: DataFrame, rules: Sequence[Rule] = NOTEBOOK_RULES) -> DataFrame:
-    """Notebook RFM: a recency of 0 becomes the largest recency; frequency >= 1."""
+def rfm_segments_nine(customers: DataFrame, rules: Sequence[Rule] = NINE_RULES) -> DataFrame:
+    """Nine-rule RFM: a recency of 0 becomes the largest recency; frequency >= 1."""
     max_recency = customers.agg(F.max("days_since_last_order")).first()[0]
     rec = F.col("days_since_last_order").cast("int")
     prepared = customers.select(

@@ -33,7 +33,7 @@ def _common_aggregates():
 
 
 def transaction_rollup_basic(priced: DataFrame, snapshot=None) -> DataFrame:
-    """Library rollup over signed lines (returns negative).
+    """Rollup over signed lines (returns negative).
 
     order_frequency is orders per 30 days of tenure (tenure measured from the
     first order), 0 for a customer whose tenure is not positive.
@@ -71,7 +71,7 @@ def transaction_rollup_basic(priced: DataFrame, snapshot=None) -> DataFrame:
 
 
 def transaction_rollup_extended(priced: DataFrame, snapshot=None) -> DataFrame:
-    """Notebook rollup over gross lines, with channels, margins and rounded rates."""
+    """Rollup over gross lines, with channels, margins and rounded rates."""
     s = snapshot_literal(snapshot)
     agg = (
         priced.where(F.col("customer_id").isNotNull())

@@ -63,3 +63,23 @@ def label_lookup(label: Column, mapping: dict, values_for) -> Column:
         v = values_for(k)
         expr = F.when(label == F.lit(k), v) if expr is None else expr.when(label == F.lit(k), v)
     return expr if expr is not None else F.lit(None)
+
+
+def arrow_matrix(table, column: str, dims: int):
+    """The list<double> column of an Arrow table as an (n, dims) NumPy array, without copies per row."""
+    import numpy as np
+
+    col = table.column(column)
+    if hasattr(col, "combine_chunks"):
+        col = col.combine_chunks()
+    if len(col) == 0:
+        return np.zeros((0, dims))
+    return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dims)
+
+
+def arrow_values(table, column: str):
+    """A scalar Arrow column as a NumPy array (strings become objects)."""
+    col = table.column(column)
+    if hasattr(col, "combine_chunks"):
+        col = col.combine_chunks()
+    return col.to_numpy(zero_copy_only=False)

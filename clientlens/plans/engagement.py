@@ -25,7 +25,7 @@ def engagement_rollup_extended(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def engagement_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Library engagement rollup with weighted engagement index and purchase intensity."""
+    """Engagement rollup with weighted engagement index and purchase intensity."""
     return CustomerModel(spark, source_dir).engagement_basic
 
 

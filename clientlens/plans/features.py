@@ -24,12 +24,12 @@ CAPPED_METRICS = [
 
 
 def unified_features_basic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every profile with library transaction, engagement, category-share and CLV features."""
+    """Every profile with signed transaction, weighted engagement, category-share and CLV features."""
     return CustomerModel(spark, source_dir).unified_basic
 
 
 def unified_features_extended(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every profile with the notebook features, favourite category, CLV tier, encodings and indices."""
+    """Every profile with gross transaction and extended engagement features, activity counts, shares, favourite category, CLV tier, encodings and indices."""
     return CustomerModel(spark, source_dir).unified_extended
 
 

@@ -62,16 +62,16 @@ class CustomerModel:
         return self._keep(engagement.engagement_rollup_extended(self.sources.activities, self.snapshot))
 
     @cached_property
-    def clv_library(self) -> DataFrame:
+    def clv_scaled(self) -> DataFrame:
         return value.clv_frequency_scaled(self.rollup_basic)
 
     @cached_property
-    def clv_notebook(self) -> DataFrame:
+    def clv_split(self) -> DataFrame:
         return self._keep(value.clv_median_split(self.rollup_extended))
 
     @cached_property
     def clv_tiers(self) -> DataFrame:
-        return value.clv_tiers(self.clv_notebook)
+        return value.clv_tiers(self.clv_split)
 
     @cached_property
     def favorite(self) -> DataFrame:
@@ -88,7 +88,7 @@ class CustomerModel:
     # Per profile -----------------------------------------------------------------
     @cached_property
     def profile_rollup_basic(self) -> DataFrame:
-        """Every profile with its library rollup, zero-filled."""
+        """Every profile with its signed-line rollup, zero-filled."""
         base = self.sources.profiles.select("customer_id")
         return features.fill_numeric(base.join(self.rollup_basic, "customer_id", "left"))
 
@@ -99,11 +99,11 @@ class CustomerModel:
 
     @cached_property
     def profile_metrics(self) -> DataFrame:
-        """Every profile with the notebook metrics, 0 where a source has no row."""
+        """Every profile with the gross-line, engagement and CLV metrics, 0 where a source has no row."""
         p = self.sources.profiles
         t = self.rollup_extended
         e = self.engagement_extended.drop("first_engagement_date", "last_engagement_date")
-        c = self.clv_notebook.select("customer_id", "estimated_clv", "monthly_revenue")
+        c = self.clv_split.select("customer_id", "estimated_clv", "monthly_revenue")
         joined = features.left_join_all(
             p.select("customer_id", "age_group", "gender", "acquisition_channel", "loyalty_tier"),
             [t.drop("first_order_date", "last_order_date"), e, c],
@@ -114,12 +114,12 @@ class CustomerModel:
         )
 
     @cached_property
-    def rfm_library(self) -> DataFrame:
-        return self._keep(rfm_ops.rfm_segments_library(self.profile_rollup_basic))
+    def rfm_seven(self) -> DataFrame:
+        return self._keep(rfm_ops.rfm_segments_seven(self.profile_rollup_basic))
 
     @cached_property
-    def rfm_notebook(self) -> DataFrame:
-        return self._keep(rfm_ops.rfm_segments_notebook(self.profile_rollup_extended))
+    def rfm_nine(self) -> DataFrame:
+        return self._keep(rfm_ops.rfm_segments_nine(self.profile_rollup_extended))
 
     @cached_property
     def feature_rows(self) -> DataFrame:
@@ -136,7 +136,7 @@ class CustomerModel:
     def unified_basic(self) -> DataFrame:
         shares = affinity.category_share_columns(self.signed_lines, self.categories, prefix="pct_")
         entropy = affinity.category_diversity(self.signed_lines)
-        clv = self.clv_library.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
+        clv = self.clv_scaled.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
         joined = features.left_join_all(
             self.sources.profiles, [self.rollup_basic, self.engagement_basic, shares, entropy, clv]
         )
@@ -146,7 +146,7 @@ class CustomerModel:
     def unified_extended(self) -> DataFrame:
         counts = engagement.activity_count_columns(self.sources.activities)
         shares = affinity.category_share_columns(self.gross_lines, self.categories, prefix="pct_spend_", digits=4)
-        clv = self.clv_notebook.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
+        clv = self.clv_split.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
         tiers = self.clv_tiers.select("customer_id", "clv_tier")
         joined = features.left_join_all(
             self.sources.profiles,

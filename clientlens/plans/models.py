@@ -1,6 +1,6 @@
 """Segmentation-model jobs over the scaled customer features.
 
-The stand-in labellings are RFM scores of the notebook variant (R, F, M), so
+The stand-in labellings are the nine-rule RFM scores (R, F, M), so
 the scores are defined without a fitted model; the fitting jobs run the
 multi-start K-Means and Gaussian-mixture engines.
 """
@@ -17,7 +17,7 @@ from clientlens.operators import evaluation, kmeans, mixture, pca
 from clientlens.operators.moments import moments
 from clientlens.plans.model import CustomerModel
 
-# Notebook model-selection settings.
+# Model-selection settings.
 SWEEP_K = list(range(2, 12))
 SWEEP_STARTS = 15
 FINAL_STARTS = 25
@@ -44,7 +44,7 @@ class ModelRun:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        rfm = self.m.rfm_notebook.select("customer_id", "R", "F", "M")
+        rfm = self.m.rfm_nine.select("customer_id", "R", "F", "M")
         return self.points.join(rfm, "customer_id")
 
     @cached_property
@@ -69,14 +69,15 @@ class ModelRun:
                 f"k{k}": evaluation.silhouette_sampled(labelled, "scaled", f"k{k}").first()["silhouette_estimate"]
                 for k in ks
             }
+        stats = evaluation.cluster_stats_many(labelled, "scaled", [f"k{k}" for k in ks])
         rows = []
         inertias = [best[k].inertia for k in ks]
         elbow = kmeans.knee(ks, inertias, "convex", "decreasing")
         sil_values = [sil[f"k{k}"] for k in ks]
         best_sil_k = ks[int(np.nanargmax([(-1e9 if v is None else v) for v in sil_values]))]
         for k in ks:
-            ch = evaluation.calinski_harabasz(labelled, "scaled", f"k{k}").first()[0]
-            db = evaluation.davies_bouldin(labelled, "scaled", f"k{k}").first()[0]
+            ch = evaluation.calinski_harabasz_value(stats[f"k{k}"])
+            db = evaluation.davies_bouldin_value(stats[f"k{k}"])
             rows.append(
                 {
                     "k": k,
@@ -155,7 +156,7 @@ def davies_bouldin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rf_table(r: ModelRun) -> DataFrame:
-    return evaluation.contingency(r.m.rfm_notebook, "R", "F")
+    return evaluation.contingency(r.m.rfm_nine, "R", "F")
 
 
 def adjusted_rand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,25 +188,27 @@ def compare_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_labellings(labelled: DataFrame, vec: str, names: list[str]) -> DataFrame:
+    """Silhouette, CH and DB per labelling and ARI/NMI per pair, in a fixed number of passes."""
     spark = labelled.sparkSession
     labelled = labelled.persist()
     sil = evaluation.silhouette_scores(labelled, vec, names)
+    stats = evaluation.cluster_stats_many(labelled, vec, names)
     rows = []
     for n in names:
         rows.append((n, None, "silhouette", sil[n]))
-        rows.append((n, None, "calinski_harabasz", evaluation.calinski_harabasz(labelled, vec, n).first()[0]))
-        rows.append((n, None, "davies_bouldin", evaluation.davies_bouldin(labelled, vec, n).first()[0]))
+        rows.append((n, None, "calinski_harabasz", evaluation.calinski_harabasz_value(stats[n])))
+        rows.append((n, None, "davies_bouldin", evaluation.davies_bouldin_value(stats[n])))
     for i, a in enumerate(names):
         for b in names[i + 1 :]:
-            table = evaluation.contingency(labelled, a, b)
-            rows.append((a, b, "adjusted_rand", evaluation.adjusted_rand(table, a, b).first()[0]))
-            rows.append((a, b, "normalized_mutual_info", evaluation.normalized_mutual_info(table, a, b).first()[0]))
+            ari, nmi = evaluation.agreement_values(evaluation.contingency(labelled, a, b), a, b)
+            rows.append((a, b, "adjusted_rand", ari))
+            rows.append((a, b, "normalized_mutual_info", nmi))
     labelled.unpersist()
     return spark.createDataFrame(rows, "method_a string, method_b string, metric string, value double")
 
 
 def kmeans_fit(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
-    """K-Means labels (best of 25 k-means++ starts) at k, by default the notebook's automatic k."""
+    """K-Means labels (best of 25 k-means++ starts) at k, by default the automatically chosen k."""
     r = _run(spark, source_dir)
     if k is not None:
         model = kmeans.fit_kmeans(r.points, "scaled", k, FINAL_STARTS)

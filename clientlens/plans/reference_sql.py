@@ -67,7 +67,7 @@ _COMMON_AGGS = """
     min(order_ts) AS first_order_date,
     max(order_ts) AS last_order_date"""
 
-# Library per-customer rollup over signed lines.
+# Per-customer rollup over signed lines.
 ROLLUP_BASIC = f"""
 rb_agg AS (
   SELECT customer_id, {_COMMON_AGGS},
@@ -88,7 +88,7 @@ rollup_basic AS (
 
 _MONTHS = f"greatest({days('first_order_date', SNAPSHOT)}::DOUBLE / 30.0::DOUBLE, 1.0::DOUBLE)"
 
-# Notebook per-customer rollup over gross lines.
+# Per-customer rollup over gross lines, with channels and rounded rates.
 ROLLUP_EXTENDED = f"""
 re_agg AS (
   SELECT customer_id, {_COMMON_AGGS},
@@ -133,7 +133,7 @@ def _weight_case(weights: dict) -> str:
     return f"CASE {type_key('activity_type')} {whens} ELSE 0 END"
 
 
-# Library engagement rollup with weighted indices.
+# Engagement rollup with weighted indices.
 ENGAGEMENT_BASIC = f"""
 eng_basic AS (
   SELECT customer_id, count(*) AS total_activities, max(activity_ts) AS last_activity_date,
@@ -144,7 +144,7 @@ eng_basic AS (
   FROM known_acts GROUP BY customer_id
 )"""
 
-# Notebook engagement rollup.
+# Extended engagement rollup (devices, campaigns, span).
 ENGAGEMENT_EXTENDED = f"""
 dev AS (
   SELECT customer_id, device, count(*) AS n FROM known_acts WHERE device IS NOT NULL GROUP BY customer_id, device
@@ -264,7 +264,7 @@ SELECT customer_id, monthly_revenue, expected_lifetime_months,
   {r("monthly_revenue * expected_lifetime_months * 0.65::DOUBLE", 2)} AS estimated_clv
 FROM clv"""
 
-# Notebook CLV with the median split of monthly orders.
+# CLV with the median split of monthly orders.
 CLV_MEDIAN = f"""
 clv_base AS (
   SELECT customer_id,
@@ -289,7 +289,7 @@ clv_m AS (
 _CLV = with_(MATCHED_LINES, GROSS_LINES, ROLLUP_EXTENDED, CLV_MEDIAN)
 CLV_MEDIAN_SPLIT = _CLV + "\nSELECT * FROM clv_m"
 
-# Value quintile tiers of the notebook CLV.
+# Value quintile tiers of the median-split CLV.
 CLV_TIER_ROWS = """
 edges AS (
   SELECT quantile_cont(estimated_clv, [0.2, 0.4, 0.6, 0.8]) AS e FROM clv_m
@@ -406,7 +406,7 @@ _PREP_9 = """SELECT p.customer_id,
 RFM_SEGMENTS_7 = _RB + _rfm(_PREP_7, ("R_Score", "F_Score", "M_Score"), _RULES_7, "Needs Nurturing")
 RFM_SEGMENTS_9 = _RE + _rfm(_PREP_9, ("R", "F", "M"), _RULES_9, "Promising")
 
-LIBRARY_RFM_RUN = f"""
+SEVEN_RULE_RFM_RUN = f"""
 WITH seg AS ({RFM_SEGMENTS_7}),
 {MATCHED_LINES.strip()}, {SIGNED_LINES.strip()}, {ROLLUP_BASIC.strip()},
 per AS (
@@ -623,7 +623,7 @@ REFERENCE_SQL = {
     "rank_score": RANK_SCORE,
     "rfm_segments_7": RFM_SEGMENTS_7,
     "rfm_segments_9": RFM_SEGMENTS_9,
-    "library_rfm_run": LIBRARY_RFM_RUN,
+    "library_rfm_run": SEVEN_RULE_RFM_RUN,
     "rfm_segment_summary": RFM_SEGMENT_SUMMARY,
     "segment_sizes": SEGMENT_SIZES,
     "segment_revenue_share": SEGMENT_REVENUE_SHARE,

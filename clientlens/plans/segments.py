@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientlens.functions import round_half_even
 from clientlens.operators import ranking, statistics
-from clientlens.operators.evaluation import adjusted_rand, normalized_mutual_info
+from clientlens.operators.evaluation import agreement_values
 from clientlens.plans.model import CustomerModel
 
 
@@ -25,13 +25,13 @@ def rank_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_segments_7(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Library RFM with seven rules for every profile."""
-    return CustomerModel(spark, source_dir).rfm_library
+    """Seven-rule RFM for every profile."""
+    return CustomerModel(spark, source_dir).rfm_seven
 
 
 def rfm_segments_9(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook RFM with nine rules for every profile."""
-    return CustomerModel(spark, source_dir).rfm_notebook
+    """Nine-rule RFM for every profile."""
+    return CustomerModel(spark, source_dir).rfm_nine
 
 
 def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per notebook segment: customers, mean R/F/M and percent of customers, richest first."""
+    """Per nine-rule segment: customers, mean R/F/M and percent of customers, richest first."""
     m = CustomerModel(spark, source_dir)
-    rows = m.rfm_notebook
+    rows = m.rfm_nine
     total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
     out = rows.groupBy("RFM_Segment").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -60,31 +60,30 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook segment counts and percentages, largest first."""
-    rows = CustomerModel(spark, source_dir).rfm_notebook
+    """Nine-rule segment counts and percentages, largest first."""
+    rows = CustomerModel(spark, source_dir).rfm_nine
     out = rows.groupBy("RFM_Segment").agg(F.count(F.lit(1)).alias("customers"))
     out = statistics.share_of_total(out, "customers", "pct", digits=1)
     return out.orderBy(F.col("customers").desc(), "RFM_Segment")
 
 
 def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and percent of total revenue per notebook segment."""
-    rows = CustomerModel(spark, source_dir).rfm_notebook
+    """Revenue and percent of total revenue per nine-rule segment."""
+    rows = CustomerModel(spark, source_dir).rfm_nine
     out = rows.groupBy("RFM_Segment").agg(F.sum("Monetary").alias("revenue"))
     out = statistics.share_of_total(out, "revenue", "revenue_pct")
     return out.orderBy("revenue", "RFM_Segment")
 
 
 def rfm_variant_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Crosstab of library against notebook segments, with their ARI and NMI."""
+    """Crosstab of seven-rule against nine-rule segments, with their ARI and NMI."""
     m = CustomerModel(spark, source_dir)
-    pairs = m.rfm_library.select("customer_id", F.col("RFM_Segment").alias("segment_7")).join(
-        m.rfm_notebook.select("customer_id", F.col("RFM_Segment").alias("segment_9")), "customer_id"
+    pairs = m.rfm_seven.select("customer_id", F.col("RFM_Segment").alias("segment_7")).join(
+        m.rfm_nine.select("customer_id", F.col("RFM_Segment").alias("segment_9")), "customer_id"
     )
     table = pairs.groupBy("segment_7", "segment_9").agg(F.count(F.lit(1)).alias("customers"))
     table = table.persist()
-    ari = adjusted_rand(table, "segment_7", "segment_9", "customers").first()[0]
-    nmi = normalized_mutual_info(table, "segment_7", "segment_9", "customers").first()[0]
+    ari, nmi = agreement_values(table, "segment_7", "segment_9", "customers")
     return table.select(
         "segment_7",
         "segment_9",

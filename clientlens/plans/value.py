@@ -10,13 +10,13 @@ from clientlens.plans.model import CustomerModel
 
 
 def clv_frequency_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Library CLV: fixed 65% margin, lifetime growing with order frequency."""
-    return CustomerModel(spark, source_dir).clv_library
+    """CLV at a fixed 65% margin with a lifetime growing with order frequency."""
+    return CustomerModel(spark, source_dir).clv_scaled
 
 
 def clv_median_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook CLV: own margin, 24 or 12 months by the median of monthly orders."""
-    return CustomerModel(spark, source_dir).clv_notebook
+    """CLV at each customer's own margin, 24 or 12 months by the median of monthly orders."""
+    return CustomerModel(spark, source_dir).clv_split
 
 
 def clv_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def clv_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clv_tiers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasers in five tiers by approximate CLV quintiles (bounded rank error)."""
-    return value.clv_tiers(CustomerModel(spark, source_dir).clv_notebook, approximate=True)
+    return value.clv_tiers(CustomerModel(spark, source_dir).clv_split, approximate=True)
 
 
 def describe_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of CLV, rounded to cents."""
-    clv = CustomerModel(spark, source_dir).clv_notebook.where(F.col("estimated_clv").isNotNull())
+    clv = CustomerModel(spark, source_dir).clv_split.where(F.col("estimated_clv").isNotNull())
     return statistics.describe(clv, ["estimated_clv"], digits=2).select(
         "statistic", F.col("estimated_clv").alias("value")
     )
