@@ -35,6 +35,7 @@ class KMeansResult:
     iterations: int
     converged: bool
     sizes: list = field(default_factory=list)
+    start_index: int = 0
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -269,29 +270,35 @@ def fit_many(
     id_col: str = "customer_id",
     points: DataFrame | None = None,
     tol: float = 1e-4,
+    refine_starts: list[int] | None = None,
 ) -> list[KMeansResult]:
     """Fit n_init k-means++ starts for every k in ``ks``, all configurations together.
 
     Starts stop when their squared centre shift falls to ``tol`` times the
-    mean feature variance; the best start of each k then continues to an
-    exact fixed point, so its labels are those of the nearest means.
+    mean feature variance. Then, for each k, the best of the first s starts,
+    for every s in ``refine_starts`` (default: all starts), continues to an
+    exact fixed point, so its labels are those of its nearest means. Start i
+    of k is the same whatever n_init is, so the best of the first 15 of 25
+    starts is a 15-start fit.
     """
     dims = vector_size(df, vec)
     pts = points if points is not None else prepare_points(df, vec, id_col)
     configs = []
     for k in ks:
         for s in range(n_init):
-            configs.append((len(configs), k, seed * 1_000_003 + s))
-    seeds = kmeanspp_seeds(pts, dims, configs)
-    variance = float(np.mean([v for v in _feature_variances(pts, dims)]))
+            configs.append((len(configs), k, seed * 1_000_003 + s, s))
+    seeds = kmeanspp_seeds(pts, dims, [(cid, k, start) for cid, k, start, _ in configs])
+    variance = float(np.mean(_feature_variances(pts, dims)))
     fitted = lloyd(pts, dims, seeds, max_iter=max_iter, shift_tol=tol * variance)
     out = []
-    for cid, k, start in configs:
+    for cid, k, start, index in configs:
         C, inertia, iters, conv, sizes = fitted[cid]
-        out.append(KMeansResult(cid, k, start, C, inertia, iters, conv, list(sizes)))
-    # Carry the best start of each k on to an exact fixed point.
-    best = best_per_k(out)
-    refined = lloyd(pts, dims, {r.config: r.centres for r in best.values()}, max_iter=max_iter)
+        out.append(KMeansResult(cid, k, start, C, inertia, iters, conv, list(sizes), index))
+    chosen: dict[int, KMeansResult] = {}
+    for s_max in refine_starts or [n_init]:
+        for r in best_per_k([r for r in out if r.start_index < s_max]).values():
+            chosen[r.config] = r
+    refined = lloyd(pts, dims, {cid: r.centres for cid, r in chosen.items()}, max_iter=max_iter)
     for r in out:
         if r.config in refined:
             C, inertia, iters, conv, sizes = refined[r.config]
@@ -305,9 +312,12 @@ def _feature_variances(points: DataFrame, dims: int) -> list[float]:
     return [float(row[f"v{j}"] or 0.0) for j in range(dims)]
 
 
-def best_per_k(results: list[KMeansResult]) -> dict[int, KMeansResult]:
+def best_per_k(results: list[KMeansResult], starts: int | None = None) -> dict[int, KMeansResult]:
+    """Lowest inertia per k (among the first ``starts`` starts when given); ties to the earlier start."""
     best: dict[int, KMeansResult] = {}
     for r in results:
+        if starts is not None and r.start_index >= starts:
+            continue
         if r.k not in best or r.inertia < best[r.k].inertia - 1e-12:
             best[r.k] = r
     return best

@@ -53,8 +53,15 @@ class ModelRun:
 
     @cached_property
     def sweep(self) -> tuple[list, dict]:
-        results = kmeans.fit_many(self.points, "scaled", SWEEP_K, SWEEP_STARTS, points=self.prepared)
-        return results, kmeans.best_per_k(results)
+        """Starts for every k of the sweep; the sweep scores the best of its first 15 starts per k.
+
+        The final model at the chosen k is the best of all 25 starts of that k,
+        fitted in the same passes.
+        """
+        results = kmeans.fit_many(
+            self.points, "scaled", SWEEP_K, FINAL_STARTS, points=self.prepared, refine_starts=[SWEEP_STARTS, FINAL_STARTS]
+        )
+        return results, kmeans.best_per_k(results, SWEEP_STARTS)
 
     @cached_property
     def sweep_table(self) -> DataFrame:
@@ -101,8 +108,8 @@ class ModelRun:
 
     @cached_property
     def kmeans_model(self) -> kmeans.KMeansResult:
-        results = kmeans.fit_many(self.points, "scaled", [self.chosen_k], FINAL_STARTS, points=self.prepared)
-        return kmeans.best_per_k(results)[self.chosen_k]
+        results, _ = self.sweep
+        return kmeans.best_per_k(results, FINAL_STARTS)[self.chosen_k]
 
     @cached_property
     def kmeans_labels(self) -> DataFrame:
