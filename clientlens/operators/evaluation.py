@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.operators.vectors import arrow_matrix, arrow_values, centre_means, label_lookup, squared_distance_to, vector_size
+from clientlens.operators.common import broadcast_if_small
 from clientlens.session import ensure_python_package
 
 
@@ -181,7 +182,7 @@ def _pairwise(q: np.ndarray, t: np.ndarray) -> np.ndarray:
 
 def _silhouette_from_sums(sums: DataFrame, sizes: DataFrame, labelling: str) -> DataFrame:
     """Per point silhouette from (labelling, point, own, other, dsum) partial sums."""
-    j = sums.join(F.broadcast(sizes), ["labelling", "other"])
+    j = sums.join(broadcast_if_small(sizes), ["labelling", "other"])
     per = j.groupBy("labelling", "point", "own").agg(
         F.sum(F.when(F.col("other") == F.col("own"), F.col("dsum"))).alias("own_sum"),
         F.max(F.when(F.col("other") == F.col("own"), F.col("size"))).alias("own_size"),

@@ -64,6 +64,7 @@ def global_rank(
     for k in join_keys:
         c = numbered[k].eqNullSafe(offsets[k])
         cond = c if cond is None else cond & c
+    # offsets has one row per (partition, group): bounded by the partition count for few groups
     joined = numbered.join(F.broadcast(offsets), cond, "inner")
     for k in join_keys:
         joined = joined.drop(offsets[k])
@@ -114,6 +115,7 @@ def exact_quantiles(
     for k in keys:
         c = ranked[k].eqNullSafe(wanted[k])
         cond = c if cond is None else cond & c
+    # at most two ranks per (group, probability)
     picked = ranked.join(F.broadcast(wanted), cond, "left_semi").select(*group_by, "_r", value_col)
     renamed = [f"_g{i}" for i in range(len(group_by))]
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions import round_half_even
+from clientlens.operators.common import broadcast_if_small
 from clientlens.operators.ranking import exact_quantiles
 
 DESCRIBE_STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
@@ -93,6 +94,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     ranges = ranges.withColumn("width", width)
     binned = (
+        # one row per metric of the call
         long.join(F.broadcast(ranges), "metric")
         .withColumn(
             "bin",
@@ -161,7 +163,7 @@ def box_stats(long: DataFrame, group_by: Sequence[str], value: str = "value") ->
         *[F.max(F.when(F.col("p_index") == i, F.col("quantile"))).alias(n) for i, n in enumerate(["q1", "median", "q3"])]
     )
     wide = wide.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    joined = long.join(F.broadcast(wide), group_by)
+    joined = long.join(broadcast_if_small(wide), group_by)
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("_iqr")
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("_iqr")
     return joined.groupBy(*group_by).agg(
