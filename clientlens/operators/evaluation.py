@@ -15,10 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.operators.vectors import arrow_matrix, arrow_values, centre_means, label_lookup, squared_distance_to, vector_size
+from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
 from clientlens.operators.common import broadcast_if_small
 from clientlens.session import ensure_python_package
 
@@ -96,16 +97,50 @@ def cluster_stats_many(df: DataFrame, vec: str, labels: Sequence[str], dims: int
         .collect()
     )
     cents = {(r["_ln"], r["_lv"]): (r["_n"], [r[f"_m{j}"] for j in range(dims)]) for r in rows}
-    sq = None
-    for (ln, lv), (_, mean) in cents.items():
-        cond = (F.col("_ln") == F.lit(ln)) & (F.col("_lv") == F.lit(lv))
-        sq = F.when(cond, squared_distance_to(F.col("_vec"), mean)) if sq is None else sq.when(
-            cond, squared_distance_to(F.col("_vec"), mean)
-        )
     out: dict = {l: {} for l in labels}
-    if sq is None:
+    if not cents:
         return out
-    sums = long.groupBy("_ln", "_lv").agg(F.sum(sq).alias("ss"), F.sum(F.sqrt(sq)).alias("sd")).collect()
+    spark = df.sparkSession
+    ensure_python_package(spark)
+    # centres: one d-vector per (labelling, label), a table bounded by the label counts
+    bc = spark.sparkContext.broadcast({key: np.array(mean, dtype=float) for key, (_, mean) in cents.items()})
+    names = list(labels)
+    src = df.select(F.col(vec).cast("array<double>").alias("_vec"), *[F.col(l).cast("string").alias(f"_l{i}") for i, l in enumerate(names)])
+
+    def distances(batches):
+        centres = bc.value
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            X = arrow_matrix(batch, "_vec", dims)
+            for i, name in enumerate(names):
+                labs = arrow_values(batch, f"_l{i}")
+                for lab in dict.fromkeys(labs.tolist()):
+                    if lab is None:
+                        continue
+                    diff = X[labs == lab] - centres[(name, lab)]
+                    sq = (diff * diff).sum(1)
+                    prev = acc.get((name, lab), (0.0, 0.0))
+                    acc[(name, lab)] = (prev[0] + float(sq.sum()), prev[1] + float(np.sqrt(sq).sum()))
+        if acc:
+            keys = list(acc)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "_ln": pa.array([k[0] for k in keys], pa.string()),
+                    "_lv": pa.array([k[1] for k in keys], pa.string()),
+                    "ss": pa.array([acc[k][0] for k in keys], pa.float64()),
+                    "sd": pa.array([acc[k][1] for k in keys], pa.float64()),
+                }
+            )
+
+    sums = (
+        src.mapInArrow(distances, "_ln string, _lv string, ss double, sd double")
+        .groupBy("_ln", "_lv")
+        .agg(F.sum("ss").alias("ss"), F.sum("sd").alias("sd"))
+        .collect()
+    )
+    bc.unpersist()
     for r in sums:
         n, mean = cents[(r["_ln"], r["_lv"])]
         out[r["_ln"]][r["_lv"]] = {"n": n, "mean": np.array(mean, dtype=float), "ss": r["ss"], "sd": r["sd"]}

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions import clip, ln1p, round_half_even
+from clientlens.functions import clip, round_half_even
 
 # The 20 clustering features in order; the names marked log are ln(1 + x) transformed.
 CLUSTER_FEATURES = [

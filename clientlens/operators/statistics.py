@@ -130,27 +130,27 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair (later column, earlier column).
 
-    Two passes: the column means, then the sums of centred cross products
-    (d (d + 1) / 2 plain sums in one aggregate), which is the numerically
-    stable form. NULL where either column is constant.
+    Two passes: the column means, then the cross-product sums of the centred
+    vectors (per-task NumPy sums added by a small grouped aggregate), which is
+    the numerically stable form. NULL where either column is constant.
     """
+    from clientlens.operators.moments import moments
+
     spark = df.sparkSession
     cols = [F.col(f"`{c}`").cast("double") for c in columns]
     means_row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     means = [float(means_row[f"m{i}"] or 0.0) for i in range(len(cols))]
-    centred = [c - F.lit(m) for c, m in zip(cols, means)]
+    centred = df.select(F.array(*[c - F.lit(m) for c, m in zip(cols, means)]).alias("_x"))
     d = len(cols)
-    sums = df.agg(
-        *[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i + 1)]
-    ).first()
+    _, _, cov = moments(centred, "_x", d)[None]
     rows = []
     for i in range(d):
         for j in range(i):
-            sii, sjj, sij = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"], sums[f"s{i}_{j}"]
-            if not sii or not sjj:
+            sii, sjj, sij = cov[i, i], cov[j, j], cov[i, j]
+            if sii <= 0 or sjj <= 0:
                 value = None
             else:
-                value = max(-1.0, min(1.0, sij / (sii**0.5 * sjj**0.5)))
+                value = float(max(-1.0, min(1.0, sij / (sii**0.5 * sjj**0.5))))
             rows.append((columns[i], columns[j], value))
     return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
