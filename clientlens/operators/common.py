@@ -50,3 +50,15 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
         for f in df.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in exclude
     ]
+
+
+def small_distinct_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
+    """Sorted distinct non-null values of a categorical column, refusing more than ``limit``.
+
+    Used to name pivot columns; a column with more values than ``limit`` is
+    not categorical and is rejected rather than collected.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values; it cannot become columns")
+    return sorted(r[0] for r in values)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions import snapshot_literal, type_key, whole_days
-from clientlens.operators.common import distinct_rows
+from clientlens.operators.common import distinct_rows, small_distinct_values
 
 ACTIVITY_KEY = ["activity_id"]
 
@@ -137,7 +137,7 @@ def activity_count_columns(activities: DataFrame, type_keys: list[str] | None =
     """Wide counts, one ``<type>_count`` column per type, 0 when absent."""
     counts = activity_counts(activities)
     if type_keys is None:
-        type_keys = sorted(r[0] for r in counts.select("type_key").distinct().collect())
+        type_keys = small_distinct_values(counts, "type_key", limit=1_000)
     wide = counts.groupBy("customer_id").pivot("type_key", type_keys).agg(F.first("events"))
     return wide.select(
         "customer_id", *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("bigint").alias(k) for k in type_keys]

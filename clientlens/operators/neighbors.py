@@ -1,8 +1,9 @@
 """Exact neighbour search over customer vectors in bounded blocks.
 
-Points are ordered along their leading principal component (the distributed
-rank) and cut into blocks of at most ``block_rows`` points, so each block is
-spatially compact and no block grows with the data or with a dense region.
+Points are ordered along a Z-order curve over their leading principal axes
+(the distributed rank) and cut into blocks of at most ``block_rows`` points,
+so each block is spatially compact and no block grows with the data or with
+a dense region.
 A block's bounding box bounds the distance from any of its points to any
 point of another block from below, which prunes block pairs exactly:
 
@@ -42,15 +43,47 @@ def pairwise_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
     return np.sqrt(d2)
 
 
-def spatial_blocks(df: DataFrame, vec: str, id_col: str = "customer_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(id, vec, blk) with blocks of consecutive points along the first principal axis."""
-    model = fit_pca(df, vec, 1)
-    keyed = df.select(
+# Bits per axis of the Z-order key used to sort points into blocks.
+ZORDER_BITS = 10
+
+
+def zorder_key(coords: list, lows: list[float], highs: list[float], bits: int = ZORDER_BITS):
+    """Morton (Z-order) key interleaving the quantised coordinates, as a bigint expression."""
+    top = (1 << bits) - 1
+    cells = []
+    for c, lo, hi in zip(coords, lows, highs):
+        span = (hi - lo) or 1.0
+        cells.append(F.least(F.lit(top), F.greatest(F.lit(0), F.floor((c - F.lit(lo)) / F.lit(span) * F.lit(top + 1)))).cast("bigint"))
+    key = F.lit(0).cast("bigint")
+    axes = len(cells)
+    for b in range(bits):
+        for i, cell in enumerate(cells):
+            bit = F.shiftleft(F.shiftright(cell, b).bitwiseAND(F.lit(1)), b * axes + i)
+            key = key.bitwiseOR(bit)
+    return key
+
+
+def spatial_blocks(
+    df: DataFrame, vec: str, id_col: str = "customer_id", block_rows: int = BLOCK_ROWS, axes: int = 3
+) -> DataFrame:
+    """(id, vec, blk): blocks of consecutive points in Z-order over the leading principal axes.
+
+    Consecutive points along a Z-order curve are close in all the ordered
+    axes, so each block's bounding box is compact and prunes block pairs well.
+    """
+    dims = vector_size(df, vec)
+    axes = max(1, min(axes, dims))
+    model = fit_pca(df, vec, axes)
+    projected = df.select(
         F.col(id_col).cast("string").alias("pid"),
         F.col(vec).cast("array<double>").alias("vec"),
-        model.projection(F.col(vec), 0).alias("_axis"),
+        *[model.projection(F.col(vec), i).alias(f"_a{i}") for i in range(axes)],
     )
-    ranked = global_rank(keyed, ["_axis", "pid"], rank_col="_r", size_col="_n")
+    bounds = projected.agg(*[F.min(f"_a{i}").alias(f"lo{i}") for i in range(axes)], *[F.max(f"_a{i}").alias(f"hi{i}") for i in range(axes)]).first()
+    lows = [float(bounds[f"lo{i}"] or 0.0) for i in range(axes)]
+    highs = [float(bounds[f"hi{i}"] or 0.0) for i in range(axes)]
+    keyed = projected.select("pid", "vec", zorder_key([F.col(f"_a{i}") for i in range(axes)], lows, highs).alias("_z"))
+    ranked = global_rank(keyed, ["_z", "pid"], rank_col="_r", size_col="_n")
     blocks = ranked.select(
         "pid", "vec", F.floor((F.col("_r") - F.lit(1)) / F.lit(block_rows)).cast("int").alias("blk")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import affinity, engagement, features, lines, transactions, value
 from clientlens.operators import rfm as rfm_ops
+from clientlens.operators.common import small_distinct_values
 from clientlens.session import stable
 from clientlens.sources.tables import Sources
 
@@ -41,8 +42,7 @@ class CustomerModel:
 
     @cached_property
     def categories(self) -> list[str]:
-        rows = self.sources.products.where(F.col("category").isNotNull()).select("category").distinct().collect()
-        return sorted(r[0] for r in rows)
+        return small_distinct_values(self.sources.products, "category", limit=1_000)
 
     # Customer level ---------------------------------------------------------------
     @cached_property

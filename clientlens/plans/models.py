@@ -198,7 +198,10 @@ def compare_labellings(labelled: DataFrame, vec: str, names: list[str]) -> DataF
     """Silhouette, CH and DB per labelling and ARI/NMI per pair, in a fixed number of passes."""
     spark = labelled.sparkSession
     labelled = labelled.persist()
-    sil = evaluation.silhouette_scores(labelled, vec, names)
+    if labelled.count() <= EXACT_SILHOUETTE_LIMIT:
+        sil = evaluation.silhouette_scores(labelled, vec, names)
+    else:
+        sil = {n: evaluation.silhouette_sampled(labelled, vec, n).first()["silhouette_estimate"] for n in names}
     stats = evaluation.cluster_stats_many(labelled, vec, names)
     rows = []
     for n in names:
