@@ -7,6 +7,7 @@ multi-start K-Means and Gaussian-mixture engines.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from clientlens.operators import evaluation, kmeans, mixture, pca
 from clientlens.operators.moments import moments
 from clientlens.plans.model import CustomerModel
+from clientlens.sources.outputs import output_dir, write_table
 
 # Model-selection settings.
 SWEEP_K = list(range(2, 12))
@@ -217,15 +219,16 @@ def compare_labellings(labelled: DataFrame, vec: str, names: list[str]) -> DataF
     return spark.createDataFrame(rows, "method_a string, method_b string, metric string, value double")
 
 
-def kmeans_fit(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
-    """K-Means labels (best of 25 k-means++ starts) at k, by default the automatically chosen k."""
+def kmeans_fit(spark: SparkSession, source_dir: str, k: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """K-Means labels (best of 25 k-means++ starts) at k, by default the automatically chosen k.
+
+    The fitted centres are kept as a small table (kmeans_cluster, centre) under the output folder.
+    """
     r = _run(spark, source_dir)
-    if k is not None:
-        model = kmeans.fit_kmeans(r.points, "scaled", k, FINAL_STARTS)
-        return kmeans.assign(r.points, "scaled", model.centres, label="kmeans_cluster").select(
-            "customer_id", "kmeans_cluster"
-        )
-    return r.kmeans_labels
+    model = r.kmeans_model if k is None else kmeans.fit_kmeans(r.points, "scaled", k, FINAL_STARTS)
+    target = out_dir or output_dir(spark, "kmeans_fit")
+    write_table(kmeans.centres_frame(spark, model.centres, "kmeans_cluster"), os.path.join(target, "centres"))
+    return kmeans.assign(r.points, "scaled", model.centres, label="kmeans_cluster").select("customer_id", "kmeans_cluster")
 
 
 def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,10 +251,15 @@ def kmeans_auto(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.kmeans_labels.withColumn("k", F.lit(r.chosen_k))
 
 
-def gmm_fit(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
-    """Mixture posteriors (best of 10 starts) at k, by default the K-Means k."""
+def gmm_fit(spark: SparkSession, source_dir: str, k: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Mixture posteriors (best of 10 starts) at k, by default the K-Means k.
+
+    The component weights, means and covariances are kept as a small table under the output folder.
+    """
     r = _run(spark, source_dir)
     model = r.gmm_model if k is None else mixture.fit_gmm(r.points, "scaled", k, GMM_STARTS)
+    target = out_dir or output_dir(spark, "gmm_fit")
+    write_table(mixture.params_frame(spark, model.params), os.path.join(target, "components"))
     return mixture.posteriors(r.points, "scaled", model.params).select(
         "customer_id", "gmm_cluster", "gmm_confidence", "probabilities"
     )
@@ -294,11 +302,21 @@ def gmm_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def pca_project(spark: SparkSession, source_dir: str, n_components: int = 2) -> DataFrame:
-    """Each customer's coordinates on the leading principal components, with explained-variance ratios."""
+def pca_project(
+    spark: SparkSession, source_dir: str, n_components: int = 2, labels: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Each customer's coordinates on the leading principal components, with explained-variance ratios.
+
+    With ``labels`` (customer_id, label), the projected cluster centres are
+    written as a small table under the output folder.
+    """
     r = _run(spark, source_dir)
     model = pca.fit_pca(r.points, "scaled", n_components)
     projected = pca.project(r.points, "scaled", model, keep=["customer_id"])
+    if labels is not None:
+        label = [c for c in labels.columns if c != "customer_id"][0]
+        centres = pca.projected_centres(projected.join(labels, "customer_id"), "pcs", label, n_components)
+        write_table(centres, os.path.join(out_dir or output_dir(spark, "pca_project"), "projected_centres"))
     cols = [F.col("pcs")[i].alias(f"pc{i + 1}") for i in range(n_components)]
     ratios = [F.lit(float(model.explained_ratio[i])).alias(f"explained_ratio_{i + 1}") for i in range(n_components)]
     return projected.select("customer_id", *cols, *ratios)
