@@ -1,7 +1,10 @@
 """Column expressions shared by the operators."""
 
 from clientlens.functions.expressions import (
+    METRIC_SCALES,
     clip,
+    exact_mean,
+    exact_sum,
     ln1p,
     round_half_even,
     safe_divide,
@@ -11,7 +14,10 @@ from clientlens.functions.expressions import (
 )
 
 __all__ = [
+    "METRIC_SCALES",
     "clip",
+    "exact_mean",
+    "exact_sum",
     "ln1p",
     "round_half_even",
     "safe_divide",

@@ -75,3 +75,35 @@ def type_key(c, suffix: str = "_count") -> Column:
     """Normalised activity-type column name: trimmed, lower case, spaces to underscores."""
     base = F.regexp_replace(F.lower(F.trim(_col(c))), " ", "_")
     return F.concat(base, F.lit(suffix))
+
+
+# Decimal places to which each stored customer metric is already rounded.
+METRIC_SCALES = {
+    "total_revenue": 2,
+    "total_profit": 2,
+    "estimated_clv": 2,
+    "order_frequency": 3,
+    "return_rate": 2,
+    "profit_margin": 2,
+    "engagement_index": 2,
+    "purchase_intensity": 2,
+    "revenue_per_day": 4,
+    "Monetary": 2,
+}
+
+
+def exact_sum(c, scale: int) -> Column:
+    """Sum of a double already rounded to ``scale`` decimals, added exactly as DECIMAL(38, scale).
+
+    Double sums depend on the order of addition, which depends on
+    partitioning; summing the decimal values makes the result, and any
+    rounding of it, independent of how the rows were split.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def exact_mean(c, scale: int | None) -> Column:
+    """Mean of a column rounded to ``scale`` decimals, summed exactly; plain mean when scale is None."""
+    if scale is None:
+        return F.avg(_col(c))
+    return exact_sum(c, scale) / F.count(_col(c))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions import round_half_even
+from clientlens.functions import METRIC_SCALES, exact_mean, round_half_even
 from clientlens.operators.common import broadcast_if_small
 from clientlens.operators.ranking import exact_quantiles
 
@@ -27,7 +27,7 @@ def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), nam
     return df.select(*keep, F.explode(entries).alias("_e")).select(*keep, f"_e.{name}", f"_e.{value}")
 
 
-def describe(df: DataFrame, columns: Sequence[str], digits: int | None = None) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], digits: int | None = None, scales: dict | None = None) -> DataFrame:
     """Eight statistics (count, mean, sample std, min, quartiles, max) per column.
 
     Returns one row per statistic and one column per input column. A column
@@ -35,9 +35,14 @@ def describe(df: DataFrame, columns: Sequence[str], digits: int | None = None) -
     """
     spark = df.sparkSession
     long = unpivot(df, columns).where(F.col("value").isNotNull())
+    scales = METRIC_SCALES if scales is None else scales
+    mean = None
+    for c in columns:
+        m = exact_mean("value", scales.get(c))
+        mean = F.when(F.col("metric") == c, m) if mean is None else mean.when(F.col("metric") == c, m)
     basic = long.groupBy("metric").agg(
         F.count(F.lit(1)).cast("double").alias("count"),
-        F.avg("value").alias("mean"),
+        mean.alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),

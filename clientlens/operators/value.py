@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.functions import round_half_even
+from clientlens.functions import exact_mean, exact_sum, round_half_even
 from clientlens.operators.ranking import bin_by_edges, quantile_list
 
 CLV_TIER_LABELS = ["Bottom 20%", "Low", "Mid", "High", "Top 20%"]
@@ -87,8 +87,8 @@ def clv_tier_summary(tiers: DataFrame) -> DataFrame:
     )
     stats = tiers.groupBy("clv_bin").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("estimated_clv").alias("mean_clv"),
-        F.sum("estimated_clv").alias("total_clv"),
+        exact_mean("estimated_clv", 2).alias("mean_clv"),
+        exact_sum("estimated_clv", 2).alias("total_clv"),
     )
     return (
         all_tiers.join(stats, "clv_bin", "left")

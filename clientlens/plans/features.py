@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.functions import round_half_even
+from clientlens.functions import exact_mean, round_half_even
 from clientlens.operators import features, statistics
 from clientlens.plans.model import CustomerModel
 
@@ -109,7 +109,7 @@ def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("acquisition_channel")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            round_half_even(F.avg(F.coalesce("total_revenue", F.lit(0.0))), 2).alias("avg_revenue"),
+            round_half_even(exact_mean(F.coalesce("total_revenue", F.lit(0.0)), 2), 2).alias("avg_revenue"),
         )
     )
     return out.orderBy("avg_revenue", "acquisition_channel")

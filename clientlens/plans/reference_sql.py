@@ -23,6 +23,15 @@ def days(start: str, end: str) -> str:
     return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 86400000000.0::DOUBLE) AS INTEGER)"
 
 
+def esum(x: str, scale: int) -> str:
+    """Exact sum of a double rounded to ``scale`` decimals (as DECIMAL), back to double."""
+    return f"sum(({x})::DECIMAL(38,{scale}))::DOUBLE"
+
+
+def emean(x: str, scale: int) -> str:
+    return f"({esum(x, scale)} / count({x}))"
+
+
 def type_key(c: str) -> str:
     return f"replace(lower(trim({c})), ' ', '_') || '_count'"
 
@@ -306,8 +315,8 @@ CLV_TIERS = with_(MATCHED_LINES, GROSS_LINES, ROLLUP_EXTENDED, CLV_MEDIAN, CLV_T
 SELECT customer_id, estimated_clv, clv_bin::INTEGER AS clv_bin, {_TIER_LABEL} AS clv_tier FROM tiers"""
 
 CLV_TIER_SUMMARY = with_(MATCHED_LINES, GROSS_LINES, ROLLUP_EXTENDED, CLV_MEDIAN, CLV_TIER_ROWS) + f"""
-SELECT t.label AS clv_tier, count(x.customer_id) AS customers, {r("avg(x.estimated_clv)", 0)} AS mean_clv,
-       {r("coalesce(sum(x.estimated_clv), 0)", 0)} AS total_clv
+SELECT t.label AS clv_tier, count(x.customer_id) AS customers, {r(emean("x.estimated_clv", 2), 0)} AS mean_clv,
+       {r("coalesce(" + esum("x.estimated_clv", 2) + ", 0)", 0)} AS total_clv
 FROM (SELECT unnest([1, 2, 3, 4, 5]) AS b, unnest(['Bottom 20%', 'Low', 'Mid', 'High', 'Top 20%']) AS label) t
 LEFT JOIN tiers x ON x.clv_bin = t.b
 GROUP BY t.b, t.label ORDER BY t.b"""
@@ -316,7 +325,7 @@ DESCRIBE_METRICS = _CLV + f"""
 , v AS (SELECT estimated_clv AS x FROM clv_m WHERE estimated_clv IS NOT NULL)
 SELECT statistic, {r("value", 2)} AS value FROM (
   SELECT 'count' AS statistic, count(*)::DOUBLE AS value FROM v UNION ALL
-  SELECT 'mean', avg(x) FROM v UNION ALL
+  SELECT 'mean', {emean("x", 2)} FROM v UNION ALL
   SELECT 'std', stddev_samp(x) FROM v UNION ALL
   SELECT 'min', min(x) FROM v UNION ALL
   SELECT '25%', quantile_cont(x, 0.25) FROM v UNION ALL
@@ -410,7 +419,7 @@ SEVEN_RULE_RFM_RUN = f"""
 WITH seg AS ({RFM_SEGMENTS_7}),
 {MATCHED_LINES.strip()}, {SIGNED_LINES.strip()}, {ROLLUP_BASIC.strip()},
 per AS (
-  SELECT s.RFM_Segment, count(*) AS customers, {r("coalesce(sum(coalesce(t.total_revenue, 0.0)), 0.0)", 2)} AS revenue
+  SELECT s.RFM_Segment, count(*) AS customers, {r("coalesce(" + esum("coalesce(t.total_revenue, 0.0)", 2) + ", 0.0)", 2)} AS revenue
   FROM seg s LEFT JOIN rollup_basic t ON s.customer_id = t.customer_id GROUP BY s.RFM_Segment
 )
 SELECT RFM_Segment, customers, revenue,
@@ -421,7 +430,7 @@ _SEG9 = f"WITH seg AS ({RFM_SEGMENTS_9})"
 
 RFM_SEGMENT_SUMMARY = _SEG9 + f"""
 SELECT RFM_Segment, count(*) AS customers, {r("avg(Recency)", 1)} AS avg_recency, {r("avg(Frequency)", 1)} AS avg_frequency,
-  {r("avg(Monetary)", 1)} AS avg_monetary, {r("count(*) * 100.0::DOUBLE / sum(count(*)) OVER ()", 1)} AS pct
+  {r(emean("Monetary", 2), 1)} AS avg_monetary, {r("count(*) * 100.0::DOUBLE / sum(count(*)) OVER ()", 1)} AS pct
 FROM seg GROUP BY RFM_Segment ORDER BY avg_monetary DESC, RFM_Segment"""
 
 SEGMENT_SIZES = _SEG9 + f"""
@@ -434,7 +443,7 @@ SELECT RFM_Segment, sum(Monetary) AS revenue,
 FROM seg GROUP BY RFM_Segment ORDER BY revenue, RFM_Segment"""
 
 REVENUE_BY_CHANNEL = _RE + f"""
-SELECT p.acquisition_channel, count(*) AS customers, {r("avg(coalesce(t.total_revenue, 0.0))", 2)} AS avg_revenue
+SELECT p.acquisition_channel, count(*) AS customers, {r(emean("coalesce(t.total_revenue, 0.0)", 2), 2)} AS avg_revenue
 FROM profiles p LEFT JOIN rollup_ext t ON p.customer_id = t.customer_id
 WHERE p.acquisition_channel IS NOT NULL GROUP BY p.acquisition_channel ORDER BY avg_revenue, acquisition_channel"""
 
@@ -642,3 +651,345 @@ REFERENCE_SQL = {
     "activity_stream_engagement": ACTIVITY_STREAM_ENGAGEMENT,
     "daily_channel_revenue_stream": DAILY_CHANNEL_REVENUE_STREAM,
 }
+
+
+# Every profile with the gross-line, engagement and CLV metrics, 0 where a source has no row.
+PROFILE_METRICS = f"""
+pm AS (
+  SELECT p.customer_id, p.age_group, p.gender, p.acquisition_channel, p.loyalty_tier,
+    coalesce(t.total_orders, 0)::DOUBLE AS total_orders, coalesce(t.total_revenue, 0.0) AS total_revenue,
+    coalesce(t.avg_order_value, 0.0) AS avg_order_value, coalesce(t.order_frequency, 0.0) AS order_frequency,
+    coalesce(t.unique_products, 0)::DOUBLE AS unique_products, coalesce(t.return_rate, 0.0) AS return_rate,
+    coalesce(t.days_since_last_order, 0)::DOUBLE AS days_since_last_order,
+    coalesce(t.profit_margin, 0.0) AS profit_margin, coalesce(t.avg_discount, 0.0) AS avg_discount,
+    coalesce(t.unique_categories, 0)::DOUBLE AS unique_categories, coalesce(t.unique_channels, 0)::DOUBLE AS unique_channels,
+    coalesce(e.total_engagements, 0)::DOUBLE AS total_engagements,
+    coalesce(e.avg_engagement_score, 0.0) AS avg_engagement_score,
+    coalesce(e.days_since_last_engagement, 0)::DOUBLE AS days_since_last_engagement,
+    coalesce(e.unique_campaigns, 0)::DOUBLE AS unique_campaigns, coalesce(e.mobile_pct, 0.0) AS mobile_pct,
+    coalesce(c.estimated_clv, 0.0) AS estimated_clv, coalesce(c.monthly_revenue, 0.0) AS monthly_revenue,
+    {r(_clip(_EI, 0, 100), 2)} AS engagement_index,
+    {r(_clip(_PI, 0, 100), 2)} AS purchase_intensity
+  FROM profiles p
+  LEFT JOIN rollup_ext t ON p.customer_id = t.customer_id
+  LEFT JOIN eng_ext e ON p.customer_id = e.customer_id
+  LEFT JOIN clv_m c ON p.customer_id = c.customer_id
+)"""
+
+_PM = with_(MATCHED_LINES, GROSS_LINES, ROLLUP_EXTENDED, CLV_MEDIAN, ACTIVITY_ROWS, ENGAGEMENT_EXTENDED, PROFILE_METRICS)
+
+_FEATURES = [
+    ("total_orders", False), ("total_revenue", True), ("avg_order_value", True), ("order_frequency", False),
+    ("unique_products", False), ("return_rate", False), ("days_since_last_order", False),
+    ("total_engagements", False), ("avg_engagement_score", False), ("engagement_index", False),
+    ("days_since_last_engagement", False), ("unique_campaigns", False), ("mobile_pct", False),
+    ("estimated_clv", True), ("purchase_intensity", False), ("monthly_revenue", True), ("profit_margin", False),
+    ("avg_discount", False), ("unique_categories", False), ("unique_channels", False),
+]
+
+
+def _feature(name: str, logged: bool) -> str:
+    return f"ln(1 + {name}::DOUBLE)" if logged else f"{name}::DOUBLE"
+
+
+LOG_FEATURES = _PM + f"""
+SELECT customer_id, [{", ".join(_feature(n, lg) for n, lg in _FEATURES)}] AS features FROM pm"""
+
+# Population z-scores of the 20 clustering features; a constant feature scales to 0.
+SCALED_ROWS = f"""
+feat AS (
+  SELECT customer_id, {", ".join(f"{_feature(n, lg)} AS f{i}" for i, (n, lg) in enumerate(_FEATURES))} FROM pm
+),
+scaled_rows AS (
+  SELECT customer_id, [{", ".join(
+      f"CASE WHEN stddev_pop(f{i}) OVER () = 0 THEN 0.0::DOUBLE ELSE (f{i} - avg(f{i}) OVER ()) / stddev_pop(f{i}) OVER () END"
+      for i in range(len(_FEATURES)))}] AS scaled
+  FROM feat
+)"""
+
+_SCALED = _PM + "," + SCALED_ROWS
+STANDARDIZE = _SCALED + "\nSELECT customer_id, scaled FROM scaled_rows"
+
+_CAPPED = [
+    "total_revenue", "total_orders", "avg_order_value", "order_frequency", "return_rate", "days_since_last_order",
+    "estimated_clv", "engagement_index", "purchase_intensity",
+]
+
+# Nine profile metrics capped at their 99th percentile.
+CAPPED_ROWS = f"""
+caps AS (SELECT {", ".join(f"quantile_cont({c}::DOUBLE, 0.99) AS c_{c}" for c in _CAPPED)} FROM pm),
+capped AS (
+  SELECT customer_id, {", ".join(f"least({c}::DOUBLE, c_{c}) AS {c}" for c in _CAPPED)} FROM pm, caps
+)"""
+
+WINSORIZE = _PM + "," + CAPPED_ROWS + "\nSELECT * FROM capped"
+
+FEATURE_HISTOGRAMS = _PM + "," + CAPPED_ROWS + f"""
+, long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS metric, {c} AS value FROM capped" for c in _CAPPED)}
+),
+rng AS (
+  SELECT metric, min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 50.0::DOUBLE AS width,
+         median(value) AS metric_median
+  FROM long GROUP BY metric
+),
+binned AS (
+  SELECT l.metric, CASE WHEN r.hi = r.lo THEN 1 ELSE least(50, 1 + floor((l.value - r.lo) / r.width)::INTEGER) END AS bin,
+         count(*) AS customers
+  FROM long l JOIN rng r ON l.metric = r.metric GROUP BY 1, 2
+),
+grid AS (
+  SELECT metric, lo, width, metric_median, b AS bin
+  FROM rng, generate_series(1, 50) AS g(b) WHERE hi <> lo OR b = 1
+)
+SELECT g.metric, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * g.width AS bin_low, g.lo + g.bin * g.width AS bin_high,
+       coalesce(b.customers, 0) AS customers, g.metric_median
+FROM grid g LEFT JOIN binned b ON g.metric = b.metric AND g.bin = b.bin"""
+
+_RAW_FEATURES = [n for n, _ in _FEATURES]
+
+FEATURE_CORRELATIONS = _PM + "\n" + " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    f"CASE WHEN stddev_pop({a}::DOUBLE) = 0 OR stddev_pop({b}::DOUBLE) = 0 THEN NULL "
+    f"ELSE corr({a}::DOUBLE, {b}::DOUBLE) END AS correlation FROM pm"
+    for i, a in enumerate(_RAW_FEATURES)
+    for b in _RAW_FEATURES[:i]
+)
+
+_BOX_VIEWS = [("estimated_clv", "age_group"), ("estimated_clv", "loyalty_tier"), ("engagement_index", "loyalty_tier")]
+
+GROUPED_BOX_STATS = _PM + f"""
+, long AS (
+  {" UNION ALL ".join(
+      f"SELECT '{m}' AS metric, '{g}' AS grouping, {g} AS group_value, {m}::DOUBLE AS value FROM pm WHERE {g} IS NOT NULL"
+      for m, g in _BOX_VIEWS)}
+),
+q AS (
+  SELECT metric, grouping, group_value, count(*) AS customers, quantile_cont(value, 0.25) AS q1,
+         quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM long GROUP BY 1, 2, 3
+)
+SELECT q.metric, q.grouping, q.group_value, q.customers, q.q1, q.median, q.q3,
+  min(l.value) FILTER (WHERE l.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(l.value) FILTER (WHERE l.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+FROM q JOIN long l ON q.metric = l.metric AND q.grouping = l.grouping AND q.group_value = l.group_value
+GROUP BY q.metric, q.grouping, q.group_value, q.customers, q.q1, q.median, q.q3"""
+
+
+def _agreement(pairs: str, a: str, b: str) -> str:
+    """ARI and NMI of the labellings a and b over the rows of ``pairs``."""
+    return f"""
+cells AS (SELECT {a} AS a, {b} AS b, count(*)::DOUBLE AS n FROM {pairs} GROUP BY 1, 2),
+tot AS (SELECT sum(n) AS n FROM cells),
+ra AS (SELECT a, sum(n) AS n FROM cells GROUP BY a),
+cb AS (SELECT b, sum(n) AS n FROM cells GROUP BY b),
+sums AS (
+  SELECT (SELECT sum(n * (n - 1) / 2) FROM cells) AS i, (SELECT sum(n * (n - 1) / 2) FROM ra) AS sa,
+         (SELECT sum(n * (n - 1) / 2) FROM cb) AS sb, (SELECT n * (n - 1) / 2 FROM tot) AS c2
+),
+ent AS (
+  SELECT (SELECT -sum(n / (SELECT n FROM tot) * ln(n / (SELECT n FROM tot))) FROM ra) AS ha,
+         (SELECT -sum(n / (SELECT n FROM tot) * ln(n / (SELECT n FROM tot))) FROM cb) AS hb,
+         (SELECT sum(c.n / t.n * ln(c.n * t.n / (r.n * k.n)))
+            FROM cells c JOIN ra r ON c.a = r.a JOIN cb k ON c.b = k.b, tot t) AS mi,
+         (SELECT count(*) FROM ra) AS ka, (SELECT count(*) FROM cb) AS kb
+),
+scores AS (
+  SELECT
+    CASE WHEN (sa + sb) / 2 - sa * sb / c2 = 0 THEN 1.0
+         ELSE (i - sa * sb / c2) / ((sa + sb) / 2 - sa * sb / c2) END AS adjusted_rand,
+    CASE WHEN ka <= 1 AND kb <= 1 THEN 1.0 WHEN (ha + hb) / 2 <= 0 THEN 0.0
+         ELSE least(greatest(mi, 0.0) / ((ha + hb) / 2), 1.0) END AS normalized_mutual_info
+  FROM sums, ent
+)"""
+
+
+_SEG9_ROWS = f"seg9 AS ({RFM_SEGMENTS_9})"
+ADJUSTED_RAND = f"WITH {_SEG9_ROWS}, {_agreement('seg9', 'R', 'F').strip()}\nSELECT adjusted_rand FROM scores"
+NORMALIZED_MUTUAL_INFO = f"WITH {_SEG9_ROWS}, {_agreement('seg9', 'R', 'F').strip()}\nSELECT normalized_mutual_info FROM scores"
+
+_SEG7_ROWS = f"seg7 AS ({RFM_SEGMENTS_7})"
+RFM_VARIANT_AGREEMENT = f"""WITH {_SEG7_ROWS}, {_SEG9_ROWS},
+both_segments AS (
+  SELECT s7.RFM_Segment AS segment_7, s9.RFM_Segment AS segment_9 FROM seg7 s7 JOIN seg9 s9 ON s7.customer_id = s9.customer_id
+), {_agreement('both_segments', 'segment_7', 'segment_9').strip()}
+SELECT segment_7, segment_9, count(*) AS customers, any_value(adjusted_rand) AS adjusted_rand,
+       any_value(normalized_mutual_info) AS normalized_mutual_info
+FROM both_segments, scores GROUP BY segment_7, segment_9"""
+
+# Nearest of the five lowest-id scaled vectors.
+ASSIGNED_ROWS = """
+centres AS (
+  SELECT scaled AS centre, (row_number() OVER (ORDER BY customer_id COLLATE "binary") - 1)::INTEGER AS kmeans_cluster
+  FROM scaled_rows ORDER BY customer_id COLLATE "binary" LIMIT 5
+),
+dists AS (
+  SELECT s.customer_id, c.kmeans_cluster, list_distance(s.scaled, c.centre) AS distance,
+         row_number() OVER (PARTITION BY s.customer_id ORDER BY list_distance(s.scaled, c.centre), c.kmeans_cluster) AS rn
+  FROM scaled_rows s, centres c
+),
+assigned AS (SELECT customer_id, kmeans_cluster, distance FROM dists WHERE rn = 1)"""
+
+_ASSIGNED = _SCALED + "," + ASSIGNED_ROWS
+KMEANS_ASSIGN = _ASSIGNED + "\nSELECT customer_id, kmeans_cluster, distance FROM assigned"
+
+# Clusters ranked by mean CLV and named from the persona list.
+PERSONA_ROWS = """
+ranked_clusters AS (
+  SELECT kmeans_cluster, row_number() OVER (ORDER BY avg(pm.estimated_clv) DESC, kmeans_cluster)::INTEGER AS persona_rank
+  FROM assigned a JOIN pm ON a.customer_id = pm.customer_id GROUP BY kmeans_cluster
+),
+personas AS (
+  SELECT a.customer_id, a.kmeans_cluster, rc.persona_rank,
+         coalesce(n.persona, 'Segment ' || rc.persona_rank::VARCHAR) AS persona
+  FROM assigned a JOIN ranked_clusters rc ON a.kmeans_cluster = rc.kmeans_cluster
+  LEFT JOIN persona_names n ON n.persona_rank = rc.persona_rank
+),
+pmet AS (SELECT pe.persona, pe.kmeans_cluster, pm.* EXCLUDE (customer_id), pe.customer_id FROM personas pe JOIN pm ON pe.customer_id = pm.customer_id)"""
+
+_PERSONAS = _ASSIGNED + "," + PERSONA_ROWS
+ASSIGN_PERSONAS = _PERSONAS + "\nSELECT customer_id, kmeans_cluster, persona_rank, persona FROM personas"
+
+PERSONA_SUMMARY = _PERSONAS + """
+SELECT persona, count(*) AS customers, avg(total_revenue) AS avg_revenue, avg(estimated_clv) AS avg_clv,
+       avg(engagement_index) AS avg_engagement
+FROM pmet GROUP BY persona"""
+
+TOP_PERSONA = _PERSONAS + """
+SELECT persona, sum(total_revenue) AS revenue FROM pmet GROUP BY persona ORDER BY revenue DESC, persona COLLATE "binary" LIMIT 1"""
+
+RUN_SUMMARY = _PERSONAS + """
+SELECT count(*) AS customers, count(DISTINCT persona) AS personas, coalesce(sum(total_revenue), 0.0) AS total_revenue FROM pmet"""
+
+PERSONA_PLAYBOOK = _PERSONAS + """
+SELECT p.customer_id, p.persona, coalesce(b.topic, 'Note') AS topic, coalesce(b.action, 'No playbook configured') AS action
+FROM personas p LEFT JOIN (SELECT DISTINCT persona, topic, action FROM playbooks) b ON p.persona = b.persona"""
+
+CAMPAIGN_AUDIENCES = _PERSONAS + """
+SELECT a.persona, b.topic, a.audience, b.action
+FROM (SELECT persona, count(*) AS audience FROM personas GROUP BY persona) a
+JOIN (SELECT DISTINCT persona, topic, action FROM playbooks) b ON a.persona = b.persona"""
+
+_RADAR = ["engagement_index", "purchase_intensity", "order_frequency", "avg_order_value", "estimated_clv"]
+
+PERSONA_RADAR = _PERSONAS + f"""
+, means AS (
+  {" UNION ALL ".join(f"SELECT persona, '{m}' AS metric, avg({m}::DOUBLE) AS mean FROM pmet GROUP BY persona" for m in _RADAR)}
+)
+SELECT persona, metric, mean,
+  CASE WHEN max(mean) OVER (PARTITION BY metric) = min(mean) OVER (PARTITION BY metric) THEN NULL
+       ELSE (mean - min(mean) OVER (PARTITION BY metric)) / (max(mean) OVER (PARTITION BY metric) - min(mean) OVER (PARTITION BY metric)) END AS scaled
+FROM means"""
+
+PERSONA_CROSSTAB = _PERSONAS + """
+, dims AS (
+  SELECT 'age_group' AS dimension, age_group AS dim_value, persona FROM pmet WHERE age_group IS NOT NULL
+  UNION ALL
+  SELECT 'acquisition_channel', acquisition_channel, persona FROM pmet WHERE acquisition_channel IS NOT NULL
+),
+totals AS (SELECT dimension, dim_value, count(*) AS total FROM dims GROUP BY 1, 2),
+all_personas AS (SELECT DISTINCT persona FROM personas WHERE persona IS NOT NULL),
+cells AS (SELECT dimension, dim_value, persona, count(*) AS n FROM dims GROUP BY 1, 2, 3)
+SELECT t.dimension, t.dim_value, p.persona, coalesce(c.n, 0) * 100.0::DOUBLE / t.total AS pct
+FROM totals t, all_personas p
+LEFT JOIN cells c ON c.dimension = t.dimension AND c.dim_value = t.dim_value AND c.persona = p.persona"""
+
+_SCALES = {
+    "total_revenue": 2, "total_profit": 2, "estimated_clv": 2, "order_frequency": 3, "return_rate": 2,
+    "profit_margin": 2, "engagement_index": 2, "purchase_intensity": 2, "revenue_per_day": 4,
+}
+
+
+def _mean_of(m: str) -> str:
+    return emean(f"pm.{m}", _SCALES[m]) if m in _SCALES else f"avg(pm.{m}::DOUBLE)"
+
+
+_CLUSTER_METRICS = [
+    "total_revenue", "total_orders", "avg_order_value", "order_frequency", "days_since_last_order", "unique_products",
+    "return_rate", "avg_discount", "estimated_clv", "engagement_index", "purchase_intensity", "avg_engagement_score",
+    "mobile_pct",
+]
+
+CLUSTER_PROFILE = _ASSIGNED + f"""
+, per AS (
+  SELECT a.kmeans_cluster, count(*) AS customers, {esum("pm.total_revenue", 2)} AS rev,
+    {", ".join(f"{r(_mean_of(m), 2)} AS mean_{m}" for m in _CLUSTER_METRICS)}
+  FROM assigned a JOIN pm ON a.customer_id = pm.customer_id GROUP BY a.kmeans_cluster
+)
+SELECT kmeans_cluster, customers, {r("customers * 100.0::DOUBLE / sum(customers) OVER ()", 1)} AS pct,
+  {r("rev", 0)} AS revenue, {r(f"{r('rev', 0)} * 100.0::DOUBLE / sum({r('rev', 0)}) OVER ()", 1)} AS revenue_pct,
+  {", ".join(f"mean_{m}" for m in _CLUSTER_METRICS)}
+FROM per ORDER BY kmeans_cluster"""
+
+_PROFILE_METRICS_10 = [
+    "total_revenue", "total_orders", "avg_order_value", "estimated_clv", "order_frequency", "engagement_index",
+    "purchase_intensity", "days_since_last_order", "unique_products", "return_rate",
+]
+
+PERSONA_PROFILE = _PERSONAS + f"""
+, long AS (
+  {" UNION ALL ".join(f"SELECT persona, '{m}' AS metric, {m}::DOUBLE AS value FROM pmet" for m in _PROFILE_METRICS_10)}
+)
+SELECT persona, metric, avg(value) AS mean, median(value) AS median, count(value) AS count FROM long GROUP BY 1, 2"""
+
+# Recency-score labels of the scaled vectors, one row per (customer, feature index).
+RECENCY_LONG = f"""
+seg9 AS ({RFM_SEGMENTS_9}),
+labelled AS (SELECT s.customer_id, g.R AS lab, s.scaled FROM scaled_rows s JOIN seg9 g ON s.customer_id = g.customer_id),
+long AS (SELECT customer_id, lab, unnest(scaled) AS x, generate_subscripts(scaled, 1) AS j FROM labelled),
+cent AS (SELECT lab, j, avg(x) AS m FROM long GROUP BY lab, j),
+sizes AS (SELECT lab, count(*) AS n FROM labelled GROUP BY lab),
+sq AS (SELECT l.customer_id, l.lab, sum((l.x - c.m) * (l.x - c.m)) AS d2 FROM long l JOIN cent c ON l.lab = c.lab AND l.j = c.j GROUP BY 1, 2)"""
+
+_REC = _SCALED + "," + RECENCY_LONG
+
+INERTIA = _REC + "\nSELECT sum(d2) AS inertia, (SELECT count(*) FROM sizes) AS clusters FROM sq"
+
+CALINSKI_HARABASZ = _REC + """
+, overall AS (SELECT j, avg(x) AS g FROM long GROUP BY j),
+b AS (SELECT sum(s.n * (c.m - g.g) * (c.m - g.g)) AS between FROM cent c JOIN overall g ON c.j = g.j JOIN sizes s ON c.lab = s.lab),
+w AS (SELECT sum(d2) AS within FROM sq),
+kn AS (SELECT count(*) AS k, (SELECT count(*) FROM labelled) AS n FROM sizes)
+SELECT CASE WHEN k < 2 OR k >= n THEN NULL WHEN within = 0 THEN 1.0
+            ELSE (between / (k - 1)) / (within / (n - k)) END AS calinski_harabasz
+FROM b, w, kn"""
+
+DAVIES_BOULDIN = _REC + """
+, spread AS (SELECT lab, avg(sqrt(d2)) AS s FROM sq GROUP BY lab),
+cd AS (
+  SELECT a.lab AS la, b.lab AS lb, sqrt(sum((a.m - b.m) * (a.m - b.m))) AS d
+  FROM cent a JOIN cent b ON a.j = b.j AND a.lab <> b.lab GROUP BY 1, 2
+),
+ratios AS (
+  SELECT cd.la, max(CASE WHEN cd.d = 0 THEN 0.0 ELSE (sa.s + sb.s) / cd.d END) AS r
+  FROM cd JOIN spread sa ON cd.la = sa.lab JOIN spread sb ON cd.lb = sb.lab GROUP BY cd.la
+)
+SELECT CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL ELSE avg(r) END AS davies_bouldin FROM ratios"""
+
+REFERENCE_SQL.update(
+    {
+        "log_features": LOG_FEATURES,
+        "standardize": STANDARDIZE,
+        "winsorize": WINSORIZE,
+        "feature_histograms": FEATURE_HISTOGRAMS,
+        "feature_correlations": FEATURE_CORRELATIONS,
+        "grouped_box_stats": GROUPED_BOX_STATS,
+        "adjusted_rand": ADJUSTED_RAND,
+        "normalized_mutual_info": NORMALIZED_MUTUAL_INFO,
+        "rfm_variant_agreement": RFM_VARIANT_AGREEMENT,
+        "kmeans_assign": KMEANS_ASSIGN,
+        "assign_personas": ASSIGN_PERSONAS,
+        "persona_summary": PERSONA_SUMMARY,
+        "top_persona": TOP_PERSONA,
+        "run_summary": RUN_SUMMARY,
+        "persona_playbook": PERSONA_PLAYBOOK,
+        "campaign_audiences": CAMPAIGN_AUDIENCES,
+        "persona_radar": PERSONA_RADAR,
+        "persona_crosstab": PERSONA_CROSSTAB,
+        "cluster_profile": CLUSTER_PROFILE,
+        "persona_profile": PERSONA_PROFILE,
+        "inertia": INERTIA,
+        "calinski_harabasz": CALINSKI_HARABASZ,
+        "davies_bouldin": DAVIES_BOULDIN,
+    }
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions import round_half_even
+from clientlens.functions import exact_mean, exact_sum, round_half_even
 from clientlens.operators import ranking, statistics
 from clientlens.operators.evaluation import agreement_values
 from clientlens.plans.model import CustomerModel
@@ -39,7 +39,7 @@ def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
     joined = rfm_rows.select("customer_id", "RFM_Segment").join(revenue, "customer_id", "left")
     per_segment = joined.groupBy("RFM_Segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        round_half_even(F.coalesce(F.sum("total_revenue"), F.lit(0.0)), 2).alias("revenue"),
+        round_half_even(F.coalesce(exact_sum("total_revenue", 2), F.lit(0.0)), 2).alias("revenue"),
     )
     return statistics.share_of_total(per_segment, "revenue", "revenue_pct", digits=2)
 
@@ -53,7 +53,7 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         round_half_even(F.avg("Recency"), 1).alias("avg_recency"),
         round_half_even(F.avg("Frequency"), 1).alias("avg_frequency"),
-        round_half_even(F.avg("Monetary"), 1).alias("avg_monetary"),
+        round_half_even(exact_mean("Monetary", 2), 1).alias("avg_monetary"),
     )
     out = out.withColumn("pct", round_half_even(F.col("customers") * F.lit(100.0) / total, 1))
     return out.orderBy(F.col("avg_monetary").desc(), "RFM_Segment")
