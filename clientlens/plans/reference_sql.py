@@ -993,3 +993,24 @@ REFERENCE_SQL.update(
         "davies_bouldin": DAVIES_BOULDIN,
     }
 )
+
+SILHOUETTE = _SCALED + f""",
+seg9 AS ({RFM_SEGMENTS_9}),
+labelled AS (SELECT s.customer_id, g.R AS lab, s.scaled FROM scaled_rows s JOIN seg9 g ON s.customer_id = g.customer_id),
+per AS (
+  SELECT a.customer_id, a.lab AS own, b.lab AS other, sum(list_distance(a.scaled, b.scaled)) AS s, count(*) AS n
+  FROM labelled a, labelled b GROUP BY 1, 2, 3
+),
+pt AS (
+  SELECT customer_id,
+    max(CASE WHEN other = own THEN s / nullif(n - 1, 0) END) AS a,
+    max(CASE WHEN other = own THEN n END) AS own_n,
+    min(CASE WHEN other <> own THEN s / n END) AS b
+  FROM per GROUP BY customer_id
+),
+k AS (SELECT count(DISTINCT lab) AS k, count(*) AS n FROM labelled)
+SELECT CASE WHEN k.k < 2 OR k.k > k.n - 1 THEN NULL ELSE avg(
+  CASE WHEN own_n <= 1 OR b IS NULL THEN 0.0 WHEN greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) END AS silhouette
+FROM pt, k GROUP BY k.k, k.n"""
+
+REFERENCE_SQL["silhouette"] = SILHOUETTE
