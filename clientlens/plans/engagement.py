@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.operators import engagement
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 from clientlens.sources.tables import Sources
 
 
@@ -21,12 +21,12 @@ def engagement_rollup_basic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def engagement_rollup_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, scores, campaigns, dates, primary device, mobile share, recency and span."""
-    return CustomerModel(spark, source_dir).engagement_extended
+    return shared_model(spark, source_dir).engagement_extended
 
 
 def engagement_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement rollup with weighted engagement index and purchase intensity."""
-    return CustomerModel(spark, source_dir).engagement_basic
+    return shared_model(spark, source_dir).engagement_basic
 
 
 def engagement_index_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def purchase_intensity_weighted(spark: SparkSession, source_dir: str) -> DataFra
 
 def engagement_index_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """0-100 engagement index for every profile."""
-    return CustomerModel(spark, source_dir).engagement_composite
+    return shared_model(spark, source_dir).engagement_composite
 
 
 def purchase_intensity_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """0-100 purchase intensity for every profile."""
-    return CustomerModel(spark, source_dir).purchase_composite
+    return shared_model(spark, source_dir).purchase_composite

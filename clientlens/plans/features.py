@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientlens.functions import exact_mean, round_half_even
 from clientlens.operators import features, statistics
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 
 # Profile metrics capped at their 99th percentile before plotting.
 CAPPED_METRICS = [
@@ -25,17 +25,17 @@ CAPPED_METRICS = [
 
 def unified_features_basic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every profile with signed transaction, weighted engagement, category-share and CLV features."""
-    return CustomerModel(spark, source_dir).unified_basic
+    return shared_model(spark, source_dir).unified_basic
 
 
 def unified_features_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every profile with gross transaction and extended engagement features, activity counts, shares, favourite category, CLV tier, encodings and indices."""
-    return CustomerModel(spark, source_dir).unified_extended
+    return shared_model(spark, source_dir).unified_extended
 
 
 def label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integer codes in binary text order for five categorical profile columns."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     base = m.sources.profiles.select(
         "customer_id", "age_group", "gender", "acquisition_channel", "loyalty_tier"
     ).join(m.favorite, "customer_id", "left")
@@ -45,12 +45,12 @@ def label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20-feature clustering vector per profile, skewed money features logged."""
-    return CustomerModel(spark, source_dir).feature_rows
+    return shared_model(spark, source_dir).feature_rows
 
 
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population z-scores of the 20 clustering features per profile."""
-    return CustomerModel(spark, source_dir).scaled
+    return shared_model(spark, source_dir).scaled
 
 
 def capped_metrics(m: CustomerModel) -> DataFrame:
@@ -59,17 +59,17 @@ def capped_metrics(m: CustomerModel) -> DataFrame:
 
 def winsorize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nine profile metrics capped at their exact 99th percentile."""
-    return capped_metrics(CustomerModel(spark, source_dir))
+    return capped_metrics(shared_model(spark, source_dir))
 
 
 def feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fifty equal-width bins and the median of each capped metric."""
-    return statistics.histograms(capped_metrics(CustomerModel(spark, source_dir)), CAPPED_METRICS, 50)
+    return statistics.histograms(capped_metrics(shared_model(spark, source_dir)), CAPPED_METRICS, 50)
 
 
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of each pair of the 20 raw clustering features (lower triangle)."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     raw = m.profile_metrics.select(
         *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in features.FEATURE_NAMES]
     )
@@ -78,7 +78,7 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grouped_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quartiles and whiskers of CLV by age group and tier, and engagement by tier."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     pm = m.profile_metrics
     views = [("estimated_clv", "age_group"), ("estimated_clv", "loyalty_tier"), ("engagement_index", "loyalty_tier")]
     entries = F.array(
@@ -100,7 +100,7 @@ def grouped_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean customer revenue per acquisition channel over all profiles, ascending."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     per = m.sources.profiles.select("customer_id", "acquisition_channel").join(
         m.rollup_extended.select("customer_id", "total_revenue"), "customer_id", "left"
     )
@@ -117,5 +117,5 @@ def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_customers(spark: SparkSession, source_dir: str, size: int = 800, seed: int = 42) -> DataFrame:
     """min(size, n) distinct profiles drawn reproducibly from the seed."""
-    profiles = CustomerModel(spark, source_dir).sources.profiles.select("customer_id")
+    profiles = shared_model(spark, source_dir).sources.profiles.select("customer_id")
     return statistics.sample_rows(profiles, "customer_id", size, seed)

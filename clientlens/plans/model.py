@@ -20,16 +20,59 @@ from clientlens.session import stable
 from clientlens.sources.tables import Sources
 
 
+_SHARED: dict[tuple, "CustomerModel"] = {}
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """(path, size, modification time) of every file under ``source_dir``, from one listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return ()
+    files = fs.listFiles(root, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def shared_model(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> "CustomerModel":
+    """The session's model of ``source_dir``, rebuilt when any file under it changes.
+
+    Jobs run in one session share its cached and checkpointed intermediates
+    (rollups, scaled features, ranks, fitted models) instead of recomputing them.
+    """
+    key = (id(spark.sparkContext), source_dir, snapshot, source_fingerprint(spark, source_dir))
+    model = _SHARED.get(key)
+    if model is None:
+        for old in [k for k in _SHARED if k[:3] == key[:3]]:
+            _SHARED.pop(old).release()
+        model = _SHARED[key] = CustomerModel(spark, source_dir, snapshot)
+    return model
+
+
 class CustomerModel:
     def __init__(self, spark: SparkSession, source_dir: str, snapshot: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.snapshot = snapshot
         self.sources = Sources(spark, source_dir)
+        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Cache a per-customer table that several later steps scan."""
-        return df.persist()
+        kept = df.persist()
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop this model's cached tables."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        self.__dict__.pop("_model_run", None)
 
     # Line level -----------------------------------------------------------------
     @cached_property

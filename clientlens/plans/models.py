@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import evaluation, kmeans, mixture, pca
 from clientlens.operators.moments import moments
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 from clientlens.sources.outputs import output_dir, write_table
 
 # Model-selection settings.
@@ -37,7 +37,7 @@ class ModelRun:
     """Scaled features with RFM stand-in labels, plus the fitted models of one run."""
 
     def __init__(self, spark: SparkSession, source_dir: str, model: CustomerModel | None = None):
-        self.m = model or CustomerModel(spark, source_dir)
+        self.m = model or shared_model(spark, source_dir)
         self.spark = spark
 
     @cached_property
@@ -142,8 +142,16 @@ class ModelRun:
         return params, ids
 
 
+def shared_run(spark: SparkSession, source_dir: str) -> ModelRun:
+    """The model run of the session's shared customer model (fitted models are kept with it)."""
+    m = shared_model(spark, source_dir)
+    if "_model_run" not in m.__dict__:
+        m.__dict__["_model_run"] = ModelRun(spark, source_dir, m)
+    return m.__dict__["_model_run"]
+
+
 def _run(spark, source_dir) -> ModelRun:
-    return ModelRun(spark, source_dir)
+    return shared_run(spark, source_dir)
 
 
 def inertia(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import personas
 from clientlens.plans.model import CustomerModel
-from clientlens.plans.models import ModelRun
+from clientlens.plans.models import ModelRun, shared_run
 
 
 class PersonaRun:
     def __init__(self, spark: SparkSession, source_dir: str, labels: DataFrame | None = None):
-        self.run = ModelRun(spark, source_dir)
+        self.run = shared_run(spark, source_dir)
         self.m: CustomerModel = self.run.m
         self._labels = labels
 

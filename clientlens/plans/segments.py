@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from clientlens.functions import exact_mean, exact_sum, round_half_even
 from clientlens.operators import ranking, statistics
 from clientlens.operators.evaluation import agreement_values
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 
 
 def quantile_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency scored 5 (most recent) to 1 on interpolated value quintiles."""
-    rollup = CustomerModel(spark, source_dir).rollup_basic.select("customer_id", "days_since_last_order")
+    rollup = shared_model(spark, source_dir).rollup_basic.select("customer_id", "days_since_last_order")
     return ranking.quantile_score(rollup, "days_since_last_order", q=5, reverse=True, out_col="R_Score")
 
 
 def rank_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order counts scored 1-5 by unique rank, ties split by customer id."""
-    rollup = CustomerModel(spark, source_dir).rollup_basic.select("customer_id", "total_orders")
+    rollup = shared_model(spark, source_dir).rollup_basic.select("customer_id", "total_orders")
     scores = ranking.rank_scores(rollup, "customer_id", {"total_orders": "F_Score"})
     return rollup.join(scores, "customer_id")
 
 
 def rfm_segments_7(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven-rule RFM for every profile."""
-    return CustomerModel(spark, source_dir).rfm_seven
+    return shared_model(spark, source_dir).rfm_seven
 
 
 def rfm_segments_9(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nine-rule RFM for every profile."""
-    return CustomerModel(spark, source_dir).rfm_nine
+    return shared_model(spark, source_dir).rfm_nine
 
 
 def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def segment_revenue(rfm_rows: DataFrame, revenue: DataFrame) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per nine-rule segment: customers, mean R/F/M and percent of customers, richest first."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     rows = m.rfm_nine
     total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
     out = rows.groupBy("RFM_Segment").agg(
@@ -61,7 +61,7 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nine-rule segment counts and percentages, largest first."""
-    rows = CustomerModel(spark, source_dir).rfm_nine
+    rows = shared_model(spark, source_dir).rfm_nine
     out = rows.groupBy("RFM_Segment").agg(F.count(F.lit(1)).alias("customers"))
     out = statistics.share_of_total(out, "customers", "pct", digits=1)
     return out.orderBy(F.col("customers").desc(), "RFM_Segment")
@@ -69,7 +69,7 @@ def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and percent of total revenue per nine-rule segment."""
-    rows = CustomerModel(spark, source_dir).rfm_nine
+    rows = shared_model(spark, source_dir).rfm_nine
     out = rows.groupBy("RFM_Segment").agg(F.sum("Monetary").alias("revenue"))
     out = statistics.share_of_total(out, "revenue", "revenue_pct")
     return out.orderBy("revenue", "RFM_Segment")
@@ -77,7 +77,7 @@ def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_variant_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crosstab of seven-rule against nine-rule segments, with their ARI and NMI."""
-    m = CustomerModel(spark, source_dir)
+    m = shared_model(spark, source_dir)
     pairs = m.rfm_seven.select("customer_id", F.col("RFM_Segment").alias("segment_7")).join(
         m.rfm_nine.select("customer_id", F.col("RFM_Segment").alias("segment_9")), "customer_id"
     )

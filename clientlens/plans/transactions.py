@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.operators import affinity, lines
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 from clientlens.sources.tables import Sources
 
 
@@ -29,24 +29,24 @@ def line_amounts_gross(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_rollup_basic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-customer counts, signed revenue and profit, dates, returns, recency and frequency."""
-    return CustomerModel(spark, source_dir).rollup_basic
+    return shared_model(spark, source_dir).rollup_basic
 
 
 def transaction_rollup_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-customer gross rollup with channels, margins, rounded rates and revenue per day."""
-    return CustomerModel(spark, source_dir).rollup_extended
+    return shared_model(spark, source_dir).rollup_extended
 
 
 def category_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of a customer's net spend."""
-    return affinity.category_spend_share(CustomerModel(spark, source_dir).signed_lines)
+    return affinity.category_spend_share(shared_model(spark, source_dir).signed_lines)
 
 
 def category_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shannon entropy in bits of each customer's category spend shares."""
-    return affinity.category_diversity(CustomerModel(spark, source_dir).signed_lines)
+    return affinity.category_diversity(shared_model(spark, source_dir).signed_lines)
 
 
 def favorite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category with the most order lines per customer."""
-    return CustomerModel(spark, source_dir).favorite
+    return shared_model(spark, source_dir).favorite

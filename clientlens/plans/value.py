@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.operators import statistics, value
-from clientlens.plans.model import CustomerModel
+from clientlens.plans.model import CustomerModel, shared_model
 
 
 def clv_frequency_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
     """CLV at a fixed 65% margin with a lifetime growing with order frequency."""
-    return CustomerModel(spark, source_dir).clv_scaled
+    return shared_model(spark, source_dir).clv_scaled
 
 
 def clv_median_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """CLV at each customer's own margin, 24 or 12 months by the median of monthly orders."""
-    return CustomerModel(spark, source_dir).clv_split
+    return shared_model(spark, source_dir).clv_split
 
 
 def clv_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasers in five tiers by exact CLV quintiles."""
-    return CustomerModel(spark, source_dir).clv_tiers
+    return shared_model(spark, source_dir).clv_tiers
 
 
 def clv_tiers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasers in five tiers by approximate CLV quintiles (bounded rank error)."""
-    return value.clv_tiers(CustomerModel(spark, source_dir).clv_split, approximate=True)
+    return value.clv_tiers(shared_model(spark, source_dir).clv_split, approximate=True)
 
 
 def describe_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of CLV, rounded to cents."""
-    clv = CustomerModel(spark, source_dir).clv_split.where(F.col("estimated_clv").isNotNull())
+    clv = shared_model(spark, source_dir).clv_split.where(F.col("estimated_clv").isNotNull())
     return statistics.describe(clv, ["estimated_clv"], digits=2).select(
         "statistic", F.col("estimated_clv").alias("value")
     )
@@ -39,4 +39,4 @@ def describe_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clv_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, mean and total CLV per tier."""
-    return value.clv_tier_summary(CustomerModel(spark, source_dir).clv_tiers)
+    return value.clv_tier_summary(shared_model(spark, source_dir).clv_tiers)
