@@ -37,19 +37,8 @@ def distinct_rows(df: DataFrame, key: list[str], columns: list[str] | None = Non
     return df.select(*cols).distinct()
 
 
-def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace NULL by 0 in the given numeric columns, keeping their types."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in columns})
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    from pyspark.sql import types as T
-
-    return [
-        f.name
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.NumericType) and f.name not in exclude
-    ]
 
 
 def small_distinct_values(df: DataFrame, column: str, limit: int = 10_000) -> list:

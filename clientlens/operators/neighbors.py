@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.operators.common import broadcast_if_small
@@ -181,5 +181,7 @@ def kth_neighbour_distance(
         return pa.table({"pid": q.column("q_pid"), "near": near})
 
     near = qg.cogroup(tg).applyInArrow(nearest, "pid string, near array<double>")
-    merged = near.groupBy("pid").agg(F.array_sort(F.flatten(F.collect_list("near"))).alias("_all"))
-    return merged.select(F.col("pid").alias(id_col), F.element_at("_all", k).alias("knn_distance"))
+    # The k-th smallest of each point's candidates: a sort per point that can spill, not a collected list.
+    candidates = near.select("pid", F.explode("near").alias("d"))
+    ordered = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy("pid").orderBy("d")))
+    return ordered.where(F.col("_rn") == k).select(F.col("pid").alias(id_col), F.col("d").alias("knn_distance"))

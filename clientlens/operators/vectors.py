@@ -26,13 +26,6 @@ def squared_distance_to(vec: Column, centre: Sequence[float]) -> Column:
     return expr if expr is not None else F.lit(0.0)
 
 
-def squared_distance(vec: Column, other: Column, dims: int) -> Column:
-    expr = None
-    for j in range(dims):
-        diff = vec[j] - other[j]
-        term = diff * diff
-        expr = term if expr is None else expr + term
-    return expr if expr is not None else F.lit(0.0)
 
 
 def nearest_centre(vec: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
@@ -45,24 +38,8 @@ def nearest_centre(vec: Column, centres: Sequence[Sequence[float]]) -> tuple[Col
     return index.cast("int"), F.sqrt(best)
 
 
-def centre_means(df: DataFrame, vec: str, label: str, dims: int) -> dict:
-    """{label: (count, mean vector)} for a labelling with few labels."""
-    rows = (
-        df.where(F.col(label).isNotNull())
-        .groupBy(label)
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(vec)[j]).alias(f"_m{j}") for j in range(dims)])
-        .collect()
-    )
-    return {r[label]: (r["_n"], [r[f"_m{j}"] for j in range(dims)]) for r in rows}
 
 
-def label_lookup(label: Column, mapping: dict, values_for) -> Column:
-    """CASE label WHEN k THEN values_for(k) ... for a small label set."""
-    expr = None
-    for k in mapping:
-        v = values_for(k)
-        expr = F.when(label == F.lit(k), v) if expr is None else expr.when(label == F.lit(k), v)
-    return expr if expr is not None else F.lit(None)
 
 
 def arrow_matrix(table, column: str, dims: int):

@@ -42,7 +42,3 @@ def ingest_activities(spark: SparkSession, source_dir: str, table: str | None =
     """Typed activity table with every activity once (long details text kept whole)."""
     target = table or f"{output_dir(spark, 'activities')}"
     return load_into(spark, table_path(source_dir, "activities"), target, ACTIVITIES, ROW_KEYS["activities"], "activities")
-
-
-def count_by_key(df: DataFrame, key: list[str]) -> int:
-    return df.select(*key).distinct().count()
