@@ -123,50 +123,44 @@ def _em_pass(points: DataFrame, dims: int, payload: list, hard: bool) -> dict[in
                 a[0] += stats
                 a[1] += ll
                 a[2] += X.shape[0]
-        cids, comps, lls, ns, vals = [], [], [], [], []
+        cids, comps, idx, vals = [], [], [], []
         for cid, (stats, ll, n) in acc.items():
-            for c in range(stats.shape[0]):
-                cids.append(cid)
-                comps.append(c)
-                lls.append(ll if c == 0 else 0.0)
-                ns.append(n if c == 0 else 0)
-                vals.append(stats[c])
+            k = stats.shape[0]
+            cids.append(np.full(k * width + 2, cid, dtype=np.int32))
+            comps.append(np.concatenate([np.repeat(np.arange(k, dtype=np.int32), width), np.array([-1, -1], dtype=np.int32)]))
+            idx.append(np.concatenate([np.tile(np.arange(width, dtype=np.int32), k), np.array([0, 1], dtype=np.int32)]))
+            vals.append(np.concatenate([stats.reshape(-1), np.array([ll, float(n)])]))
         if cids:
-            flat = pa.array(np.concatenate(vals) if vals else np.zeros(0), pa.float64())
-            offsets = pa.array(np.arange(0, (len(vals) + 1) * width, width, dtype=np.int32))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "cid": pa.array(cids, pa.int32()),
-                    "comp": pa.array(comps, pa.int32()),
-                    "ll": pa.array(lls, pa.float64()),
-                    "n": pa.array(ns, pa.int64()),
-                    "stats": pa.ListArray.from_arrays(offsets, flat),
+                    "cid": pa.array(np.concatenate(cids)),
+                    "comp": pa.array(np.concatenate(comps)),
+                    "i": pa.array(np.concatenate(idx)),
+                    "x": pa.array(np.concatenate(vals), pa.float64()),
                 }
             )
 
     rows = (
-        points.mapInArrow(fn, "cid int, comp int, ll double, n long, stats array<double>")
-        .groupBy("cid", "comp")
-        .agg(
-            F.sum("ll").alias("ll"),
-            F.sum("n").alias("n"),
-            F.array(*[F.sum(F.col("stats")[i]) for i in range(width)]).alias("stats"),
-        )
+        points.mapInArrow(fn, "cid int, comp int, i int, x double")
+        .groupBy("cid", "comp", "i")
+        .agg(F.sum("x").alias("x"))
         .collect()
     )
     bc.unpersist()
-    out: dict[int, list] = {}
+    stats_by: dict[int, dict[int, np.ndarray]] = {}
+    totals: dict[int, list] = {}
     for r in rows:
-        entry = out.setdefault(r["cid"], [{}, 0.0, 0])
-        entry[0][r["comp"]] = np.array(r["stats"], dtype=float)
-        entry[1] += r["ll"]
-        entry[2] += r["n"]
+        if r["comp"] < 0:
+            totals.setdefault(r["cid"], [0.0, 0.0])[r["i"]] = r["x"]
+        else:
+            stats_by.setdefault(r["cid"], {}).setdefault(r["comp"], np.zeros(width))[r["i"]] = r["x"]
     result = {}
-    for cid, (by_comp, ll, n) in out.items():
+    for cid, by_comp in stats_by.items():
         k = max(by_comp) + 1
         stats = np.zeros((k, width))
         for c, v in by_comp.items():
             stats[c] = v
+        ll, n = totals.get(cid, [0.0, 0.0])
         result[cid] = (stats, ll, float(n))
     return result
 
