@@ -152,7 +152,6 @@ def lloyd(
     ensure_python_package(spark)
     state = {cid: C.copy() for cid, C in initial.items()}
     done: dict[int, tuple] = {}
-    schema = "cid int, cluster int, cnt long, sse double, far double, " + _vector_schema(dims)
     it = 0
     while len(done) < len(state):
         it += 1
@@ -179,51 +178,44 @@ def lloyd(
                     i = int(np.argmax(md))
                     if md[i] > a[3]:
                         a[3], a[4] = float(md[i]), X[i].copy()
-            rows = {"cid": [], "cluster": [], "cnt": [], "sse": [], "far": []}
-            vecs = []
+            cids, clusters, idx, vals, fars = [], [], [], [], []
             for cid, (cnt, sums, sse, far_d, far_v) in acc.items():
-                for j in range(len(cnt)):
-                    rows["cid"].append(cid)
-                    rows["cluster"].append(j)
-                    rows["cnt"].append(int(cnt[j]))
-                    rows["sse"].append(float(sse[j]))
-                    rows["far"].append(None)
-                    vecs.append(sums[j])
+                k = len(cnt)
+                block = np.concatenate([cnt[:, None], sse[:, None], sums], axis=1)  # k x (d + 2)
+                cids.append(np.full(block.size, cid, dtype=np.int32))
+                clusters.append(np.repeat(np.arange(k, dtype=np.int32), dims + 2))
+                idx.append(np.tile(np.arange(dims + 2, dtype=np.int32), k))
+                vals.append(block.reshape(-1))
+                fars.append(np.full(block.size, np.nan))
                 if far_v is not None:
-                    rows["cid"].append(cid)
-                    rows["cluster"].append(-1)
-                    rows["cnt"].append(0)
-                    rows["sse"].append(0.0)
-                    rows["far"].append(far_d)
-                    vecs.append(far_v)
-            if rows["cid"]:
-                cols = {
-                    "cid": pa.array(rows["cid"], pa.int32()),
-                    "cluster": pa.array(rows["cluster"], pa.int32()),
-                    "cnt": pa.array(rows["cnt"], pa.int64()),
-                    "sse": pa.array(rows["sse"], pa.float64()),
-                    "far": pa.array(rows["far"], pa.float64()),
-                }
-                V = np.array(vecs)
-                for j in range(dims):
-                    cols[f"s{j}"] = pa.array(V[:, j], pa.float64())
-                yield pa.RecordBatch.from_pydict(cols)
+                    cids.append(np.full(dims, cid, dtype=np.int32))
+                    clusters.append(np.full(dims, -1, dtype=np.int32))
+                    idx.append(np.arange(2, dims + 2, dtype=np.int32))
+                    vals.append(np.asarray(far_v, dtype=float))
+                    fars.append(np.full(dims, far_d))
+            if cids:
+                far_all = np.concatenate(fars)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "cid": pa.array(np.concatenate(cids)),
+                        "cluster": pa.array(np.concatenate(clusters)),
+                        "i": pa.array(np.concatenate(idx)),
+                        "x": pa.array(np.concatenate(vals), pa.float64()),
+                        "far": pa.array(far_all, pa.float64(), mask=np.isnan(far_all)),
+                    }
+                )
 
         stats = (
-            points.mapInArrow(step, schema)
-            .groupBy("cid", "cluster")
-            .agg(
-                F.sum("cnt").alias("cnt"),
-                F.sum("sse").alias("sse"),
-                *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)],
-                *[F.max_by(f"s{j}", "far").alias(f"f{j}") for j in range(dims)],
-            )
+            points.mapInArrow(step, "cid int, cluster int, i int, x double, far double")
+            .groupBy("cid", "cluster", "i")
+            .agg(F.sum("x").alias("x"), F.max_by("x", "far").alias("fx"))
             .collect()
         )
         bc.unpersist()
         by_cid: dict[int, dict] = {}
         for r in stats:
-            by_cid.setdefault(r["cid"], {})[r["cluster"]] = r
+            entry = by_cid.setdefault(r["cid"], {}).setdefault(r["cluster"], np.zeros(dims + 2))
+            entry[r["i"]] = r["fx"] if r["cluster"] == -1 else r["x"]
         for cid, C in active:
             clusters = by_cid.get(cid, {})
             k = C.shape[0]
@@ -233,15 +225,15 @@ def lloyd(
             far = clusters.get(-1)
             far_used = False
             for j in range(k):
-                r = clusters.get(j)
-                n = r["cnt"] if r else 0
+                v = clusters.get(j)
+                n = v[0] if v is not None else 0.0
                 sizes[j] = n
-                if r:
-                    inertia += r["sse"]
+                if v is not None:
+                    inertia += v[1]
                 if n > 0:
-                    new[j] = np.array([r[f"s{i}"] for i in range(dims)]) / n
+                    new[j] = v[2:] / n
                 elif far is not None and not far_used:
-                    new[j] = np.array([far[f"f{i}"] for i in range(dims)])
+                    new[j] = far[2:].copy()
                     far_used = True
             if shift_tol is not None:
                 converged = float(((new - C) ** 2).sum()) <= shift_tol
