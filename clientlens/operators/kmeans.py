@@ -320,15 +320,56 @@ def fit_kmeans(df: DataFrame, vec: str, k: int, n_init: int = 25, seed: int = 42
     return best_per_k(fit_many(df, vec, [k], n_init, seed, id_col=id_col))[k]
 
 
+# Above this many centre coordinates the nearest-centre search runs in an Arrow pass.
+EXPRESSION_CENTRE_LIMIT = 1_000
+
+
 def assign(df: DataFrame, vec: str, centres, label: str = "cluster", distance: str | None = None) -> DataFrame:
-    """Nearest centre per row (ties to the lower index), as generated-code expressions."""
-    idx, dist = nearest_centre(F.col(vec), [list(map(float, c)) for c in centres])
+    """Nearest centre per row (ties to the lower index).
+
+    Few centres are compared in generated-code expressions; many centres (as
+    for micro-clusters) in a vectorised Arrow pass, since one expression per
+    centre would exceed the generated-code size limit.
+    """
+    centres = [list(map(float, c)) for c in centres]
+    if len(centres) * max(1, len(centres[0]) if centres else 1) > EXPRESSION_CENTRE_LIMIT:
+        return _assign_arrow(df, vec, np.array(centres), label, distance)
+    idx, dist = nearest_centre(F.col(vec), centres)
     out = df.withColumn(label, idx)
     if distance:
         out = out.withColumn(distance, dist)
     return out
 
 
+def _assign_arrow(df: DataFrame, vec: str, C: np.ndarray, label: str, distance: str | None) -> DataFrame:
+    spark = df.sparkSession
+    ensure_python_package(spark)
+    dims = C.shape[1]
+    bc = spark.sparkContext.broadcast(C)
+    names = df.columns
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(label, T.IntegerType())])
+    if distance:
+        schema = schema.add(distance, T.DoubleType())
+
+    def fn(batches):
+        centres = bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            X = np.asarray(batch.column(vec).flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dims)
+            d2 = squared_distances(X, centres)
+            lab = np.argmin(d2, axis=1)
+            cols = {n: batch.column(n) for n in names}
+            cols[label] = pa.array(lab.astype(np.int32), pa.int32())
+            if distance:
+                cols[distance] = pa.array(np.sqrt(d2[np.arange(len(lab)), lab]), pa.float64())
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return df.mapInArrow(fn, schema)
+
+
 def assign_many(df: DataFrame, vec: str, centres_by_label: dict[str, np.ndarray], id_col: str = "customer_id") -> DataFrame:
     """(id, vec, one nearest-centre label column per entry) in a single Arrow pass.
 

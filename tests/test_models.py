@@ -151,3 +151,25 @@ def test_ward_exact_monotone(spark):
     got = {r.customer_id: r.ward_cluster for r in labels.collect()}
     mine = [got[f"p{i:05d}"] for i in range(80)]
     assert math.isclose(_ari(mine, [0] * 40 + [1] * 40), 1.0)
+
+
+def test_ward_micro_clusters_above_leaf_bound(spark):
+    rng = np.random.default_rng(8)
+    X = np.concatenate([rng.normal(size=(600, 4)), rng.normal(loc=6, size=(600, 4))])
+    df = _frame(spark, X)
+    labels, tree = ward.ward_clusters(df, "v", 2, max_leaves=150)
+    assert len(tree.leaf_sizes) <= 150 and tree.leaf_sizes.sum() == len(X)
+    got = {r.customer_id: r.ward_cluster for r in labels.collect()}
+    mine = [got[f"p{i:05d}"] for i in range(len(X))]
+    assert math.isclose(_ari(mine, [0] * 600 + [1] * 600), 1.0)
+
+
+def test_assign_many_centres_matches_expressions(spark):
+    rng = np.random.default_rng(12)
+    X = rng.normal(size=(300, 6))
+    C = rng.normal(size=(400, 6))
+    df = _frame(spark, X)
+    got = kmeans.assign(df, "v", C, label="c", distance="d").orderBy("customer_id").collect()
+    d = np.sqrt(((X[:, None, :] - C[None, :, :]) ** 2).sum(2))
+    assert [r.c for r in got] == list(d.argmin(1))
+    assert np.allclose([r.d for r in got], d.min(1))
