@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.operators.vectors import nearest_centre, vector_size
+from clientlens.operators.vectors import squared_distance_to, vector_size
 from clientlens.session import ensure_python_package, stable
 
 
@@ -334,11 +334,12 @@ def assign(df: DataFrame, vec: str, centres, label: str = "cluster", distance: s
     centres = [list(map(float, c)) for c in centres]
     if len(centres) * max(1, len(centres[0]) if centres else 1) > EXPRESSION_CENTRE_LIMIT:
         return _assign_arrow(df, vec, np.array(centres), label, distance)
-    idx, dist = nearest_centre(F.col(vec), centres)
-    out = df.withColumn(label, idx)
+    dists = F.array(*[squared_distance_to(F.col(vec), c) for c in centres])
+    out = df.withColumn("_d2", dists).withColumn("_best", F.array_min("_d2"))
+    out = out.withColumn(label, (F.array_position("_d2", F.col("_best")) - F.lit(1)).cast("int"))
     if distance:
-        out = out.withColumn(distance, dist)
-    return out
+        out = out.withColumn(distance, F.sqrt("_best"))
+    return out.drop("_d2", "_best")
 
 
 def _assign_arrow(df: DataFrame, vec: str, C: np.ndarray, label: str, distance: str | None) -> DataFrame:

@@ -28,18 +28,6 @@ def squared_distance_to(vec: Column, centre: Sequence[float]) -> Column:
 
 
 
-def nearest_centre(vec: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index of the nearest centre with ties to the lower index, its Euclidean distance)."""
-    dists = [squared_distance_to(vec, c) for c in centres]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    index = None
-    for i in reversed(range(len(dists))):
-        index = F.when(dists[i] == best, F.lit(i)) if index is None else F.when(dists[i] == best, F.lit(i)).otherwise(index)
-    return index.cast("int"), F.sqrt(best)
-
-
-
-
 
 
 def arrow_matrix(table, column: str, dims: int):
