@@ -776,31 +776,32 @@ FROM q JOIN long l ON q.metric = l.metric AND q.grouping = l.grouping AND q.grou
 GROUP BY q.metric, q.grouping, q.group_value, q.customers, q.q1, q.median, q.q3"""
 
 
-def _agreement(pairs: str, a: str, b: str) -> str:
-    """ARI and NMI of the labellings a and b over the rows of ``pairs``."""
+def _agreement(pairs: str, a: str, b: str, prefix: str = "") -> str:
+    """ARI and NMI of the labellings a and b over the rows of ``pairs``; CTE names start with ``prefix``."""
+    c, tot, ra, cb, sums, ent, scores = (prefix + n for n in ("cells", "tot", "ra", "cb", "sums", "ent", "scores"))
     return f"""
-cells AS (SELECT {a} AS a, {b} AS b, count(*)::DOUBLE AS n FROM {pairs} GROUP BY 1, 2),
-tot AS (SELECT sum(n) AS n FROM cells),
-ra AS (SELECT a, sum(n) AS n FROM cells GROUP BY a),
-cb AS (SELECT b, sum(n) AS n FROM cells GROUP BY b),
-sums AS (
-  SELECT (SELECT sum(n * (n - 1) / 2) FROM cells) AS i, (SELECT sum(n * (n - 1) / 2) FROM ra) AS sa,
-         (SELECT sum(n * (n - 1) / 2) FROM cb) AS sb, (SELECT n * (n - 1) / 2 FROM tot) AS c2
+{c} AS (SELECT {a} AS a, {b} AS b, count(*)::DOUBLE AS n FROM {pairs} GROUP BY 1, 2),
+{tot} AS (SELECT sum(n) AS n FROM {c}),
+{ra} AS (SELECT a, sum(n) AS n FROM {c} GROUP BY a),
+{cb} AS (SELECT b, sum(n) AS n FROM {c} GROUP BY b),
+{sums} AS (
+  SELECT (SELECT sum(n * (n - 1) / 2) FROM {c}) AS i, (SELECT sum(n * (n - 1) / 2) FROM {ra}) AS sa,
+         (SELECT sum(n * (n - 1) / 2) FROM {cb}) AS sb, (SELECT n * (n - 1) / 2 FROM {tot}) AS c2
 ),
-ent AS (
-  SELECT (SELECT -sum(n / (SELECT n FROM tot) * ln(n / (SELECT n FROM tot))) FROM ra) AS ha,
-         (SELECT -sum(n / (SELECT n FROM tot) * ln(n / (SELECT n FROM tot))) FROM cb) AS hb,
-         (SELECT sum(c.n / t.n * ln(c.n * t.n / (r.n * k.n)))
-            FROM cells c JOIN ra r ON c.a = r.a JOIN cb k ON c.b = k.b, tot t) AS mi,
-         (SELECT count(*) FROM ra) AS ka, (SELECT count(*) FROM cb) AS kb
+{ent} AS (
+  SELECT (SELECT -sum(n / (SELECT n FROM {tot}) * ln(n / (SELECT n FROM {tot}))) FROM {ra}) AS ha,
+         (SELECT -sum(n / (SELECT n FROM {tot}) * ln(n / (SELECT n FROM {tot}))) FROM {cb}) AS hb,
+         (SELECT sum(x.n / t.n * ln(x.n * t.n / (r.n * k.n)))
+            FROM {c} x JOIN {ra} r ON x.a = r.a JOIN {cb} k ON x.b = k.b, {tot} t) AS mi,
+         (SELECT count(*) FROM {ra}) AS ka, (SELECT count(*) FROM {cb}) AS kb
 ),
-scores AS (
+{scores} AS (
   SELECT
     CASE WHEN (sa + sb) / 2 - sa * sb / c2 = 0 THEN 1.0
          ELSE (i - sa * sb / c2) / ((sa + sb) / 2 - sa * sb / c2) END AS adjusted_rand,
     CASE WHEN ka <= 1 AND kb <= 1 THEN 1.0 WHEN (ha + hb) / 2 <= 0 THEN 0.0
          ELSE least(greatest(mi, 0.0) / ((ha + hb) / 2), 1.0) END AS normalized_mutual_info
-  FROM sums, ent
+  FROM {sums}, {ent}
 )"""
 
 
@@ -1014,3 +1015,78 @@ SELECT CASE WHEN k.k < 2 OR k.k > k.n - 1 THEN NULL ELSE avg(
 FROM pt, k GROUP BY k.k, k.n"""
 
 REFERENCE_SQL["silhouette"] = SILHOUETTE
+
+
+def _label_scores(label: str) -> str:
+    """CTEs scoring the scaled vectors labelled by the nine-rule score ``label`` (R, F or M)."""
+    p = label.lower()
+    return f"""
+{p}_lab AS (SELECT s.customer_id, g.{label} AS lab, s.scaled FROM scaled_rows s JOIN seg9 g ON s.customer_id = g.customer_id),
+{p}_long AS (SELECT customer_id, lab, unnest(scaled) AS x, generate_subscripts(scaled, 1) AS j FROM {p}_lab),
+{p}_cent AS (SELECT lab, j, avg(x) AS m FROM {p}_long GROUP BY lab, j),
+{p}_sizes AS (SELECT lab, count(*) AS n FROM {p}_lab GROUP BY lab),
+{p}_sq AS (SELECT l.customer_id, l.lab, sum((l.x - c.m) * (l.x - c.m)) AS d2
+           FROM {p}_long l JOIN {p}_cent c ON l.lab = c.lab AND l.j = c.j GROUP BY 1, 2),
+{p}_overall AS (SELECT j, avg(x) AS g FROM {p}_long GROUP BY j),
+{p}_ch AS (
+  SELECT CASE WHEN k < 2 OR k >= n THEN NULL WHEN within = 0 THEN 1.0
+              ELSE (between / (k - 1)) / (within / (n - k)) END AS v
+  FROM (SELECT sum(s.n * (c.m - o.g) * (c.m - o.g)) AS between
+        FROM {p}_cent c JOIN {p}_overall o ON c.j = o.j JOIN {p}_sizes s ON c.lab = s.lab),
+       (SELECT sum(d2) AS within FROM {p}_sq),
+       (SELECT count(*) AS k, (SELECT count(*) FROM {p}_lab) AS n FROM {p}_sizes)
+),
+{p}_spread AS (SELECT lab, avg(sqrt(d2)) AS s FROM {p}_sq GROUP BY lab),
+{p}_cd AS (
+  SELECT a.lab AS la, b.lab AS lb, sqrt(sum((a.m - b.m) * (a.m - b.m))) AS d
+  FROM {p}_cent a JOIN {p}_cent b ON a.j = b.j AND a.lab <> b.lab GROUP BY 1, 2
+),
+{p}_db AS (
+  SELECT CASE WHEN (SELECT count(*) FROM {p}_sizes) < 2 THEN NULL ELSE avg(r) END AS v FROM (
+    SELECT cd.la, max(CASE WHEN cd.d = 0 THEN 0.0 ELSE (sa.s + sb.s) / cd.d END) AS r
+    FROM {p}_cd cd JOIN {p}_spread sa ON cd.la = sa.lab JOIN {p}_spread sb ON cd.lb = sb.lab GROUP BY cd.la
+  )
+),
+{p}_per AS (
+  SELECT a.customer_id, a.lab AS own, b.lab AS other, sum(list_distance(a.scaled, b.scaled)) AS s, count(*) AS n
+  FROM {p}_lab a, {p}_lab b GROUP BY 1, 2, 3
+),
+{p}_pt AS (
+  SELECT customer_id, max(CASE WHEN other = own THEN s / nullif(n - 1, 0) END) AS a,
+         max(CASE WHEN other = own THEN n END) AS own_n, min(CASE WHEN other <> own THEN s / n END) AS b
+  FROM {p}_per GROUP BY customer_id
+),
+{p}_sil AS (
+  SELECT CASE WHEN (SELECT count(*) FROM {p}_sizes) < 2 OR (SELECT count(*) FROM {p}_sizes) > (SELECT count(*) FROM {p}_lab) - 1
+              THEN NULL
+              ELSE avg(CASE WHEN own_n <= 1 OR b IS NULL THEN 0.0 WHEN greatest(a, b) = 0 THEN 0.0
+                            ELSE (b - a) / greatest(a, b) END) END AS v
+  FROM {p}_pt
+)"""
+
+
+def _pair_scores(a: str, b: str) -> str:
+    return _agreement("seg9", a, b, prefix=f"{a}{b}_".lower()).strip()
+
+
+COMPARE_SEGMENTATIONS = (
+    _SCALED
+    + f",\nseg9 AS ({RFM_SEGMENTS_9}),"
+    + ",".join(_label_scores(x) for x in ("R", "F", "M"))
+    + ","
+    + ",\n".join(_pair_scores(a, b) for a, b in (("R", "F"), ("R", "M"), ("F", "M")))
+    + "\n"
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS method_a, NULL::VARCHAR AS method_b, '{metric}' AS metric, (SELECT v FROM {x.lower()}_{part}) AS value"
+        for x in ("R", "F", "M")
+        for metric, part in (("silhouette", "sil"), ("calinski_harabasz", "ch"), ("davies_bouldin", "db"))
+    )
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT '{a}', '{b}', '{metric}', (SELECT {metric} FROM {(a + b).lower()}_scores)"
+        for a, b in (("R", "F"), ("R", "M"), ("F", "M"))
+        for metric in ("adjusted_rand", "normalized_mutual_info")
+    )
+)
+
+REFERENCE_SQL["compare_segmentations"] = COMPARE_SEGMENTATIONS
