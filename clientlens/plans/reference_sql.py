@@ -1090,3 +1090,74 @@ COMPARE_SEGMENTATIONS = (
 )
 
 REFERENCE_SQL["compare_segmentations"] = COMPARE_SEGMENTATIONS
+
+
+# Density clustering of the scaled vectors: radius 1.5, ten points minimum (itself included).
+DBSCAN_ROWS = """
+pts AS (SELECT customer_id, scaled FROM scaled_rows),
+near AS (
+  SELECT a.customer_id AS src, b.customer_id AS dst
+  FROM pts a, pts b WHERE list_distance(a.scaled, b.scaled) <= 1.5
+),
+core AS (SELECT src AS customer_id FROM near GROUP BY src HAVING count(*) >= 10),
+core_edges AS (
+  SELECT n.src, n.dst FROM near n JOIN core c1 ON n.src = c1.customer_id JOIN core c2 ON n.dst = c2.customer_id
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM core_edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN core_edges e ON r.dst = e.src
+),
+comp AS (SELECT src AS customer_id, min(dst COLLATE "binary") AS comp FROM reach GROUP BY src),
+border AS (
+  SELECT n.src AS customer_id, min(c.comp COLLATE "binary") AS comp
+  FROM near n JOIN comp c ON n.dst = c.customer_id
+  WHERE n.src NOT IN (SELECT customer_id FROM core)
+  GROUP BY n.src
+),
+assigned AS (SELECT * FROM comp UNION ALL SELECT * FROM border),
+numbered AS (
+  SELECT comp, (row_number() OVER (ORDER BY comp COLLATE "binary") - 1)::INTEGER AS dbscan_cluster
+  FROM (SELECT DISTINCT comp FROM assigned)
+),
+dbscan_rows AS (
+  SELECT p.customer_id, coalesce(nb.dbscan_cluster, -1)::INTEGER AS dbscan_cluster,
+         p.customer_id IN (SELECT customer_id FROM core) AS is_core
+  FROM pts p LEFT JOIN assigned a ON p.customer_id = a.customer_id LEFT JOIN numbered nb ON a.comp = nb.comp
+)"""
+
+_DB = "WITH RECURSIVE " + (_SCALED + "," + DBSCAN_ROWS)[len("WITH "):]
+
+DBSCAN = _DB + "\nSELECT customer_id, dbscan_cluster, is_core FROM dbscan_rows"
+
+DENSITY_SUMMARY = _DB + f"""
+SELECT count(DISTINCT dbscan_cluster) FILTER (WHERE dbscan_cluster <> -1) AS clusters,
+       count(*) FILTER (WHERE dbscan_cluster = -1) AS outliers,
+       {r("(count(*) FILTER (WHERE dbscan_cluster = -1)) * 100.0::DOUBLE / count(*)", 1)} AS outlier_pct
+FROM dbscan_rows"""
+
+_OUTLIER_METRICS = [("total_revenue", 2), ("total_orders", 0), ("estimated_clv", 2), ("engagement_index", 2)]
+
+
+def _describe_cell(stat: str, m: str, scale: int) -> str:
+    if stat == "count":
+        return f"count({m})::DOUBLE"
+    if stat == "mean":
+        return emean(m, scale)
+    if stat == "std":
+        return f"stddev_samp({m})"
+    if stat == "min":
+        return f"min({m})"
+    if stat == "max":
+        return f"max({m})"
+    return f"quantile_cont({m}, {int(stat[:-1]) / 100})"
+
+
+OUTLIER_PROFILE = _DB + ",\nnoise AS (SELECT pm.* FROM pm JOIN dbscan_rows d ON pm.customer_id = d.customer_id WHERE d.dbscan_cluster = -1)\n" + " UNION ALL ".join(
+    f"SELECT '{stat}' AS statistic, "
+    + ", ".join(f"{r(_describe_cell(stat, m + '::DOUBLE', s), 1)} AS {m}" for m, s in _OUTLIER_METRICS)
+    + " FROM noise"
+    for stat in ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+)
+
+REFERENCE_SQL.update({"dbscan": DBSCAN, "density_summary": DENSITY_SUMMARY, "outlier_profile": OUTLIER_PROFILE})
