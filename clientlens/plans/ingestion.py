@@ -19,7 +19,7 @@ def ingest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The profile table after applying the change feed in place."""
+    """The profile table after applying the change feed (its newest version)."""
     return changes.profile_upsert(spark, source_dir)
 
 

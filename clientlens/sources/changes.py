@@ -14,8 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.session import stable
-from clientlens.sources.outputs import output_dir, table_exists
+from clientlens.sources.outputs import latest_version, output_dir, read_version, write_version
 from clientlens.sources.schemas import PROFILE_CHANGES, PROFILES
 from clientlens.sources.tables import read_typed, table_path
 
@@ -54,22 +53,24 @@ def apply_changes(profiles: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_changes_in_place(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
-    """Merge the feed into the Parquet profile table at ``table`` and rewrite it there.
+    """Merge the feed into the versioned profile table at ``table``; return its new current version.
 
-    The merged result is checkpointed first, which cuts its lineage to the old
-    files, so the table can be overwritten in place.
+    The table is a folder of complete versions (v=0, v=1, ...); a merge reads
+    the newest one and writes the next, so readers always see a whole table,
+    earlier versions stay readable, and no existing file is removed.
     """
-    current = spark.read.schema(PROFILES).parquet(table)
-    merged = stable(apply_changes(current, changes))
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.schema(PROFILES).parquet(table)
+    current_version = latest_version(spark, table)
+    if current_version is None:
+        raise ValueError(f"no profile table at {table}")
+    current = read_version(spark, table, current_version, PROFILES)
+    write_version(apply_changes(current, changes), table, current_version + 1)
+    return read_version(spark, table, current_version + 1, PROFILES)
 
 
 def profile_upsert(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Copy the profiles into a managed table (when new) and apply the change feed to it."""
+    """Load the profiles as the table's first version when it has none, then apply the change feed."""
     target = table or os.path.join(output_dir(spark, "profiles"), "table")
-    profiles = read_typed(spark, table_path(source_dir, "profiles"), PROFILES, "profiles")
-    if not table_exists(spark, target):
-        profiles.write.mode("overwrite").parquet(target)
+    if latest_version(spark, target) is None:
+        write_version(read_typed(spark, table_path(source_dir, "profiles"), PROFILES, "profiles"), target, 0)
     changes = read_typed(spark, table_path(source_dir, "profile_changes"), PROFILE_CHANGES, "profile_changes")
     return merge_changes_in_place(spark, target, changes)
