@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.operators import engagement
-from clientlens.plans.model import CustomerModel, shared_model
+from clientlens.plans.model import shared_model
 from clientlens.sources.tables import Sources
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientlens.operators import affinity, engagement, features, lines, transactions, value
 from clientlens.operators import rfm as rfm_ops

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import personas
 from clientlens.plans.model import CustomerModel
-from clientlens.plans.models import ModelRun, shared_run
+from clientlens.plans.models import shared_run
 
 
 class PersonaRun:

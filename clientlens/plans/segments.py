@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clientlens.functions import exact_mean, exact_sum, round_half_even
 from clientlens.operators import ranking, statistics
 from clientlens.operators.evaluation import agreement_values
-from clientlens.plans.model import CustomerModel, shared_model
+from clientlens.plans.model import shared_model
 
 
 def quantile_score(spark: SparkSession, source_dir: str) -> DataFrame:

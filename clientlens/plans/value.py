@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.operators import statistics, value
-from clientlens.plans.model import CustomerModel, shared_model
+from clientlens.plans.model import shared_model
 
 
 def clv_frequency_scaled(spark: SparkSession, source_dir: str) -> DataFrame:

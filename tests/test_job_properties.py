@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clientlens.operators import evaluation, features as feature_ops, mixture
+from clientlens.operators import features as feature_ops
 from clientlens.plans import features, models, personas, value
 from clientlens.plans.features import CAPPED_METRICS
 from clientlens.plans.model import CustomerModel
