@@ -110,9 +110,19 @@ def box_gap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def block_pairs(spark, boxes: dict, radius_of) -> DataFrame:
-    """(qb, tb) block pairs whose boxes are within radius_of(qb) of each other."""
+    """(qb, tb) block pairs whose boxes are within radius_of(qb) of each other.
+
+    One vectorised gap computation per query block against all block boxes.
+    """
     ids = sorted(boxes)
-    pairs = [(q, t) for q in ids for t in ids if box_gap(boxes[q], boxes[t]) <= radius_of(q)]
+    lo = np.array([boxes[i][0] for i in ids])
+    hi = np.array([boxes[i][1] for i in ids])
+    targets = np.array(ids)
+    pairs = []
+    for qi, q in enumerate(ids):
+        gap = np.maximum(0.0, np.maximum(lo[qi] - hi, lo - hi[qi]))
+        near = np.sqrt((gap * gap).sum(axis=1)) <= radius_of(q)
+        pairs.extend((int(q), int(t)) for t in targets[near])
     return spark.createDataFrame(pairs, "qb int, tb int")
 
 
