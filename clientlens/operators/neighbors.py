@@ -103,10 +103,6 @@ def block_boxes(blocks: DataFrame, dims: int) -> dict[int, tuple[np.ndarray, np.
     }
 
 
-def box_gap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Smallest possible distance between a point of box a and a point of box b."""
-    gap = np.maximum(0.0, np.maximum(a[0] - b[1], b[0] - a[1]))
-    return float(np.sqrt((gap * gap).sum()))
 
 
 def block_pairs(spark, boxes: dict, radius_of) -> DataFrame:
