@@ -87,6 +87,11 @@ class RangeHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
 
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all ranges of one length, by start."""
+        n = max(len(self.sums) - length, 0)
+        return mix((self.sums[length:] - self.sums[:n]) * self.shift[:n])
+
 
 def lower_latin(data: np.ndarray) -> np.ndarray:
     """Lower-case A-Z and the accented capitals of Latin-1; every character keeps its length."""
@@ -97,6 +102,16 @@ def lower_latin(data: np.ndarray) -> np.ndarray:
     return low
 
 
+def sliding(values: np.ndarray, width: int, best=np.minimum) -> np.ndarray:
+    """The least (or by ``best`` the largest) of every ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def word_spans(
     data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = IS_SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
