@@ -59,12 +59,9 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return texts.RangeHasher(texts.lower_latin(data))(starts, ends), starts, ends, first
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    """Distinct hashed n-grams of a word sequence; a shorter one is a single n-gram."""
-    n = min(_GRAM, len(words))
-    if not n:
-        return words
-    total = np.zeros(len(words) - n + 1, np.uint64)
+def _grams(words: np.ndarray, n: int) -> np.ndarray:
+    """Distinct hashed runs of ``n`` words."""
+    total = np.zeros(max(len(words) - n + 1, 0), np.uint64)
     for i in range(n):
         total = texts.mix(total + words[i : i + len(total)])
     return np.unique(total)
@@ -107,8 +104,8 @@ def _index(ids, questions, answers, frequency, n_items, mean) -> ItemIndex:
         block_starts=np.searchsorted(code[heads], np.arange(len(vocabulary) + 1)),
         blocks=item[heads] // _BLOCK,
         block_best=np.maximum.reduceat(impact, heads),
-        questions=[_grams(q) for q in questions],
-        answers=[_grams(a) for a in answers],
+        questions=questions,
+        answers=answers,
     )
 
 
@@ -212,8 +209,13 @@ def _retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray, threshold:
     return text[who], begin[who], until[who], item, score
 
 
-def _overlap(grams: np.ndarray, passage: np.ndarray) -> float:
-    return float(np.isin(grams, passage).mean()) if len(grams) else 1.0
+def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the n-grams of a question or answer that the passage has; 1 for an empty one.
+
+    One of fewer than five words is a single, shorter n-gram.
+    """
+    n = min(_GRAM, len(part))
+    return float(np.isin(_grams(part, n), _grams(passage, n)).mean()) if n else 1.0
 
 
 _HIT = "item_id bigint, score double, question double, answer double, start bigint, end bigint"
@@ -225,7 +227,7 @@ def leaks(text: Column, index, threshold: float = 0.5, overlap: float = 0.5, alo
     ``index`` is a broadcast slice of indexes. An item is retrieved when a passage
     reaches ``threshold`` of the item's full BM25 score. It counts when ``overlap``
     of the n-grams of its question and of its answer are in the passage, or when
-    ``alone`` of the question's are. ``start`` and ``end`` of the passage are UTF-8
+    ``alone`` of the question's are and it has five words or more. ``start`` and ``end`` of the passage are UTF-8
     bytes. Null texts and texts without words hold nothing.
     """
     hit = pa.struct(
@@ -238,9 +240,9 @@ def leaks(text: Column, index, threshold: float = 0.5, overlap: float = 0.5, alo
             words, starts, ends, first = _words(data, bounds)
             for items in index.value if len(words) else ():
                 for t, a, b, i, score in zip(*(x.tolist() for x in _retrieve(items, words, first, threshold))):
-                    grams = _grams(words[a:b])
-                    q, w = _overlap(items.questions[i], grams), _overlap(items.answers[i], grams)
-                    if (q >= overlap and w >= overlap) or (len(items.questions[i]) and q >= alone):
+                    question, answer = items.questions[i], items.answers[i]
+                    q, w = _overlap(question, words[a:b]), _overlap(answer, words[a:b])
+                    if (q >= overlap and w >= overlap) or (len(question) >= _GRAM and q >= alone):
                         item, old = int(items.ids[i]), found[row + t].get(int(items.ids[i]))
                         if old is None or (old["question"] + old["answer"], old["score"]) < (q + w, score):
                             begin, end = int(starts[a] - bounds[t]), int(ends[b - 1] - bounds[t])

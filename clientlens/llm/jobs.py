@@ -7,15 +7,21 @@ says which documents were held out.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientlens.llm.chunk_dedup import remove_repeated_chunks
+from clientlens.llm.decontamination import index_items, split_answer, with_leaks
+from clientlens.llm.jaccard_join import near_duplicates
 from clientlens.llm.language import fit_languages, with_language
 from clientlens.llm.mixing import cycled_weights, mix_sources
 from clientlens.llm.nearest import nearest
 from clientlens.llm.quality import fit_quality, with_quality
 from clientlens.llm.samples import fold
+from clientlens.llm.suffix_dedup import remove_repeated_strings
+from clientlens.llm.surrogates import replace_personal_data
 from clientlens.llm.toxicity import fit_toxicity, with_toxicity
 
 
@@ -73,3 +79,62 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding, by cosine."""
     rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest(rows.where(F.col("vec_id") % 50 == 0), rows)
+
+
+def benchmark_index(spark: SparkSession, folder: str):
+    """Index of the benchmark's items, whose last sentence is taken as their answer."""
+    question, answer = split_answer(F.col("text"))
+    items = read_table(spark, folder, "benchmark").select("item_id", question.alias("question"), answer.alias("answer"))
+    return index_items(items)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document: 0.8 of their five-word shingles in common, directly or by links."""
+    found = near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        F.col("key").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "links"
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones: the bytes removed, in how many runs, and the documents that keep them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_chunks(docs).where(F.col("removal.removed") > 0)
+    return cleaned.select(
+        "doc_id", F.octet_length("text").alias("n_bytes"), "removal.removed", "removal.runs", "removal.sources"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its retrieval score and how much of question and answer is there."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = with_leaks(docs, benchmark_index(spark, folder)).select("doc_id", F.explode("leaks").alias("leak"))
+    return found.select("doc_id", "leak.*")
+
+
+def replace_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates, and how many there were."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are drawn with, from ``spark.clientlens.surrogate.key``.
+
+    Keep it the same for all corpora in which one person should stay one person.
+    Where it is unset, every call draws a new one.
+    """
+    return spark.conf.get("spark.clientlens.surrogate.key", None) or secrets.token_hex(32)
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = remove_repeated_strings(docs, length=50)
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("removal.removed").alias("n_removed"),
+        F.col("removal.runs").alias("n_spans"),
+        F.sha2("removal.kept", 256).alias("kept_sha256"),
+    )
