@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.llm import exchange, texts
+from clientlens.session import stable
 
 #: The gear table: a random 32-bit number for every byte.
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -91,7 +92,6 @@ def _settle(table: pa.Table) -> pa.Table:
     """Chunks seen in an earlier document of the same task are decided; they needn't meet the others."""
     _, first = _firsts(table)
     decided = first < np.asarray(table["key"])
-    # of equal chunks in one document, only one speaks for all; the rest still travel with it
     part = np.where(decided, texts.mix(np.asarray(table["hash"]).view(np.uint64)), np.asarray(table["digest"]))
     table = table.set_column(table.schema.get_field_index("first"), "first", pa.array(np.where(decided, first, exchange.LAST_KEY)))
     return table.append_column("part", pa.array(part))
@@ -133,13 +133,15 @@ def remove_repeated_chunks(
     """All rows and columns of ``docs`` with ``text`` free of repeated chunks.
 
     The struct ``output`` (a column of that name is replaced) holds the bytes
-    ``removed``, the ``runs`` they formed, and ``sources``, the keys of up to all
+    ``removed``, the ``runs`` they formed, and ``sources``, the keys of the
     documents that keep them. Texts without repeated chunks stay as they are.
     """
-    spans = repeated_chunks(docs, key, text, reach).groupBy("key", "hash").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("first")).alias("sources"),
-    )
+    with exchange.freed_shuffles(docs.sparkSession):
+        spans = repeated_chunks(docs, key, text, reach).groupBy("key", "hash").agg(
+            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
+            F.sort_array(F.collect_set("first")).alias("sources"),
+        )
+        spans = stable(spans)
     columns = [c for c in docs.columns if c != output]
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"),

@@ -11,10 +11,11 @@ task, not once per document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.llm import texts
@@ -75,6 +76,22 @@ def meet(
     return rows.mapInArrow(send, "part int, pieces binary").groupBy("part").applyInArrow(receive, schema)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession):
+    """Jobs started within delete their shuffle files at their end, not when the driver next collects garbage.
+
+    For chains of large jobs that each write their result; the session's own
+    setting is back afterwards.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def least_by(groups: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """The least value of each group 0 to n - 1."""
     least = np.full(n, np.iinfo(values.dtype).max, values.dtype)

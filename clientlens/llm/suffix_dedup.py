@@ -260,10 +260,9 @@ def remove_repeated_strings(
     character), the number of bytes ``removed`` and the ``runs`` they formed. Null
     and short texts lose nothing; a null text keeps no bytes.
     """
-    spans = repeated_strings(docs, key, text, length).groupBy("key", "hash").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
-    )
-    spans = stable(spans)
+    with exchange.freed_shuffles(docs.sparkSession):
+        spans = repeated_strings(docs, key, text, length)
+        spans = stable(spans.groupBy("key", "hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     columns = [c for c in docs.columns if c != output]
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"),
