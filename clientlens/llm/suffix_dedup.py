@@ -29,13 +29,13 @@ _PIECE = 1 << 19
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, first and last start of its strings, and text, of all strings of ``length`` bytes.
+    """Anchor hash and place, first and last start of its strings, and text, of all strings of ``length`` bytes.
 
     Strings that follow each other mostly share an anchor and form one entry.
     """
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none, none, none, none
     grams = texts.RangeHasher(data).every(GRAM)
     # the low bits hold the position, which makes the first of equal grams the anchor and tells where it is
     bits = max(22, int(len(data)).bit_length())
@@ -53,7 +53,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     last = inside.copy()
     last[:-1] &= fresh[1:] | ~inside[1:]
     starts, ends = np.flatnonzero(fresh), np.flatnonzero(last)
-    return grams[place[starts]], starts, ends, np.searchsorted(bounds, starts, "right") - 1
+    return grams[place[starts]], place[starts], starts, ends, np.searchsorted(bounds, starts, "right") - 1
 
 
 def _find_anchors(length: int) -> Callable[[exchange.Batches], exchange.Batches]:
@@ -61,7 +61,7 @@ def _find_anchors(length: int) -> Callable[[exchange.Batches], exchange.Batches]
         for batch in batches:
             keys = np.asarray(batch.column(0))
             for row, data, bounds in texts.pieces(batch.column(2), _PIECE):
-                gram, _, _, owner = anchors(data, bounds, length)
+                gram, _, _, _, owner = anchors(data, bounds, length)
                 yield pa.record_batch({"gram": gram, "key": keys[row + owner], "shared": np.zeros(len(gram), bool)})
 
     return find
@@ -109,10 +109,10 @@ def _find_strings(length: int) -> Callable[[exchange.Batches], exchange.Batches]
             shared = np.unique(np.asarray(batch.column(3).flatten())).view(np.uint64)
             shared.sort()
             for row, data, bounds in texts.pieces(batch.column(2), _PIECE):
-                gram, first, last, owner = anchors(data, bounds, length)
+                gram, place, first, last, owner = anchors(data, bounds, length)
                 at = np.minimum(np.searchsorted(shared, gram), max(len(shared) - 1, 0))
                 known = shared[at] == gram if len(shared) else np.zeros(len(gram), bool)
-                gram, first, last, owner = gram[known], first[known], last[known], owner[known]
+                gram, place, first, last, owner = (x[known] for x in (gram, place, first, last, owner))
                 sizes = last - first + length
                 offsets = np.append(0, np.cumsum(sizes))
                 index = np.repeat(first - offsets[:-1], sizes) + np.arange(offsets[-1])
@@ -126,6 +126,7 @@ def _find_strings(length: int) -> Callable[[exchange.Batches], exchange.Batches]
                         "hash": hashes[row + owner],
                         "start": (first - bounds[owner]).astype(np.int32),
                         "end": (last + length - bounds[owner]).astype(np.int32),
+                        "anchor": (place - first).astype(np.int32),
                         "strings": strings,
                     }
                 )
@@ -168,6 +169,30 @@ def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
     return ids
 
 
+def _alike(gram: np.ndarray, anchor: np.ndarray, strings: pa.Array, length: int) -> np.ndarray:
+    """Whether a run shares more than the anchor with another one of its bucket.
+
+    A string reaches at least half of its other bytes to one side of the anchor,
+    so runs that differ from all others on both sides have no string in common.
+    """
+    side = -(-(length - GRAM) // 2)
+    alike = np.zeros(len(gram), bool)
+    contexts: list[list[np.ndarray]] = [[], []]
+    for row, data, bounds in texts.pieces(strings):
+        hashed = texts.RangeHasher(data)
+        at = bounds[:-1] + anchor[row : row + len(bounds) - 1]
+        for found, start in zip(contexts, (at - side, at + GRAM)):
+            there = (start >= bounds[:-1]) & (start + side <= bounds[1:])
+            which = np.flatnonzero(there)
+            context = hashed(start[which], start[which] + side)
+            found.append(np.column_stack([row + which.astype(np.uint64), texts.mix(context + gram[row + which])]))
+    for found in contexts:
+        run, context = np.concatenate(found).T
+        _, group, size = np.unique(context, return_inverse=True, return_counts=True)
+        alike[run[size[group] > 1].astype(np.int64)] = True
+    return alike
+
+
 def _decide_strings(length: int) -> Callable[[pa.Table], pa.Table]:
     def decide(table: pa.Table) -> pa.Table:
         codes, repeated = _earlier_copy(table)
@@ -179,10 +204,12 @@ def _decide_strings(length: int) -> Callable[[pa.Table], pa.Table]:
         one = left[np.unique(codes[left], return_index=True)[1]]
         _, bucket, size = np.unique(gram[one], return_inverse=True, return_counts=True)
         one = one[size[bucket] > 1]
+        strings = table["strings"].combine_chunks()
+        if len(one):
+            one = one[_alike(gram[one], np.asarray(table["anchor"])[one], strings.take(pa.array(one)), length)]
         if len(one):
-            strings = table["strings"].combine_chunks().take(pa.array(one))
-            for row, data, bounds in texts.pieces(strings.take(pa.array(np.argsort(gram[one], kind="stable"))), 1 << 62):
-                order = one[np.argsort(gram[one], kind="stable")][row:]
+            order = one[np.argsort(gram[one], kind="stable")]
+            for _, data, bounds in texts.pieces(strings.take(pa.array(order)), 1 << 62):
                 ids = refine_buckets(data, length)
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(ids)]
                 whole = np.arange(len(ids)) + length <= bounds[owner + 1]
