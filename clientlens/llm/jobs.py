@@ -23,17 +23,25 @@ from clientlens.llm.samples import fold
 from clientlens.llm.suffix_dedup import remove_repeated_strings
 from clientlens.llm.surrogates import replace_personal_data
 from clientlens.llm.toxicity import fit_toxicity, with_toxicity
+from clientlens.session import stable
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def training_rows(spark: SparkSession, folder: str, docs: DataFrame, folds: int, held_out: int, label: str) -> DataFrame:
-    """(text, label) of the labelled documents outside the fold ``held_out``."""
+def training_rows(
+    spark: SparkSession, folder: str, docs: DataFrame, folds: int, held_out: int, label: str, max_labels: int = 10_000
+) -> DataFrame:
+    """(text, label) of at most ``max_labels`` labelled documents outside the fold ``held_out``.
+
+    They are the first by a hash of doc_id, chosen among the labels alone, so the
+    documents are read once and not shuffled.
+    """
     labels = read_table(spark, folder, "labels").select("doc_id", label)
     labels = labels.where((fold(F.col("doc_id"), folds) != held_out) & F.col(label).isNotNull())
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.orderBy(F.xxhash64("doc_id"), label).limit(max_labels)
+    return stable(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def _held_out(folds: int, held_out: int):

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.llm import texts
@@ -94,27 +94,33 @@ def fit_languages(
     max_grams: int = 1500,
     hashes: int = 4,
 ) -> LanguageModel:
-    """Fit on at most ``max_documents`` texts of at most ``max_characters`` for each language.
+    """Fit on about ``max_documents`` texts of at most ``max_characters`` for each language.
 
-    A language owns its ``max_grams`` most frequent n-grams, ties by hash. Rows
-    without text or language are left out. More than 64 languages are refused,
-    since a slot has 64 bits.
+    They are those of least hash, copies once. A language owns its ``max_grams``
+    most frequent n-grams, ties by hash. Rows without text or language are left
+    out. More than 64 languages are refused, since a slot has 64 bits.
     """
     ensure_python_package(labelled.sparkSession)
     known = labelled.select(F.col(f"`{text}`").alias(text), F.col(f"`{language}`").alias(language)).where(
-        F.col(language).isNotNull() & (F.length(text) <= max_characters)
+        F.col(language).isNotNull()
     )
-    names = sorted(r[0] for r in known.select(language).distinct().limit(MAX_LANGUAGES + 1).collect())
+    counts = known.groupBy(language).count().limit(MAX_LANGUAGES + 1).collect()
+    names = sorted(r[0] for r in counts)
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     size = 1 << max(10, int(np.ceil(np.log2(max_grams * max(len(names), 1) * hashes * 4))))
     slots = np.zeros(size, np.uint64)
-    for bit, name in enumerate(names):
-        sample = known.where(F.col(language) == name).orderBy(F.xxhash64(text)).limit(max_documents)
-        top = _gram_counts(sample, text, language).orderBy(F.desc("n"), "gram").limit(max_grams).collect()
-        grams = np.array([r["gram"] for r in top], np.int64).view(np.uint64)
-        for slot in _slots(grams, size, hashes):
-            np.bitwise_or.at(slots, slot, np.uint64(1 << bit))
+    if names:
+        # the share of the range of hashes that holds about enough texts
+        shares = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, max_documents / r[1]))])
+        place = F.shiftrightunsigned(F.xxhash64(text), 1) / F.lit(float(2**63))
+        sample = known.where((place <= shares[F.col(language)]) & (F.length(text) <= max_characters)).distinct()
+        rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
+        top = _gram_counts(sample, text, language).withColumn("rank", rank).where(F.col("rank") <= max_grams).collect()
+        for bit, name in enumerate(names):
+            grams = np.array([r["gram"] for r in top if r["language"] == name], np.int64).view(np.uint64)
+            for slot in _slots(grams, size, hashes):
+                np.bitwise_or.at(slots, slot, np.uint64(1 << bit))
     filled = np.array([((slots >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(names))])
     return LanguageModel(names, slots, hashes, filled**hashes)
 

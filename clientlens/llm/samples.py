@@ -16,10 +16,16 @@ def labelled_sample(
 ) -> list[Row]:
     """At most ``max_rows`` rows of (text, label), the same ones on every run.
 
-    Rows come in the order of a hash of their content, so neither storage order
-    nor a large source favours any; null labels and texts are left out.
+    Rows come in the order of a hash of their text, so neither storage order nor a
+    large source favours any, and copies count once. Null labels and texts are
+    left out. Only hashes are ranked; texts travel once they are chosen.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias(text), F.col(f"`{label}`").alias(label)).where(
-        F.col(label).isNotNull() & (F.length(text) <= max_characters)
-    )
-    return rows.orderBy(F.xxhash64(text), label).limit(max_rows).collect()
+    rows = labelled.select(
+        F.col(f"`{text}`").alias(text), F.col(f"`{label}`").alias(label), F.xxhash64(F.col(f"`{text}`")).alias("__hash")
+    ).where(F.col(label).isNotNull() & (F.length(text) <= max_characters))
+    first = rows.select("__hash").distinct().orderBy("__hash").limit(max_rows)
+    last = first.agg(F.max("__hash")).first()[0]
+    if last is None:
+        return []
+    chosen = rows.where(F.col("__hash") <= last).dropDuplicates(["__hash", label])
+    return chosen.orderBy("__hash", label).select(text, label).limit(max_rows).collect()
