@@ -125,10 +125,9 @@ def fit_quality(
     label are left out. Without any labelled row every document scores 0.5.
     """
     sample = labelled_sample(labelled, text, label, max_documents, max_characters)
-    column = pa.array([row[text] for row in sample], pa.string())
-    bad = np.array([row[label] == 0 for row in sample], float)
+    bad = np.array([value == 0 for value in sample[label].to_pylist()], float)
     parts, sizes, chain = [np.zeros((0, 3 * _N_FEATURES - 2))], [np.zeros(0)], [0]
-    for _, data, bounds in texts.pieces(column):
+    for _, data, bounds in texts.pieces(sample[text]):
         features, size, lines = line_features(data, bounds)
         parts.append(features)
         sizes.append(size)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,7 +14,7 @@ def fold(key: Column, folds: int) -> Column:
 
 def labelled_sample(
     labelled: DataFrame, text: str, label: str, max_rows: int, max_characters: int
-) -> list[Row]:
+) -> pa.Table:
     """At most ``max_rows`` rows of (text, label), the same ones on every run.
 
     Rows come in the order of a hash of their text, so neither storage order nor a
@@ -25,7 +26,5 @@ def labelled_sample(
     ).where(F.col(label).isNotNull() & (F.length(text) <= max_characters))
     first = rows.select("__hash").distinct().orderBy("__hash").limit(max_rows)
     last = first.agg(F.max("__hash")).first()[0]
-    if last is None:
-        return []
-    chosen = rows.where(F.col("__hash") <= last).dropDuplicates(["__hash", label])
-    return chosen.orderBy("__hash", label).select(text, label).limit(max_rows).collect()
+    chosen = rows.where(F.col("__hash") <= F.lit(last)).dropDuplicates(["__hash", label])
+    return chosen.orderBy("__hash", label).select(text, label).limit(max_rows).toArrow()

@@ -1,7 +1,7 @@
 """Whole texts as byte arrays inside Arrow tasks: pieces, words and hashes.
 
 Spark hands a task batches of up to ten thousand texts. ``pieces`` cuts such a
-batch between texts, so the NumPy work of an operator holds a few megabytes at a
+batch between texts, so the NumPy work of an operator holds some megabytes at a
 time however long the texts are; only a single text longer than that is larger.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 #: The six bytes that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, bool)

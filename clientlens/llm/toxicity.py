@@ -31,6 +31,8 @@ _NOT_LETTER[128:] = False
 _STEMS = (0, 5, 6, 7, 8)
 #: Log-odds from which a form counts at all, and from which it labels a word toxic.
 _TELLING, _STRONG = 2.5, 3.5
+#: Word chains are long, and the more of them advance together the better.
+_PIECE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -132,8 +134,8 @@ def fit_toxicity(
     every document scores 0.5.
     """
     sample = labelled_sample(labelled, text, label, max_documents, max_characters)
-    column = pa.array([row[text] for row in sample], pa.string())
-    toxic = np.array([row[label] == 1 for row in sample], bool)
+    column = sample[text].combine_chunks()
+    toxic = np.array([value == 1 for value in sample[label].to_pylist()], bool)
     place = np.arange(len(sample))
     known, fresh = place[place % 4 != 3], place[place % 4 == 3]
     forms, odds = _lexicon(column.take(pa.array(known)), toxic[known], min_contexts)
@@ -157,7 +159,7 @@ def fit_toxicity(
 
 def _tag(column: pa.Array, model: ToxicityModel):
     """Per piece of the column: bounds, word starts and ends, marginals, and first word of each text."""
-    for _, data, bounds in texts.pieces(column):
+    for _, data, bounds in texts.pieces(column, _PIECE):
         starts, ends, first = texts.word_spans(data, bounds, _NOT_LETTER)
         best = _word_odds(data, starts, ends, model.forms, model.odds)
         toxic = crf.marginals(_features(best, first), first, model.words)
