@@ -107,8 +107,8 @@ def _decide(table: pa.Table) -> pa.Table:
 def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 32) -> DataFrame:
     """Every chunk that also occurs in a document with a smaller key: (key, hash, start, end, first).
 
-    ``start`` and ``end`` are UTF-8 bytes, ``first`` is the smallest key that has
-    the chunk, and ``hash`` tells rows of one key apart by their text. Chunks of
+    ``start`` and ``end`` are UTF-8 bytes, ``first`` is an earlier key that has
+    the chunk (and may itself lose it to a still earlier one), and ``hash`` tells rows of one key apart by their text. Chunks of
     at most ``reach`` bytes, as short texts have, are never removed. Repetitions
     within one document, or among rows of one key, stay. A null key counts as the
     largest.
@@ -133,8 +133,8 @@ def remove_repeated_chunks(
     """All rows and columns of ``docs`` with ``text`` free of repeated chunks.
 
     The struct ``output`` (a column of that name is replaced) holds the bytes
-    ``removed``, the ``runs`` they formed, and ``sources``, the keys of the
-    documents that keep them. Texts without repeated chunks stay as they are.
+    ``removed``, the ``runs`` they formed, and ``sources``, the keys of
+    earlier documents that have them. Texts without repeated chunks stay as they are.
     """
     with exchange.freed_shuffles(docs.sparkSession):
         spans = repeated_chunks(docs, key, text, reach).groupBy("key", "hash").agg(

@@ -105,7 +105,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that repeat passages of earlier ones: the bytes removed, in how many runs, and the documents that keep them."""
+    """Documents that repeat passages of earlier ones: the bytes removed, in how many runs, and earlier documents that have them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = remove_repeated_chunks(docs).where(F.col("removal.removed") > 0)
     return cleaned.select(
