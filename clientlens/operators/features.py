@@ -111,30 +111,15 @@ def purchase_intensity_composite(profiles: DataFrame, rollup: DataFrame) -> Data
     return t.select("customer_id", purchase_intensity_expression().alias("purchase_intensity"))
 
 
-# Most distinct texts a label dictionary may hold to be applied as a literal lookup.
-DICTIONARY_LIMIT = 100_000
-
-
 def label_encode(df: DataFrame, columns: Sequence[str], suffix: str = "_encoded") -> DataFrame:
     """Code each column's texts 0..m-1 in binary text order; NULL is coded as the text nan.
 
-    One distinct pass builds every column's dictionary. Categorical columns
-    have few values, so after a size check the dictionaries are applied as
-    literal map lookups (no join); larger dictionaries are ranked and joined.
+    One distinct pass builds every column's dictionary, which is ranked and
+    joined; Spark ships the small ones to the tasks.
     """
     texts = {c: F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in columns}
     entries = F.array(*[F.struct(F.lit(c).alias("_c"), texts[c].alias("_t")) for c in columns])
     values = df.select(F.explode(entries).alias("_e")).select("_e._c", "_e._t").distinct()
-    if values.limit(DICTIONARY_LIMIT + 1).count() <= DICTIONARY_LIMIT:
-        by_column: dict[str, list[str]] = {c: [] for c in columns}
-        for r in values.collect():
-            by_column[r["_c"]].append(r["_t"])
-        out = {}
-        for c in columns:
-            ordered = sorted(by_column[c], key=lambda t: t.encode("utf-8"))
-            mapping = F.create_map(*[x for i, t in enumerate(ordered) for x in (F.lit(t), F.lit(i))])
-            out[f"{c}{suffix}"] = F.element_at(mapping, texts[c]).cast("int")
-        return df.withColumns(out)
     ranked = values.withColumn(
         "_code", (F.dense_rank().over(Window.partitionBy("_c").orderBy("_t")) - 1).cast("int")
     )

@@ -89,8 +89,10 @@ def exact_quantiles(
     """
     group_by = list(group_by)
     if ranked is None:
+        # the row number lets range partitioning spread equal values over several tasks
         base = df.select(*group_by, value_col).where(F.col(value_col).isNotNull())
-        ranked = global_rank(base, [value_col], group_by, rank_col="_r", size_col="_n")
+        base = base.withColumn("_tie", F.monotonically_increasing_id())
+        ranked = global_rank(base, [value_col, "_tie"], group_by, rank_col="_r", size_col="_n").drop("_tie")
     else:
         ranked = ranked.withColumnRenamed("rank", "_r").withColumnRenamed("group_size", "_n")
     sizes = ranked.groupBy(*group_by).agg(F.max("_n").alias("_n")) if group_by else ranked.agg(

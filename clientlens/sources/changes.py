@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.sources.outputs import latest_version, output_dir, read_version, write_version
+from clientlens.sources.outputs import job_dir, latest_version, read_version, write_version
 from clientlens.sources.schemas import PROFILE_CHANGES, PROFILES
 from clientlens.sources.tables import read_typed, table_path
 
@@ -69,7 +69,7 @@ def merge_changes_in_place(spark: SparkSession, table: str, changes: DataFrame)
 
 def profile_upsert(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Load the profiles as the table's first version when it has none, then apply the change feed."""
-    target = table or os.path.join(output_dir(spark, "profiles"), "table")
+    target = table or os.path.join(job_dir(spark, "profiles", source_dir), "table")
     if latest_version(spark, target) is None:
         write_version(read_typed(spark, table_path(source_dir, "profiles"), PROFILES, "profiles"), target, 0)
     changes = read_typed(spark, table_path(source_dir, "profile_changes"), PROFILE_CHANGES, "profile_changes")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clientlens.sources.outputs import output_dir, table_exists
+from clientlens.sources.outputs import job_dir, path_exists
 from clientlens.sources.schemas import ACTIVITIES, ORDER_LINES, ROW_KEYS
 from clientlens.sources.tables import read_typed, table_path
 
@@ -21,7 +21,7 @@ def load_into(
 ) -> DataFrame:
     """Append the export's new distinct rows to the Parquet table at ``table``; return the table."""
     incoming = read_typed(spark, export_path, schema, name).distinct()
-    if table_exists(spark, table):
+    if path_exists(spark, table):
         existing = spark.read.schema(schema).parquet(table)
         cond = None
         for f in schema.fields:
@@ -34,11 +34,11 @@ def load_into(
 
 def ingest_order_lines(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Typed order-line table with every line once."""
-    target = table or f"{output_dir(spark, 'order_lines')}"
+    target = table or job_dir(spark, "order_lines", source_dir)
     return load_into(spark, table_path(source_dir, "order_lines"), target, ORDER_LINES, ROW_KEYS["order_lines"], "order_lines")
 
 
 def ingest_activities(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Typed activity table with every activity once (long details text kept whole)."""
-    target = table or f"{output_dir(spark, 'activities')}"
+    target = table or job_dir(spark, "activities", source_dir)
     return load_into(spark, table_path(source_dir, "activities"), target, ACTIVITIES, ROW_KEYS["activities"], "activities")

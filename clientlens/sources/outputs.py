@@ -1,12 +1,13 @@
 """Where jobs write their tables and how.
 
 Outputs go under ``spark.clientlens.output.dir`` when the session names one;
-otherwise under a fresh run folder inside the session's checkpoint folder,
-which on a cluster is shared storage.
+otherwise inside the session's checkpoint folder, which on a cluster is shared
+storage. Jobs that resume have a lasting folder there, others a fresh one per run.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -24,6 +25,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The lasting folder of one job over one source, where a later call resumes.
+
+    It lies under the same root as other outputs and is named by the source's path.
+    """
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(os.path.dirname(output_dir(spark, job)), f"{job}-of-{name}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
