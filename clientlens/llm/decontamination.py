@@ -4,7 +4,8 @@ The benchmark's items form a small inverted index with BM25 impacts. Every passa
 of every training text is a query against it: passages overlap by half and are
 twice as long as the items sought, so each copy of an item lies in one of them.
 Block-max WAND leaves out what cannot reach the threshold: first passages, by the
-best impact that each of their words has anywhere, then blocks of items, by the
+best impact that each of their words has anywhere and by what common words can give
+at all, then blocks of items, by the
 best it has in the block. The items retrieved are verified by the word n-grams
 that the passage shares with their question and with their answer.
 """
@@ -26,7 +27,10 @@ _NOT_WORD = np.ones(256, bool)
 _NOT_WORD[48:58] = _NOT_WORD[65:91] = _NOT_WORD[97:123] = False
 _NOT_WORD[128:] = False
 _K1, _B = 1.2, 0.75
-_BLOCK = 32
+_BLOCK = 8
+_COMMON = 0.25
+#: Pairs of a passage and a block that are bounded at a time.
+_CELLS = 1 << 22
 _GRAM = 5
 #: Passages of at least this many words, so that short items don't make for tiny ones.
 _SHORTEST = 32
@@ -37,13 +41,16 @@ class ItemIndex:
     """Items of similar length. Impacts are shares of an item's own full score.
 
     ``words`` has the hashed vocabulary with the best impact of each word; its
-    postings, sorted by item, start at ``starts``. Block postings likewise.
+    postings, sorted by item, start at ``starts``. Block postings likewise. The
+    ``common`` words together give no item more than ``common_most``.
     """
 
     ids: np.ndarray
     span: int
     words: np.ndarray
     best: np.ndarray
+    common: np.ndarray
+    common_most: float
     starts: np.ndarray
     items: np.ndarray
     impacts: np.ndarray
@@ -92,12 +99,23 @@ def _index(ids, questions, answers, frequency, n_items, mean) -> ItemIndex:
     impact = idf[code] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * length[item] / mean))
     impact /= np.bincount(item, impact, len(ids))[item]
     starts = np.searchsorted(code, np.arange(len(vocabulary) + 1))
+    # as many of the most frequent words as give no item a quarter of its score
+    common, given = np.zeros(len(vocabulary), bool), np.zeros(len(ids))
+    for word in np.argsort(-df, kind="stable").tolist():
+        postings = slice(starts[word], starts[word + 1])
+        more = given.copy()
+        more[item[postings]] += impact[postings]
+        if more.max() > _COMMON:
+            break
+        common[word], given = True, more
     heads = np.flatnonzero(np.diff(code * len(ids) + item // _BLOCK, prepend=-1))
     return ItemIndex(
         ids=ids,
         span=max(_SHORTEST, int(length.max())),
         words=vocabulary,
         best=np.maximum.reduceat(impact, starts[:-1]),
+        common=common,
+        common_most=float(given.max()),
         starts=starts,
         items=item,
         impacts=impact,
@@ -184,24 +202,32 @@ def _retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray, threshold:
     text = np.repeat(np.arange(len(count)), count)
     begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * index.span
     until = np.minimum(begin + 2 * index.span, first[text + 1])
-    most = np.append(0, np.cumsum(np.where(known, index.best[at], 0)))
-    alive = np.flatnonzero(most[until] - most[begin] >= threshold)
-    text, begin, until = text[alive], begin[alive], until[alive]
+    rare = np.append(0, np.cumsum(np.where(known & ~index.common[at], index.best[at], 0)))
+    alive = np.flatnonzero(rare[until] - rare[begin] + index.common_most >= threshold - 1e-9)
+    n_blocks = -(-len(index.ids) // _BLOCK)
+    step = max(1, _CELLS // n_blocks)
+    found = [
+        _score(index, at, known, text[some], begin[some], until[some], n_blocks, threshold)
+        for some in (alive[i : i + step] for i in range(0, max(len(alive), 1), step))
+    ]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _score(index, at, known, text, begin, until, n_blocks: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """The items above the threshold among those of blocks that can reach it, for each passage."""
     size = until - begin
     place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-    passage = np.repeat(np.arange(len(alive)), size)
-    passage, place = passage[known[place]], place[known[place]]
-    pair = np.unique(passage * len(index.words) + at[place])
-    passage, word = pair // len(index.words), pair % len(index.words)
-    # the same bound, with every word counted once
-    bound = np.bincount(passage, index.best[word], len(alive))[passage] >= threshold
-    passage, word = passage[bound], word[bound]
+    passage = np.repeat(np.arange(len(text)), size)
+    held = known[place]
+    pair = np.unique(passage[held] * len(index.words) + at[place[held]])
+    passage, word = np.divmod(pair, len(index.words))
     posting, of = _expand(index.block_starts, word)
-    n_blocks = -(-len(index.ids) // _BLOCK)
-    who, block, bound = _sum_pairs(passage[of], index.blocks[posting], n_blocks, index.block_best[posting])
-    open_blocks = (who * n_blocks + block)[bound >= threshold]
+    cell = passage[of] * n_blocks + index.blocks[posting]
+    reach = np.bincount(cell, index.block_best[posting], len(text) * n_blocks) >= threshold - 1e-9
+    hopeful = reach.reshape(len(text), n_blocks).any(1)[passage]
+    passage, word = passage[hopeful], word[hopeful]
     posting, of = _expand(index.starts, word)
-    inside = np.isin(passage[of] * n_blocks + index.items[posting] // _BLOCK, open_blocks)
+    inside = reach[passage[of] * n_blocks + index.items[posting] // _BLOCK]
     posting, of = posting[inside], of[inside]
     who, item, score = _sum_pairs(passage[of], index.items[posting], len(index.ids), index.impacts[posting])
     hit = score >= threshold
