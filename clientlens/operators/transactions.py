@@ -17,6 +17,15 @@ def _money_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0).cast("decimal(28,2)")).cast("double")
 
 
+def _count_values(c: str):
+    """Distinct non-null values of a column bounded by the catalog or the channel list.
+
+    The values are gathered as a small set in every task. A second distinct count
+    beside that of the orders would instead copy every line before the shuffle.
+    """
+    return F.size(F.collect_set(c)).cast("bigint")
+
+
 def _common_aggregates():
     return [
         F.countDistinct("order_id").alias("total_orders"),
@@ -25,8 +34,8 @@ def _common_aggregates():
         _money_sum("line_profit").alias("total_profit"),
         (F.sum("line_total").cast("double") / F.count("line_total")).alias("avg_order_value"),
         F.avg("discount_pct").alias("avg_discount"),
-        F.countDistinct("sku").alias("unique_products"),
-        F.countDistinct("product_category").alias("unique_categories"),
+        _count_values("sku").alias("unique_products"),
+        _count_values("product_category").alias("unique_categories"),
         F.min("order_ts").alias("first_order_date"),
         F.max("order_ts").alias("last_order_date"),
     ]
@@ -80,7 +89,7 @@ def transaction_rollup_extended(priced: DataFrame, snapshot=None) -> DataFrame:
             *_common_aggregates(),
             F.max("line_total").cast("double").alias("max_order_value"),
             F.avg("quantity").alias("avg_items_per_order"),
-            F.countDistinct("channel").alias("unique_channels"),
+            _count_values("channel").alias("unique_channels"),
             F.count_if(F.col("is_return")).alias("return_count"),
         )
     )
