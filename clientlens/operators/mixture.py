@@ -287,3 +287,38 @@ def params_frame(spark, params: GMMParams) -> DataFrame:
         for c in range(params.k)
     ]
     return spark.createDataFrame(rows, "component int, weight double, mean array<double>, covariance array<double>")
+
+
+def confidence_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
+    """Equal-width bins of probabilities rounded to 4 decimals, empty bins kept.
+
+    Bins are found in whole ten-thousandths, so a value on an inner edge always
+    belongs to the upper bin. At most 10,001 distinct values remain after the
+    first aggregate, whatever the number of rows.
+    """
+    steps = F.round(F.col(column) * F.lit(10_000)).cast("bigint")
+    counted = df.where(F.col(column).isNotNull()).groupBy(steps.alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    whole = counted.agg(
+        F.min("step").alias("lo"), F.max("step").alias("hi"), F.collect_list(F.struct("step", "n")).alias("seen")
+    ).where(F.col("lo").isNotNull())
+    span = F.col("hi") - F.col("lo")
+    numbers = F.when(span == 0, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))
+    grid = whole.select("lo", "hi", "seen", F.explode(numbers).alias("bin"))
+
+    def first_step(b):
+        """Smallest whole step at or above the lower edge of bin ``b``."""
+        return F.col("lo") + F.ceil((b - F.lit(1)) * span / F.lit(bins))
+
+    inside = F.filter(
+        "seen",
+        lambda x: (x["step"] >= first_step(F.col("bin")))
+        & ((x["step"] < first_step(F.col("bin") + F.lit(1))) | (F.col("bin") == bins) | (span == 0)),
+    )
+    width = span / F.lit(10_000.0 * bins)
+    low = F.col("lo") / F.lit(10_000.0)
+    return grid.select(
+        "bin",
+        (low + (F.col("bin") - F.lit(1)) * width).alias("bin_low"),
+        (low + F.col("bin") * width).alias("bin_high"),
+        F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, x: total + x["n"]).alias("customers"),
+    )

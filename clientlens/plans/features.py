@@ -24,7 +24,7 @@ CAPPED_METRICS = [
 
 
 def unified_features_basic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every profile with signed transaction, weighted engagement, category-share and CLV features."""
+    """Every profile with signed transaction, weighted engagement, activity-count, category-share and CLV features."""
     return shared_model(spark, source_dir).unified_basic
 
 

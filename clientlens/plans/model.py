@@ -103,6 +103,10 @@ class CustomerModel:
     def engagement_extended(self) -> DataFrame:
         return self._keep(engagement.engagement_rollup_extended(self.sources.activities, self.snapshot))
 
+    @cached_property
+    def activity_columns(self) -> DataFrame:
+        return self._keep(engagement.activity_count_columns(self.sources.activities))
+
     @cached_property
     def clv_scaled(self) -> DataFrame:
         return value.clv_frequency_scaled(self.rollup_basic)
@@ -180,19 +184,19 @@ class CustomerModel:
         entropy = affinity.category_diversity(self.signed_lines)
         clv = self.clv_scaled.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
         joined = features.left_join_all(
-            self.sources.profiles, [self.rollup_basic, self.engagement_basic, shares, entropy, clv]
+            self.sources.profiles,
+            [self.rollup_basic, self.engagement_basic, self.activity_columns, shares, entropy, clv],
         )
         return features.fill_numeric(joined)
 
     @cached_property
     def unified_extended(self) -> DataFrame:
-        counts = engagement.activity_count_columns(self.sources.activities)
         shares = affinity.category_share_columns(self.gross_lines, self.categories, prefix="pct_spend_", digits=4)
         clv = self.clv_split.select("customer_id", "estimated_clv", "monthly_revenue", "expected_lifetime_months")
         tiers = self.clv_tiers.select("customer_id", "clv_tier")
         joined = features.left_join_all(
             self.sources.profiles,
-            [self.rollup_extended, self.engagement_extended, counts, shares, self.favorite, clv, tiers],
+            [self.rollup_extended, self.engagement_extended, self.activity_columns, shares, self.favorite, clv, tiers],
         )
         filled = features.fill_numeric(joined)
         filled = filled.withColumn("engagement_index", features.engagement_index_expression()).withColumn(

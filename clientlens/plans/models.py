@@ -278,6 +278,12 @@ def low_confidence_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def gmm_confidence_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers in fifty equal-width bins of their top posterior; only bin 1 when all are equal."""
+    confidence = gmm_membership(spark, source_dir).select("gmm_confidence")
+    return mixture.confidence_histogram(confidence, "gmm_confidence", bins=50)
+
+
 def gmm_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """BIC and AIC for k = 2..9 (5 starts each) and the first k of minimum BIC."""
     r = _run(spark, source_dir)

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.operators import personas
+from clientlens.functions import exact_sum
+from clientlens.operators import personas, statistics
 from clientlens.plans.model import CustomerModel
 from clientlens.plans.models import shared_run
 
@@ -92,7 +93,7 @@ def campaign_audiences(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_persona(spark: SparkSession, source_dir: str) -> DataFrame:
     """The persona holding the most revenue (ties to the smallest name)."""
     r = PersonaRun(spark, source_dir)
-    per = r.metrics.groupBy("persona").agg(F.sum("total_revenue").alias("revenue"))
+    per = r.metrics.groupBy("persona").agg(exact_sum("total_revenue", 2).alias("revenue"))
     return per.orderBy(F.col("revenue").desc(), F.col("persona")).limit(1)
 
 
@@ -102,5 +103,21 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.metrics.agg(
         F.count(F.lit(1)).alias("customers"),
         F.countDistinct("persona").alias("personas"),
-        F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(exact_sum("total_revenue", 2), F.lit(0.0)).alias("total_revenue"),
     )
+
+
+def persona_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, revenue and percent of all revenue per persona, smallest revenue first."""
+    metrics = PersonaRun(spark, source_dir).metrics
+    per = metrics.groupBy("persona").agg(
+        F.count(F.lit(1)).alias("customers"), exact_sum("total_revenue", 2).alias("revenue")
+    )
+    return statistics.share_of_total(per, "revenue", "revenue_pct").orderBy("revenue", "persona")
+
+
+def order_frequency_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles and whiskers of monthly order frequency per customer cluster."""
+    r = PersonaRun(spark, source_dir)
+    frequency = r.m.profile_metrics.select("customer_id", F.col("order_frequency").alias("value"))
+    return statistics.box_stats(r.labels.join(frequency, "customer_id"), ["kmeans_cluster"])

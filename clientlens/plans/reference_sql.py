@@ -1161,3 +1161,54 @@ OUTLIER_PROFILE = _DB + ",\nnoise AS (SELECT pm.* FROM pm JOIN dbscan_rows d ON
 )
 
 REFERENCE_SQL.update({"dbscan": DBSCAN, "density_summary": DENSITY_SUMMARY, "outlier_profile": OUTLIER_PROFILE})
+
+PERSONA_REVENUE_SHARE = _PERSONAS + """
+SELECT persona, count(*) AS customers, sum(total_revenue) AS revenue,
+  sum(total_revenue) * 100.0::DOUBLE / nullif(sum(sum(total_revenue)) OVER (), 0.0::DOUBLE) AS revenue_pct
+FROM pmet GROUP BY persona ORDER BY revenue, persona"""
+
+ORDER_FREQUENCY_BY_CLUSTER = _ASSIGNED + """,
+frequency AS (SELECT a.kmeans_cluster, pm.order_frequency AS value FROM assigned a JOIN pm ON a.customer_id = pm.customer_id),
+quartiles AS (
+  SELECT kmeans_cluster, count(*) AS customers, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM frequency GROUP BY kmeans_cluster
+)
+SELECT q.kmeans_cluster, q.customers, q.q1, q.median, q.q3,
+  min(f.value) FILTER (WHERE f.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(f.value) FILTER (WHERE f.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+FROM quartiles q JOIN frequency f ON q.kmeans_cluster = f.kmeans_cluster
+GROUP BY ALL"""
+
+CROSS_SELL_RECOMMENDATIONS = """
+WITH catalog AS (SELECT DISTINCT sku, category, is_active FROM products WHERE sku IS NOT NULL),
+bought AS (
+  SELECT DISTINCT customer_id, sku FROM order_lines
+  WHERE customer_id IS NOT NULL AND sku IN (SELECT sku FROM catalog)
+),
+buyers AS (SELECT sku, count(*) AS n FROM bought GROUP BY sku),
+together AS (
+  SELECT a.sku AS sku, b.sku AS other, count(*) AS n
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.sku <> b.sku GROUP BY 1, 2
+),
+scored AS (
+  SELECT b.customer_id, t.other AS sku, round(sum(t.n / sqrt(x.n::DOUBLE * y.n)), 6) AS score
+  FROM bought b JOIN together t ON b.sku = t.sku JOIN buyers x ON t.sku = x.sku JOIN buyers y ON t.other = y.sku
+  WHERE b.customer_id IN (SELECT customer_id FROM profiles) GROUP BY 1, 2
+),
+ranked AS (
+  SELECT s.customer_id, row_number() OVER (PARTITION BY s.customer_id ORDER BY s.score DESC, s.sku)::INTEGER AS position,
+         s.sku, c.category, s.score
+  FROM scored s JOIN catalog c ON s.sku = c.sku AND c.is_active
+  LEFT JOIN bought o ON s.customer_id = o.customer_id AND s.sku = o.sku
+  WHERE o.sku IS NULL AND s.score > 0
+)
+SELECT * FROM ranked WHERE position <= 5"""
+
+REFERENCE_SQL.update(
+    {
+        "persona_revenue_share": PERSONA_REVENUE_SHARE,
+        "order_frequency_by_cluster": ORDER_FREQUENCY_BY_CLUSTER,
+        "cross_sell_recommendations": CROSS_SELL_RECOMMENDATIONS,
+    }
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientlens.operators import affinity, lines
+from clientlens.operators import affinity, lines, recommendations
 from clientlens.plans.model import shared_model
 from clientlens.sources.tables import Sources
 
@@ -50,3 +50,9 @@ def category_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
 def favorite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category with the most order lines per customer."""
     return shared_model(spark, source_dir).favorite
+
+
+def cross_sell_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five active products per customer, judged by what buyers of the same products also buy."""
+    s = Sources(spark, source_dir)
+    return recommendations.recommend_products(s.order_lines, s.products, s.profiles)

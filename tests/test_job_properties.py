@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientlens.operators import features as feature_ops
-from clientlens.plans import features, models, personas, value
+from clientlens.operators import mixture
+from clientlens.operators.transactions import transaction_rollup_basic, transaction_rollup_extended
+from clientlens.plans import engagement, features, models, personas, value
 from clientlens.plans.features import CAPPED_METRICS
 from clientlens.plans.model import CustomerModel
+from tests.compare import duck
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +176,48 @@ def test_persona_laws(spark, small):
     assert personas.persona_summary(spark, small).agg(F.sum("customers")).first()[0] == n
     radar = personas.persona_radar(spark, small).toPandas()
     assert radar.scaled.dropna().between(0, 1).all()
+
+
+def test_confidence_histogram_counts_every_customer_once(spark):
+    rows = [(x,) for x in [0.5, 0.51, 0.5099, 0.52, 0.52, 0.75, 0.9999, 1.0, None]]
+    out = mixture.confidence_histogram(spark.createDataFrame(rows, "p double"), "p", 50).orderBy("bin").collect()
+    assert [r.bin for r in out] == list(range(1, 51))
+    assert {r.bin: r.customers for r in out if r.customers} == {1: 2, 2: 1, 3: 2, 26: 1, 50: 2}
+    assert out[0].bin_low == 0.5 and math.isclose(out[-1].bin_high, 1.0)
+
+
+def test_confidence_histogram_of_equal_and_missing_values(spark):
+    equal = mixture.confidence_histogram(spark.createDataFrame([(1.0,)] * 3, "p double"), "p", 50).collect()
+    assert [tuple(r) for r in equal] == [(1, 1.0, 1.0, 3)]
+    assert mixture.confidence_histogram(spark.createDataFrame([], "p double"), "p", 50).count() == 0
+
+
+def test_mixture_confidence_job_covers_all_profiles(spark, small):
+    bins = models.gmm_confidence_histogram(spark, small).collect()
+    membership = models.gmm_membership(spark, small)
+    top = np.array([r.gmm_confidence for r in membership.collect()])
+    assert sum(r.customers for r in bins) == len(top)
+    assert math.isclose(min(r.bin_low for r in bins), top.min())
+    assert bins[-1].customers == int((top >= bins[-1].bin_low - 1e-9).sum())
+
+
+def test_library_matrix_holds_activity_counts(spark, sf001):
+    wide = features.unified_features_basic(spark, sf001)
+    types = [r[0] for r in engagement.activity_counts(spark, sf001).select("type_key").distinct().collect()]
+    assert types and set(types) <= set(wide.columns)
+    expected = duck(sf001).execute("""
+        SELECT p.customer_id, count(a.activity_id)
+        FROM profiles p LEFT JOIN (SELECT DISTINCT activity_id, customer_id FROM activities
+          WHERE lower(trim(activity_type)) = 'email opened') a ON p.customer_id = a.customer_id
+        GROUP BY 1""").fetchall()
+    assert {r[0]: r[1] for r in wide.select("customer_id", "email_opened_count").collect()} == dict(expected)
+
+
+def test_rollups_do_not_copy_lines(spark, small):
+    m = CustomerModel(spark, small)
+    for rollup, rows in (
+        (transaction_rollup_basic, m.signed_lines),
+        (transaction_rollup_extended, m.gross_lines),
+    ):
+        plan = rollup(rows)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Expand" not in plan
