@@ -8,7 +8,7 @@ adds those partial statistics, and the driver (holding only k x d centres
 per configuration) moves the centres. A sweep over k = 2..11 with 15 starts
 therefore costs about as many jobs as a single fit.
 
-Random draws are hashes of (seed, configuration, step, point id), so results
+Random draws are hashes of (start, k, step, point id), so results
 do not depend on partitioning or task retries.
 """
 
@@ -92,7 +92,7 @@ def kmeanspp_seeds(points: DataFrame, dims: int, configs: list[tuple[int, int, i
     max_k = max(k for _, k, _ in configs)
     schema = "cid int, key double, " + _vector_schema(dims)
     for step in range(max_k):
-        active = [(cid, start, np.array(centres[cid]) if centres[cid] else None) for cid, k, start in configs if k > step]
+        active = [(cid, k, start, np.array(centres[cid]) if centres[cid] else None) for cid, k, start in configs if k > step]
         if not active:
             break
         bc = spark.sparkContext.broadcast(active)
@@ -103,8 +103,8 @@ def kmeanspp_seeds(points: DataFrame, dims: int, configs: list[tuple[int, int, i
                 if batch.num_rows == 0:
                     continue
                 pid, X = arrays_of(batch, dims)
-                for cid, start, C in bc.value:
-                    u = hashed_uniform(pid, start, cid, step)
+                for cid, k, start, C in bc.value:
+                    u = hashed_uniform(pid, start, k, step)
                     if C is None:
                         key = u
                     else:

@@ -173,3 +173,13 @@ def test_assign_many_centres_matches_expressions(spark):
     d = np.sqrt(((X[:, None, :] - C[None, :, :]) ** 2).sum(2))
     assert [r.c for r in got] == list(d.argmin(1))
     assert np.allclose([r.d for r in got], d.min(1))
+
+
+def test_seeds_of_a_start_do_not_depend_on_the_other_starts(spark):
+    rng = np.random.default_rng(5)
+    rows = [(str(i), [float(x) for x in rng.normal(size=3)]) for i in range(200)]
+    points = kmeans.prepare_points(spark.createDataFrame(rows, "customer_id string, v array<double>"), "v")
+    alone = kmeans.kmeanspp_seeds(points, 3, [(0, 4, 7)])[0]
+    among = kmeans.kmeanspp_seeds(points, 3, [(0, 2, 7), (1, 4, 6), (2, 4, 7)])
+    assert np.array_equal(alone, among[2])
+    assert not np.array_equal(alone, among[1])
