@@ -36,6 +36,8 @@ _ENOUGH = 16
 _FREQUENT = 512
 #: N-grams of all texts compared in one go; larger groups are split into blocks.
 _BLOCK = 1_000_000
+#: What a text adds to its n-grams there: the pairs of many short texts take memory too.
+_TEXT = 200
 
 
 def ngram_sets(column: pa.Array, n: int = 5) -> list[np.ndarray]:
@@ -134,6 +136,44 @@ def spanning_links(n: int, a: np.ndarray, b: np.ndarray, linked=None) -> list[tu
     return links
 
 
+def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of 0 to n - 1 that each of them reaches over the pairs."""
+    group = np.arange(n)
+    while True:
+        least = group.copy()
+        np.minimum.at(least, a, group[b])
+        np.minimum.at(least, b, group[a])
+        least = least[least]
+        if (least == group).all():
+            return group
+        group = least
+
+
+def similar_pairs(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs (a, b) whose sets have at least ``percent`` in common, by exact comparison."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    ends = np.cumsum(sizes)
+    grams, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    marked = np.zeros(len(grams), bool)
+    similar = np.zeros(len(a), bool)
+    starts = np.flatnonzero(np.diff(a, prepend=-1))
+    for s, e in zip(starts.tolist(), [*starts[1:].tolist(), len(a)]):
+        x = a[s]
+        own = flat[ends[x] - sizes[x] : ends[x]]
+        marked[own] = True
+        # as many partners at a time as keep their n-grams within a block
+        for t in np.split(np.arange(s, e), np.flatnonzero(np.diff(np.cumsum(sizes[b[s:e]]) // _BLOCK)) + 1):
+            y = b[t]
+            until = np.cumsum(sizes[y])
+            at = np.arange(until[-1]) + np.repeat(ends[y] - until, sizes[y])
+            both = np.add.reduceat(marked[flat[at]], until - sizes[y], dtype=np.int64)
+            similar[t] = 100 * both >= percent * (sizes[x] + sizes[y] - both)
+        marked[own] = False
+    return a[similar], b[similar]
+
+
 def _signatures(batches, n: int, percent: int):
     for batch in batches:
         sets = ngram_sets(batch.column(2), n)
@@ -188,17 +228,19 @@ def _blocks(members: DataFrame) -> DataFrame:
     """Add the task that compares each (node, component, size); members of large groups get several.
 
     A large group is cut into bands of sizes, which only need their neighbours,
-    and a large band into blocks, of which every two meet.
+    and a large band into blocks, of which every two meet. ``side`` tells the two
+    blocks of a task apart (1 and 2): only pairs across them belong to it. It is 0
+    where all pairs do, so that each pair belongs to one task.
     """
     parts = 4 * shuffle_partitions(members.sparkSession)
     banded = members.withColumn("band", F.floor(F.log(F.col("size")) / F.log(F.lit(1.26))).cast("int"))
-    bands = banded.groupBy("component", "band").agg(F.sum("size").alias("weight"))
+    bands = banded.groupBy("component", "band").agg(F.sum(F.col("size") + _TEXT).alias("weight"))
     total = bands.groupBy("component").agg(F.sum("weight").alias("weight"))
     small = total.where(F.col("weight") <= _BLOCK).select("component")
     large = bands.join(total.where(F.col("weight") > _BLOCK).select("component"), "component")
     large = stable(large.select("component", "band", F.ceil(F.col("weight") / (_BLOCK / 2)).alias("blocks")))
     whole = members.join(small, "component").select(
-        "node", "component", F.pmod(F.xxhash64("component"), F.lit(parts)).cast("string").alias("task")
+        "node", "component", F.pmod(F.xxhash64("component"), F.lit(parts)).cast("string").alias("task"), F.lit(0).alias("side")
     )
     mine = banded.join(large, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     other = large.select("component", F.col("band").alias("to"), F.col("blocks").alias("there"))
@@ -206,13 +248,17 @@ def _blocks(members: DataFrame) -> DataFrame:
     met = met.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("there") - 1)))
     here, there = F.struct("band", "block"), F.struct(F.col("to").alias("band"), F.col("with").alias("block"))
     pair = F.struct(F.col("component"), F.least(here, there), F.greatest(here, there))
-    return whole.unionByName(met.select("node", "component", F.to_json(pair).alias("task")).distinct())
+    side = F.when(here == there, 0).when(here < there, 1).otherwise(2).alias("side")
+    return whole.unionByName(met.select("node", "component", F.to_json(pair).alias("task"), side).distinct())
 
 
 def similar_texts(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, count: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The nodes of all rows (key, hash, node, size), and links (a, b) that connect all similar nodes.
+    """The nodes of all rows (key, hash, node, size), and (a, b, links) that connect all similar nodes.
+
+    ``links`` over all rows of a node ``a`` add up to the number of nodes similar
+    to it. Without ``count`` they don't: pairs already connected are not compared.
 
     Two texts are similar when their sets of word ``n``-grams have at least
     ``percent`` in common of what either has. ``hash`` tells rows of one key apart
@@ -243,7 +289,8 @@ def similar_texts(
         fresh = np.flatnonzero(np.diff(node, prepend=node[:1] - 1))
         table, group, node = table.take(pa.array(fresh)), group[fresh], node[fresh]
         starts = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
-        links = []
+        side = np.asarray(table["side"])
+        near, least, links = [], [], []
         for s, e in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
             sets = ngram_sets(table["text"].slice(s, e - s), n)
             sizes = np.array([len(x) for x in sets])
@@ -252,32 +299,45 @@ def similar_texts(
                 both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
                 return 100 * both >= percent * (sizes[x] + sizes[y] - both)
 
-            pairs = tree_pairs(sizes, np.array([bitmap(x) for x in sets]), percent)
-            links += [(s + x, s + y) for x, y in spanning_links(e - s, *pairs, linked)]
-        pairs = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+            a, b = tree_pairs(sizes, np.array([bitmap(x) for x in sets]), percent)
+            mine = (side[s + a] != side[s + b]) | (side[s + a] == 0)
+            a, b = a[mine], b[mine]
+            if count:
+                a, b = similar_pairs(sets, a, b, percent)
+            else:
+                a, b = np.array(spanning_links(e - s, a, b, linked), np.int64).reshape(-1, 2).T
+            degree = np.bincount(a, minlength=e - s) + np.bincount(b, minlength=e - s)
+            found = np.flatnonzero(degree)
+            near.append(s + found)
+            least.append(s + connected(e - s, a, b)[found])
+            links.append(degree[found])
+        near, least, links = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (near, least, links))
+        return pa.table({"a": node[near], "b": node[least], "links": links})
 
     # one row stands for each node and fetches its text
     where = nodes.select("node", "key", "hash").join(tasks, "node")
     found = where.join(rows, (where["hash"] == rows["hash"]) & where["key"].eqNullSafe(rows["key"]))
-    links = found.select("task", "component", "node", "text").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+    found = found.select("task", "side", "component", "node", "text")
+    links = found.groupBy("task").applyInArrow(compare, "a bigint, b bigint, links bigint")
     return signed.select("key", "hash", "node", "size"), links
 
 
 def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, count: bool = True
 ) -> DataFrame:
     """One row (key, hash, size, component, links) per row of ``docs``.
 
     ``component`` is the smallest key that can be reached over similar texts,
-    ``links`` the number of links that hold the text's own copies to others.
+    ``links`` the number of different texts similar to the row's own (texts with
+    the same n-grams are one). Where only the groups matter, ``count=False`` saves
+    comparing texts that others already connect; ``links`` is then null.
     """
-    signed, links = similar_texts(docs, key, text, n, percent)
+    signed, links = similar_texts(docs, key, text, n, percent, count)
     links = stable(links)
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    ends = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     group = components(links).join(ends, "node")
     labelled = signed.join(group, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    labelled = labelled.withColumn("links", F.coalesce("links", F.lit(0)))
+    labelled = labelled.withColumn("links", F.coalesce("links", F.lit(0)) if count else F.lit(None).cast("long"))
     alone = F.col("size") == 0
     least = labelled.where(~alone).groupBy("label").agg(F.min("key").alias("component"))
     return (

@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without words have no duplicates. Of rows that repeat a doc_id with
     its text one stays; a null doc_id comes after all others.
     """
-    found = near_duplicates(docs.select("doc_id", "text"))
+    found = near_duplicates(docs.select("doc_id", "text"), count=False)
     first = F.struct(F.col("key").isNull(), "key", "hash")
     kept = found.where("size > 0").groupBy("component").agg(F.min(first).alias("first"))
     kept = kept.select("first.key", "first.hash")

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from clientlens.llm import jaccard_join
 from clientlens.llm.chunk_dedup import remove_repeated_chunks
 from clientlens.llm.components import components
 from clientlens.llm.jaccard_join import near_duplicates, spanning_links, tree_pairs
@@ -37,6 +38,22 @@ def test_near_duplicates_equal_brute_force(docs):
     assert sorted((str(r["key"]), r["size"], r["component"]) for r in found) == expected
 
 
+@pytest.mark.parametrize("block", [1_000_000, 3_000])
+def test_links_count_every_similar_text(spark, monkeypatch, block):
+    import random
+
+    monkeypatch.setattr(jaccard_join, "_BLOCK", block)
+    rng = random.Random(8)
+    base = words(rng, 120)
+    texts = [" ".join(base[:i] + [f"other{i}"] + base[i + 1 :]) for i in range(0, 120, 6)]
+    texts += [" ".join(base[:n]) for n in (70, 85, 100)] + [texts[0], " ".join(words(rng, 50))]
+    sets = [shingles(t) for t in texts]
+    expected = [len({frozenset(b) for b in sets if a != b and 100 * len(a & b) >= 80 * len(a | b)}) for a in sets]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [r["links"] for r in found.orderBy("key").collect()] == expected
+    assert max(expected) > 19
+
+
 def test_signature_tree_keeps_every_similar_pair():
     import random
 
