@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from clientlens.operators import density, evaluation, kmeans, mixture, neighbors, ranking, ward
+from clientlens.plans.clustering import choose_eps
 
 
 def _frame(spark, X, labels=None):
@@ -183,3 +184,12 @@ def test_seeds_of_a_start_do_not_depend_on_the_other_starts(spark):
     among = kmeans.kmeanspp_seeds(points, 3, [(0, 2, 7), (1, 4, 6), (2, 4, 7)])
     assert np.array_equal(alone, among[2])
     assert not np.array_equal(alone, among[1])
+
+
+@pytest.mark.parametrize("size", [1_000_000, 700, 3])
+def test_knee_radius_uses_every_distance(spark, size):
+    n = 30_001 if size > 3 else 200
+    for seed in range(2):
+        d = np.sort(np.random.default_rng(seed).lognormal(0, 0.7, n))
+        df = spark.createDataFrame([(float(x),) for x in d], "knn_distance double")
+        assert choose_eps(df, size=size) == d[kmeans.knee_index(list(d), "convex", "increasing")]
