@@ -165,6 +165,16 @@ def test_ward_micro_clusters_above_leaf_bound(spark):
     assert math.isclose(_ari(mine, [0] * 600 + [1] * 600), 1.0)
 
 
+def test_ward_is_exact_above_leaf_bound(spark):
+    X = np.random.default_rng(9).normal(size=(700, 3))
+    X[100:160] = X[0]
+    exact = ward.ward_linkage(X, np.ones(len(X)))
+    for k in (3, 8):
+        labels, tree = ward.ward_clusters(_frame(spark, X), "v", k, max_leaves=90)
+        assert np.allclose(tree.merges[:, 2:], exact.merges[-89:, 2:])
+        assert [r.ward_cluster for r in labels.orderBy("customer_id").collect()] == exact.cut(k).tolist()
+
+
 def test_assign_many_centres_matches_expressions(spark):
     rng = np.random.default_rng(12)
     X = rng.normal(size=(300, 6))
