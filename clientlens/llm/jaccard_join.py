@@ -325,9 +325,11 @@ def similar_texts(
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, count: bool = True
 ) -> DataFrame:
-    """One row (key, hash, size, component, links) per row of ``docs``.
+    """One row (key, hash, size, label, component, links) per row of ``docs``.
 
-    ``component`` is the smallest key that can be reached over similar texts,
+    ``label`` is the same for all texts that can be reached over similar ones, and
+    for no others. ``component`` is the smallest key among them, which groups may
+    share if keys are null or repeated,
     ``links`` the number of different texts similar to the row's own (texts with
     the same n-grams are one). Where only the groups matter, ``count=False`` saves
     comparing texts that others already connect; ``links`` is then null.
@@ -343,6 +345,6 @@ def near_duplicates(
     return (
         labelled.where(~alone)
         .join(least, "label")
-        .select("key", "hash", "size", "component", "links")
-        .unionByName(labelled.where(alone).select("key", "hash", "size", F.col("key").alias("component"), "links"))
+        .select("key", "hash", "size", "label", "component", "links")
+        .unionByName(labelled.where(alone).select("key", "hash", "size", "label", F.col("key").alias("component"), "links"))
     )

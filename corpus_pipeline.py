@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     found = near_duplicates(docs.select("doc_id", "text"), count=False)
     first = F.struct(F.col("key").isNull(), "key", "hash")
-    kept = found.where("size > 0").groupBy("component").agg(F.min(first).alias("first"))
+    kept = found.where("size > 0").groupBy("label").agg(F.min(first).alias("first"))
     kept = kept.select("first.key", "first.hash")
     columns = _columns(docs)
     rows = docs.withColumn("__hash", F.xxhash64("text"))
