@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.llm.chunk_dedup import remove_repeated_chunks
 from clientlens.llm.decontamination import index_items, split_answer, with_leaks
 from clientlens.llm.jaccard_join import near_duplicates
 from clientlens.llm.language import fit_languages, with_language
+from clientlens.llm.licenses import PHRASES, TEXTS, Notice, index_notices, with_license_notices
 from clientlens.llm.mixing import cycled_weights, mix_sources
 from clientlens.llm.nearest import nearest
 from clientlens.llm.quality import fit_quality, with_quality
@@ -146,3 +147,30 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("removal.runs").alias("n_spans"),
         F.sha2("removal.kept", 256).alias("kept_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where it names three common ones by their usual phrase."""
+    usual = [
+        Notice("mit", "under the MIT License", 1),
+        Notice("apache-2", "Apache License, Version 2", 1),
+        Notice("cc-by-nc", "CC BY-NC", 1),
+    ]
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    index = index_notices(docs, [*usual, *PHRASES, *TEXTS])
+    found = with_license_notices(docs, index).select("doc_id", "licenses.*")
+    found = found.withColumn("usual", F.filter("matches", lambda m: m.notice < len(usual)))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
+
+    return found.select(
+        "doc_id",
+        F.col("words").alias("n_words"),
+        F.size("usual").cast("long").alias("n_base"),
+        F.array_min("usual.word").alias("first_word"),
+        F.array_max("usual.word").alias("last_word"),
+        labels("usual").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.share"), F.lit(0.0)).alias("score"),
+    )
