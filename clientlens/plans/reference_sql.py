@@ -1212,3 +1212,50 @@ REFERENCE_SQL.update(
         "cross_sell_recommendations": CROSS_SELL_RECOMMENDATIONS,
     }
 )
+
+
+def _segments_at(date: str) -> str:
+    """Nine-rule segments as of a date, from what was known before it."""
+    end = f"TIMESTAMP '{date} 00:00:00'"
+    known = RFM_SEGMENTS_9.replace(SNAPSHOT, end).replace("FROM order_lines", f"FROM order_lines WHERE order_ts < {end}")
+    for name in ("p", "p2"):
+        known = known.replace(f"FROM profiles {name} ", f"FROM (SELECT * FROM profiles WHERE signup_date < {end}) {name} ")
+        known = known.replace(f"FROM profiles {name}\n", f"FROM (SELECT * FROM profiles WHERE signup_date < {end}) {name}\n")
+    return f"SELECT DATE '{date}' AS date, customer_id, Monetary, RFM_Segment FROM ({known})"
+
+
+_QUARTER_ENDS = ["2024-03-31", "2024-06-30", "2024-09-30", "2024-12-31"]
+
+SEGMENT_MIGRATION = f"""
+WITH placed AS ({" UNION ALL ".join(_segments_at(d) for d in _QUARTER_ENDS)}),
+dates AS (SELECT date AS from_date, lead(date) OVER (ORDER BY date) AS to_date FROM (SELECT DISTINCT date FROM placed)),
+moves AS (
+  SELECT d.from_date, d.to_date, f.RFM_Segment AS from_segment, t.RFM_Segment AS to_segment, count(*) AS customers,
+         {esum("t.Monetary", 2)} AS revenue
+  FROM placed t JOIN dates d ON t.date = d.to_date
+  LEFT JOIN placed f ON f.customer_id = t.customer_id AND f.date = d.from_date GROUP BY ALL
+)
+SELECT *, 100.0::DOUBLE * customers / sum(customers) OVER (PARTITION BY from_date, from_segment) AS pct FROM moves"""
+
+CAMPAIGN_ATTRIBUTION = f"""
+WITH seg AS ({RFM_SEGMENTS_9}),
+{MATCHED_LINES.strip()}, {GROSS_LINES.strip()},
+orders AS (
+  SELECT customer_id, order_id, min(order_ts) AS at, coalesce(sum(line_total), 0) AS revenue
+  FROM gross WHERE customer_id IN (SELECT customer_id FROM profiles) GROUP BY ALL
+),
+channels(type, contact_channel) AS (
+  VALUES ('email opened', 'Email'), ('email clicked', 'Email'), ('sms delivered', 'SMS'), ('sms clicked', 'SMS'),
+         ('push notification opened', 'Push')
+),
+contacts AS (
+  SELECT a.customer_id, a.activity_ts AS at, max_by({{'channel': c.contact_channel, 'campaign': a.campaign}}, a.activity_id) AS contact
+  FROM activities a JOIN channels c ON lower(trim(a.activity_type)) = c.type GROUP BY ALL
+)
+SELECT s.RFM_Segment, c.contact.channel AS contact_channel, c.contact.campaign AS campaign, count(*) AS orders,
+  count(DISTINCT o.customer_id) AS customers, sum(o.revenue)::DECIMAL(18,2) AS revenue
+FROM orders o JOIN seg s ON o.customer_id = s.customer_id
+ASOF LEFT JOIN contacts c ON o.customer_id = c.customer_id AND o.at >= c.at
+GROUP BY ALL"""
+
+REFERENCE_SQL.update({"segment_migration": SEGMENT_MIGRATION, "campaign_attribution": CAMPAIGN_ATTRIBUTION})

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions import exact_mean, exact_sum, round_half_even
-from clientlens.operators import ranking, statistics
+from clientlens.operators import attribution, migration, ranking, statistics
 from clientlens.operators.evaluation import agreement_values
 from clientlens.plans.model import shared_model
+from clientlens.sources.outputs import output_dir, write_table
+
+#: Dates between which customers are followed.
+QUARTER_ENDS = ["2024-03-31", "2024-06-30", "2024-09-30", "2024-12-31"]
 
 
 def quantile_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +98,23 @@ def rfm_variant_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(ari).cast("double").alias("adjusted_rand"),
         F.lit(nmi).cast("double").alias("normalized_mutual_info"),
     )
+
+
+def segment_migration(
+    spark: SparkSession, source_dir: str, dates: Sequence[str] = QUARTER_ENDS, out_dir: str | None = None
+) -> DataFrame:
+    """How many customers moved from which nine-rule segment to which, between consecutive dates.
+
+    Every customer's segment at each date is kept as a table under the output folder.
+    """
+    m = shared_model(spark, source_dir)
+    target = os.path.join(out_dir or output_dir(spark, "segment_migration"), "segments")
+    write_table(migration.segments_at(m.sources.profiles, m.gross_lines, dates), target)
+    return migration.migration_report(spark.read.parquet(target), dates)
+
+
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and revenue per segment, channel and campaign, each order credited to the last contact before it."""
+    m = shared_model(spark, source_dir)
+    orders = attribution.credited_orders(m.gross_lines, m.sources.activities)
+    return attribution.attribution_report(orders, m.rfm_nine)
