@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.operators import quality
-from clientlens.sources.tables import Sources
 from clientlens.sources.outputs import output_dir, write_table
+from clientlens.sources.tables import Sources, read_stored
 
 SOURCE_NAMES = ["profiles", "order_lines", "activities"]
 
@@ -18,9 +18,13 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: s.table(name) for name in SOURCE_NAMES}
 
 
+def _stored(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_stored(spark, source_dir, name) for name in SOURCE_NAMES}
+
+
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null count of every column of the three sources, with row and column counts."""
-    return quality.null_profile(_sources(spark, source_dir))
+    """Null count of every stored column of the three sources, with row and column counts."""
+    return quality.null_profile(_stored(spark, source_dir))
 
 
 def key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def validate_sources(spark: SparkSession, source_dir: str, report_dir: str | Non
     """
     src = _sources(spark, source_dir)
     target = report_dir or output_dir(spark, "validation")
-    report = quality.validate_sources(src)
+    report = quality.validate_sources(_stored(spark, source_dir))
     write_table(report, os.path.join(target, "validation_report"))
     write_table(quality.numeric_ranges(src), os.path.join(target, "numeric_ranges"))
     return spark.read.parquet(os.path.join(target, "validation_report"))

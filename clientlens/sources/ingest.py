@@ -1,9 +1,10 @@
 """Loading raw exports into typed tables, each record once, safely re-runnable.
 
-A load reads the export with its declared schema (failing on a missing or
+A load reads the exports with their declared schema (failing on a missing or
 mistyped column), keeps distinct rows, drops rows already in the table and
 appends the rest. Spark commits an append as a whole, so re-running a load or
-retrying it after a failure never duplicates a record.
+retrying it after a failure never duplicates a record. Files that a finished load
+has taken in are not read again; a replaced one starts the table anew.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clientlens.sources.outputs import job_dir, path_exists
+from clientlens.sources.outputs import Resumed, path_exists
 from clientlens.sources.schemas import ACTIVITIES, ORDER_LINES, ROW_KEYS
 from clientlens.sources.tables import read_typed, table_path
 
 
 def load_into(
-    spark: SparkSession, export_path: str, table: str, schema: T.StructType, key: list[str], name: str
+    spark: SparkSession, export_path: str | list[str], table: str, schema: T.StructType, key: list[str], name: str
 ) -> DataFrame:
     """Append the export's new distinct rows to the Parquet table at ``table``; return the table."""
     incoming = read_typed(spark, export_path, schema, name).distinct()
@@ -32,13 +33,23 @@ def load_into(
     return spark.read.schema(schema).parquet(table)
 
 
+def _ingest(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, table: str | None) -> DataFrame:
+    export = table_path(source_dir, name)
+    if table:
+        return load_into(spark, export, table, schema, ROW_KEYS[name], name)
+    run = Resumed(spark, name, export)
+    target = run.folder("table")
+    if run.new_files or not path_exists(spark, target):
+        load_into(spark, run.new_files or export, target, schema, ROW_KEYS[name], name)
+        run.finish()
+    return spark.read.schema(schema).parquet(target)
+
+
 def ingest_order_lines(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Typed order-line table with every line once."""
-    target = table or job_dir(spark, "order_lines", source_dir)
-    return load_into(spark, table_path(source_dir, "order_lines"), target, ORDER_LINES, ROW_KEYS["order_lines"], "order_lines")
+    return _ingest(spark, source_dir, "order_lines", ORDER_LINES, table)
 
 
 def ingest_activities(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Typed activity table with every activity once (long details text kept whole)."""
-    target = table or job_dir(spark, "activities", source_dir)
-    return load_into(spark, table_path(source_dir, "activities"), target, ACTIVITIES, ROW_KEYS["activities"], "activities")
+    return _ingest(spark, source_dir, "activities", ACTIVITIES, table)

@@ -25,13 +25,63 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """The lasting folder of one job over one source, where a later call resumes.
+#: Export files that a job has started on, and whether it has taken them in.
+_FILES = "path string, size long, modified long, done boolean"
 
-    It lies under the same root as other outputs and is named by the source's path.
+
+def export_files(spark: SparkSession, exports: str) -> set[tuple[str, int, int]]:
+    """(path, size, modification time) of every data file that a path or pattern names."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(exports)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = set()
+    for place in fs.globStatus(pattern) or []:
+        files = fs.listFiles(place.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return found
+
+
+class Resumed:
+    """The lasting folder of one job over the exports of one place, where a later call goes on.
+
+    The folder is named by the exports' path and remembers which files the job took
+    in. When one of those has been replaced or removed, what was built from it no
+    longer holds: the job then starts anew in the next folder. Earlier ones stay.
     """
-    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(os.path.dirname(output_dir(spark, job)), f"{job}-of-{name}")
+
+    def __init__(self, spark: SparkSession, job: str, exports: str):
+        self.spark = spark
+        name = hashlib.sha256(exports.encode()).hexdigest()[:12]
+        root = os.path.join(os.path.dirname(output_dir(spark, job)), f"{job}-of-{name}")
+        there, number, known = export_files(spark, exports), 0, []
+        while path_exists(spark, os.path.join(root, f"run-{number}", "files")):
+            known = spark.read.schema(_FILES).parquet(os.path.join(root, f"run-{number}", "files")).collect()
+            if {tuple(f)[:3] for f in known} <= there:
+                break
+            number, known = number + 1, []
+        self.path = os.path.join(root, f"run-{number}")
+        self._new = sorted(there - {tuple(f)[:3] for f in known if f["done"]})
+        self._note(False)
+
+    @property
+    def new_files(self) -> list[str]:
+        """Paths of the files that no finished run has taken in."""
+        return [path for path, *_ in self._new]
+
+    def folder(self, *names: str) -> str:
+        return os.path.join(self.path, *names)
+
+    def finish(self) -> None:
+        """Remember that the new files are taken in."""
+        self._note(True)
+
+    def _note(self, done: bool) -> None:
+        if self._new:
+            rows = self.spark.createDataFrame([(*file, done) for file in self._new], _FILES)
+            rows.coalesce(1).write.mode("append").parquet(self.folder("files"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -46,17 +46,25 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_typed(
-    spark: SparkSession, path: str, schema: T.StructType, name: str = "source"
+    spark: SparkSession, path: str | list[str], schema: T.StructType, name: str = "source"
 ) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the stored schema."""
-    stored = spark.read.parquet(path).schema
+    """Read Parquet at ``path`` (or several) with ``schema`` after checking the stored schema."""
+    paths = [path] if isinstance(path, str) else path
+    stored = spark.read.parquet(*paths).schema
     check_schema(stored, schema, name)
     stored_types = {f.name: f.dataType for f in stored.fields}
     needs_cast = any(stored_types[f.name] != f.dataType for f in schema.fields)
     if needs_cast:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(*paths)
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """An export with all columns that it has, undeclared ones too, once the declared ones are checked."""
+    stored = spark.read.parquet(table_path(source_dir, name))
+    check_schema(stored.schema, SCHEMAS[name], name)
+    return stored
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientlens.functions import round_half_even
-from clientlens.sources.outputs import job_dir, read_latest
+from clientlens.sources.outputs import Resumed, read_latest
 from clientlens.sources.schemas import ACTIVITIES
 from clientlens.streaming.results import upsert_writer
 
@@ -72,7 +72,8 @@ def run_activity_stream(
 
 def activity_stream_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement totals per customer from the activity exports of ``source_dir``, streamed."""
-    root = job_dir(spark, "activity_stream", source_dir)
-    return run_activity_stream(
-        spark, os.path.join(source_dir, "activities*.parquet"), os.path.join(root, "results"), os.path.join(root, "checkpoint")
-    )
+    exports = os.path.join(source_dir, "activities*.parquet")
+    run = Resumed(spark, "activity_stream", exports)
+    found = run_activity_stream(spark, exports, run.folder("results"), run.folder("checkpoint"))
+    run.finish()
+    return found

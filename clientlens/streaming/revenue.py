@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientlens.functions import round_half_even
-from clientlens.sources.outputs import job_dir, read_latest
+from clientlens.sources.outputs import Resumed, read_latest
 from clientlens.sources.schemas import ORDER_LINES
 from clientlens.streaming.results import upsert_writer
 
@@ -71,7 +71,8 @@ def run_revenue_stream(
 
 def daily_channel_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per order day and channel from the order-line exports of ``source_dir``, streamed."""
-    root = job_dir(spark, "revenue_stream", source_dir)
-    return run_revenue_stream(
-        spark, os.path.join(source_dir, "order_lines*.parquet"), os.path.join(root, "results"), os.path.join(root, "checkpoint")
-    )
+    exports = os.path.join(source_dir, "order_lines*.parquet")
+    run = Resumed(spark, "revenue_stream", exports)
+    found = run_revenue_stream(spark, exports, run.folder("results"), run.folder("checkpoint"))
+    run.finish()
+    return found

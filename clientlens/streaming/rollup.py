@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientlens.session import stable
-from clientlens.sources.outputs import job_dir, latest_version, path_exists, read_latest, read_version, write_version
+from clientlens.sources.outputs import Resumed, latest_version, path_exists, read_latest, read_version, write_version
 from clientlens.sources.schemas import ORDER_LINES
 from clientlens.streaming.revenue import gross_amount
 
@@ -127,10 +127,11 @@ def run_incremental_rollup(
 
 def incremental_transaction_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order totals per customer kept incrementally from the order-line exports of ``source_dir``."""
-    root = job_dir(spark, "incremental_rollup", source_dir)
-    return run_incremental_rollup(
-        spark, os.path.join(source_dir, "order_lines*.parquet"), os.path.join(root, "state"), os.path.join(root, "checkpoint")
-    )
+    exports = os.path.join(source_dir, "order_lines*.parquet")
+    run = Resumed(spark, "incremental_rollup", exports)
+    found = run_incremental_rollup(spark, exports, run.folder("state"), run.folder("checkpoint"))
+    run.finish()
+    return found
 
 
 def batch_totals(order_lines: DataFrame) -> DataFrame:

@@ -91,3 +91,67 @@ def test_revenue_stream_late_lines_update_their_day(spark, odd):
 
     assert_same(out, duck(odd), DAILY_CHANNEL_REVENUE_STREAM)
     assert out.where(F.col("channel").isNull()).count() > 0
+
+
+def _write_export(folder, name, table, time):
+    path = os.path.join(folder, f"{name}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (time, time))
+
+
+def test_replaced_exports_are_built_anew(spark, odd):
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    lines, acts = (pq.read_table(table_path(odd, name)) for name in ("order_lines", "activities"))
+    jobs = {
+        "ingest_order_lines": ingest.ingest_order_lines,
+        "ingest_activities": ingest.ingest_activities,
+        "incremental_transaction_rollup": rollup.incremental_transaction_rollup,
+        "activity_stream_engagement": engagement.activity_stream_engagement,
+        "daily_channel_revenue_stream": revenue.daily_channel_revenue_stream,
+    }
+    from clientlens.plans.reference_sql import REFERENCE_SQL
+
+    for time, part in ((1_700_000_000, slice(0, 300)), (1_700_000_900, slice(200, 650))):
+        _write_export(folder, "order_lines", lines.slice(part.start, part.stop - part.start), time)
+        _write_export(folder, "activities", acts.slice(part.start, part.stop - part.start), time)
+        for _ in range(2):  # the second call finds nothing new
+            for name, job in jobs.items():
+                assert_same(job(spark, folder), duck(folder), REFERENCE_SQL[name])
+
+
+def test_late_and_replayed_changes_do_not_undo_newer_ones(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="late-"), "table")
+    profiles = [("a", "old", "x"), ("b", "old", "y"), ("c", "old", "z")]
+    known = spark.createDataFrame(profiles, "customer_id string, city string, region string")
+    others = [f for f in changes.PROFILES.fields if f.name not in known.columns]
+    known = known.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in others])
+    changes.write_version(known.select(*[f.name for f in changes.PROFILES.fields]), table, 0)
+
+    def merge(*rows):
+        feed = spark.createDataFrame(rows, "change_id long, customer_id string, changed_at string, op string, city string")
+        feed = feed.withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
+        missing = [f for f in PROFILE_CHANGES.fields if f.name not in feed.columns]
+        feed = feed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+        found = changes.merge_changes_in_place(spark, table, feed)
+        return {r["customer_id"]: (r["city"], r["region"]) for r in found.collect()}
+
+    early = [(1, "a", "2025-01-01", "upsert", "first"), (2, "b", "2025-01-01", "upsert", "first")]
+    merge(*early)
+    now = merge((3, "a", "2025-01-03", "upsert", "second"), (4, "b", "2025-01-03", "delete", None))
+    assert now == {"a": ("second", "x"), "c": ("old", "z")}
+    assert merge(*early, (5, "b", "2025-01-02", "upsert", "late")) == now
+    # an account that comes back has its other fields again
+    assert merge((6, "b", "2025-01-04", "upsert", "back")) == now | {"b": ("back", "y")}
+
+
+def test_null_profile_reports_undeclared_columns(spark, odd):
+    from clientlens.plans import quality
+
+    folder = tempfile.mkdtemp(prefix="wider-")
+    for name in quality.SOURCE_NAMES:
+        table = pq.read_table(table_path(odd, name)).slice(0, 50)
+        pq.write_table(table.append_column("added", [[None] * 20 + [1] * 30]), os.path.join(folder, f"{name}.parquet"))
+    found = {(r["source"], r["column_name"]): r for r in quality.null_profile(spark, folder).collect()}
+    assert found["profiles", "added"]["nulls"] == 20
+    assert found["profiles", "added"]["columns"] == 15
+    assert quality.validate_sources(spark, folder).where("source = 'profiles' AND columns = 15").count() == 1
