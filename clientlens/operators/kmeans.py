@@ -27,15 +27,12 @@ from clientlens.session import ensure_python_package, stable
 
 @dataclass
 class KMeansResult:
-    config: int
     k: int
     start: int
     centres: np.ndarray
     inertia: float
     iterations: int
-    converged: bool
     sizes: list = field(default_factory=list)
-    start_index: int = 0
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -136,16 +133,14 @@ def lloyd(
     points: DataFrame,
     dims: int,
     initial: dict[int, np.ndarray],
-    max_iter: int = 300,
+    max_iter: int = 5_000,
     tol: float = 1e-9,
-    shift_tol: float | None = None,
-) -> dict[int, tuple[np.ndarray, float, int, bool, np.ndarray]]:
+) -> dict[int, tuple[np.ndarray, float, int, np.ndarray]]:
     """Run Lloyd iterations for every configuration until its centres stop moving.
 
-    With ``shift_tol`` a configuration stops once the summed squared centre
-    shift is at most that value (the usual tolerance); otherwise it stops only
-    at a fixed point, where every point's label is that of its nearest mean.
-    Returns {config: (centres, inertia, iterations, converged, sizes)}; the
+    That is a fixed point, where every point's label is that of its nearest
+    mean. A configuration that hasn't reached one after ``max_iter`` iterations
+    is an error. Returns {config: (centres, inertia, iterations, sizes)}; the
     inertia is measured against the returned centres.
     """
     spark = points.sparkSession
@@ -235,13 +230,11 @@ def lloyd(
                 elif far is not None and not far_used:
                     new[j] = far[2:].copy()
                     far_used = True
-            if shift_tol is not None:
-                converged = float(((new - C) ** 2).sum()) <= shift_tol
-            else:
-                shift = float(np.max(np.abs(new - C))) if k else 0.0
-                converged = shift <= tol * (1.0 + float(np.max(np.abs(C))))
-            if converged or it >= max_iter:
-                done[cid] = (C if converged else new, inertia, it, converged, sizes)
+            shift = float(np.max(np.abs(new - C))) if k else 0.0
+            if shift <= tol * (1.0 + float(np.max(np.abs(C)))):
+                done[cid] = (C, inertia, it, sizes)
+            elif it >= max_iter:
+                raise ArithmeticError(f"the centres of k = {k} still move after {max_iter} iterations")
             state[cid] = new
     return done
 
@@ -256,60 +249,32 @@ def fit_many(
     df: DataFrame,
     vec: str,
     ks: list[int],
-    n_init: int,
+    starts: range,
     seed: int = 42,
-    max_iter: int = 300,
     id_col: str = "customer_id",
     points: DataFrame | None = None,
-    tol: float = 1e-4,
-    refine_starts: list[int] | None = None,
 ) -> list[KMeansResult]:
-    """Fit n_init k-means++ starts for every k in ``ks``, all configurations together.
-
-    Starts stop when their squared centre shift falls to ``tol`` times the
-    mean feature variance. Then, for each k, the best of the first s starts,
-    for every s in ``refine_starts`` (default: all starts), continues to an
-    exact fixed point, so its labels are those of its nearest means. Start i
-    of k is the same whatever n_init is, so the best of the first 15 of 25
-    starts is a 15-start fit.
+    """Fit the numbered k-means++ ``starts`` for every k in ``ks``, all configurations together.
+
+    Every start runs to its fixed point before any is compared, so none of them
+    can end better than the best. Start i of k is the same whatever else is
+    fitted, so starts may be added later.
     """
     dims = vector_size(df, vec)
     pts = points if points is not None else prepare_points(df, vec, id_col)
-    configs = []
-    for k in ks:
-        for s in range(n_init):
-            configs.append((len(configs), k, seed * 1_000_003 + s, s))
-    seeds = kmeanspp_seeds(pts, dims, [(cid, k, start) for cid, k, start, _ in configs])
-    variance = float(np.mean(_feature_variances(pts, dims)))
-    fitted = lloyd(pts, dims, seeds, max_iter=max_iter, shift_tol=tol * variance)
+    configs = [(i, k, seed * 1_000_003 + s) for i, (k, s) in enumerate((k, s) for k in ks for s in starts)]
+    fitted = lloyd(pts, dims, kmeanspp_seeds(pts, dims, configs))
     out = []
-    for cid, k, start, index in configs:
-        C, inertia, iters, conv, sizes = fitted[cid]
-        out.append(KMeansResult(cid, k, start, C, inertia, iters, conv, list(sizes), index))
-    chosen: dict[int, KMeansResult] = {}
-    for s_max in refine_starts or [n_init]:
-        for r in best_per_k([r for r in out if r.start_index < s_max]).values():
-            chosen[r.config] = r
-    refined = lloyd(pts, dims, {cid: r.centres for cid, r in chosen.items()}, max_iter=max_iter)
-    for r in out:
-        if r.config in refined:
-            C, inertia, iters, conv, sizes = refined[r.config]
-            r.centres, r.inertia, r.iterations, r.converged, r.sizes = C, inertia, r.iterations + iters, conv, list(sizes)
-        r.centres = order_centres(r.centres)
+    for cid, k, start in configs:
+        centres, inertia, iterations, sizes = fitted[cid]
+        out.append(KMeansResult(k, start, order_centres(centres), inertia, iterations, list(sizes)))
     return out
 
 
-def _feature_variances(points: DataFrame, dims: int) -> list[float]:
-    row = points.agg(*[F.var_pop(F.col("_v")[j]).alias(f"v{j}") for j in range(dims)]).first()
-    return [float(row[f"v{j}"] or 0.0) for j in range(dims)]
-
-
-def best_per_k(results: list[KMeansResult], starts: int | None = None) -> dict[int, KMeansResult]:
-    """Lowest inertia per k (among the first ``starts`` starts when given); ties to the earlier start."""
+def best_per_k(results: list[KMeansResult]) -> dict[int, KMeansResult]:
+    """Lowest inertia per k; ties to the earlier result."""
     best: dict[int, KMeansResult] = {}
     for r in results:
-        if starts is not None and r.start_index >= starts:
-            continue
         if r.k not in best or r.inertia < best[r.k].inertia - 1e-12:
             best[r.k] = r
     return best
@@ -317,7 +282,7 @@ def best_per_k(results: list[KMeansResult], starts: int | None = None) -> dict[i
 
 def fit_kmeans(df: DataFrame, vec: str, k: int, n_init: int = 25, seed: int = 42, id_col: str = "customer_id") -> KMeansResult:
     """Best of ``n_init`` k-means++ starts by within-cluster sum of squares."""
-    return best_per_k(fit_many(df, vec, [k], n_init, seed, id_col=id_col))[k]
+    return best_per_k(fit_many(df, vec, [k], range(n_init), seed, id_col=id_col))[k]
 
 
 # Above this many centre coordinates the nearest-centre search runs in an Arrow pass.

@@ -54,7 +54,6 @@ class GMMResult:
     params: GMMParams
     log_likelihood: float
     iterations: int
-    converged: bool
 
 
 def log_joint(X: np.ndarray, weights, means, inv_l, logdet) -> np.ndarray:
@@ -171,12 +170,15 @@ def fit_many(
     ks: list[int],
     n_init: int,
     seed: int = 42,
-    max_iter: int = 100,
+    max_iter: int = 5_000,
     tol: float = 1e-3,
     id_col: str = "customer_id",
     points: DataFrame | None = None,
 ) -> list[GMMResult]:
-    """EM for n_init starts of every k in ``ks``; convergence on the mean log-likelihood."""
+    """EM for n_init starts of every k in ``ks``, until the mean log-likelihood grows by less than ``tol``.
+
+    A start for which that isn't so after ``max_iter`` iterations is an error.
+    """
     dims = vector_size(df, vec)
     pts = points if points is not None else prepare_points(df, vec, id_col)
     configs = []
@@ -203,8 +205,10 @@ def fit_many(
             st, ll, n = stats[cid]
             k, start = meta[cid]
             mean_ll = ll / n
-            if abs(mean_ll - previous[cid]) < tol or it >= max_iter:
-                done[cid] = GMMResult(cid, k, start, params[cid], ll, it, abs(mean_ll - previous[cid]) < tol)
+            if abs(mean_ll - previous[cid]) < tol:
+                done[cid] = GMMResult(cid, k, start, params[cid], ll, it)
+            elif it >= max_iter:
+                raise ArithmeticError(f"a mixture of {k} components still improves after {max_iter} iterations")
             else:
                 previous[cid] = mean_ll
                 params[cid] = _params_from_stats(st, k, dims, n)

@@ -52,20 +52,14 @@ class ModelRun:
         return kmeans.prepare_points(self.points, "scaled")
 
     @cached_property
-    def sweep(self) -> tuple[list, dict]:
-        """Starts for every k of the sweep; the sweep scores the best of its first 15 starts per k.
-
-        The final model at the chosen k is the best of all 25 starts of that k,
-        fitted in the same passes.
-        """
-        results = kmeans.fit_many(
-            self.points, "scaled", SWEEP_K, FINAL_STARTS, points=self.prepared, refine_starts=[SWEEP_STARTS, FINAL_STARTS]
-        )
-        return results, kmeans.best_per_k(results, SWEEP_STARTS)
+    def sweep(self) -> dict[int, kmeans.KMeansResult]:
+        """The best of 15 starts for every k of the sweep."""
+        results = kmeans.fit_many(self.points, "scaled", SWEEP_K, range(SWEEP_STARTS), points=self.prepared)
+        return kmeans.best_per_k(results)
 
     @cached_property
     def sweep_table(self) -> DataFrame:
-        _, best = self.sweep
+        best = self.sweep
         ks = sorted(best)
         labelled = kmeans.assign_many(self.points, "scaled", {f"k{k}": best[k].centres for k in ks}).persist()
         sil = evaluation.silhouette_scores(labelled, "scaled", [f"k{k}" for k in ks])
@@ -101,8 +95,10 @@ class ModelRun:
 
     @cached_property
     def kmeans_model(self) -> kmeans.KMeansResult:
-        results, _ = self.sweep
-        return kmeans.best_per_k(results, FINAL_STARTS)[self.chosen_k]
+        """The best of 25 starts at the chosen k: those of the sweep and ten more."""
+        k, more = self.chosen_k, range(SWEEP_STARTS, FINAL_STARTS)
+        results = kmeans.fit_many(self.points, "scaled", [k], more, points=self.prepared)
+        return kmeans.best_per_k([self.sweep[k], *results])[k]
 
     @cached_property
     def kmeans_labels(self) -> DataFrame:
