@@ -4,7 +4,8 @@ A gear hash rolls over the bytes of every document, and a chunk ends where its
 value is the least of its surroundings. The limits depend on nearby content only,
 so a passage has the same chunks in every document whatever precedes it, and an
 insertion changes just the chunks around it. Chunks are compared by a 128-bit
-digest; each stays in the document with the smallest key and goes from the others.
+digest; each stays where it first occurs, by document key and place, and goes from
+everywhere else.
 """
 
 from __future__ import annotations
@@ -59,9 +60,10 @@ def _chunks(batches: exchange.Batches, reach: int) -> exchange.Batches:
         for row, data, bounds in texts.pieces(batch.column(2)):
             limits = chunk_limits(data, bounds, reach)
             starts, ends = limits[:-1], limits[1:]
-            long = ends - starts > reach
-            starts, ends = starts[long], ends[long]
             owner = np.searchsorted(bounds, starts, "right") - 1
+            # short chunks only count where they are a text's end, or a whole text
+            compared = (ends - starts > reach) | (ends == bounds[owner + 1])
+            starts, ends, owner = starts[compared], ends[compared], owner[compared]
             raw = memoryview(data)
             digests = b"".join(
                 hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())
@@ -76,48 +78,54 @@ def _chunks(batches: exchange.Batches, reach: int) -> exchange.Batches:
                     "start": (starts - bounds[owner]).astype(np.int32),
                     "end": (ends - bounds[owner]).astype(np.int32),
                     "first": np.full(len(starts), exchange.LAST_KEY),
+                    "gone": np.zeros(len(starts), bool),
                 }
             )
 
 
-def _firsts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Group of every chunk by digest, and the smallest document key of each chunk's group."""
+def _mark_repeated(table: pa.Table) -> pa.Table:
+    """Mark as ``gone`` every chunk that the table has at an earlier place, with the key of its ``first`` document."""
+    place = [np.asarray(table[c]) for c in ("start", "hash", "key")]
     digests = np.column_stack([np.asarray(table["digest"]), np.asarray(table["more"])]).view("u8,u8").ravel()
     _, group = np.unique(digests, return_inverse=True)
-    known = np.minimum(np.asarray(table["key"]), np.asarray(table["first"]))
-    return group, exchange.least_by(group, known, int(group.max(initial=-1)) + 1)[group]
+    order = np.lexsort([*place, group])
+    leader = order[np.searchsorted(group[order], group)]
+    # equal rows have their chunks at the same place, and keep them
+    again = np.any([column != column[leader] for column in place], axis=0)
+    gone = np.asarray(table["gone"])
+    first = np.where(gone, np.asarray(table["first"]), place[2][leader])
+    table = table.drop_columns(["first", "gone"])
+    return table.append_column("first", pa.array(first)).append_column("gone", pa.array(gone | again))
 
 
 def _settle(table: pa.Table) -> pa.Table:
-    """Chunks seen in an earlier document of the same task are decided; they needn't meet the others."""
-    _, first = _firsts(table)
-    decided = first < np.asarray(table["key"])
-    part = np.where(decided, texts.mix(np.asarray(table["hash"]).view(np.uint64)), np.asarray(table["digest"]))
-    table = table.set_column(table.schema.get_field_index("first"), "first", pa.array(np.where(decided, first, exchange.LAST_KEY)))
+    """Chunks that the same task has at an earlier place are decided; they needn't meet the others."""
+    table = _mark_repeated(table)
+    spread = texts.mix(np.asarray(table["hash"]).view(np.uint64))
+    part = np.where(np.asarray(table["gone"]), spread, np.asarray(table["digest"]))
     return table.append_column("part", pa.array(part))
 
 
 def _decide(table: pa.Table) -> pa.Table:
-    _, first = _firsts(table)
-    gone = pa.array(first < np.asarray(table["key"]))
-    table = table.set_column(table.schema.get_field_index("first"), "first", pa.array(first))
-    return table.select(["key", "hash", "start", "end", "first"]).filter(gone)
+    table = _mark_repeated(table)
+    return table.filter(table["gone"]).select(["key", "hash", "start", "end", "first"])
 
 
 def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 32) -> DataFrame:
-    """Every chunk that also occurs in a document with a smaller key: (key, hash, start, end, first).
+    """Every chunk that also occurs at an earlier place: (key, hash, start, end, first).
 
-    ``start`` and ``end`` are UTF-8 bytes, ``first`` is an earlier key that has
-    the chunk (and may itself lose it to a still earlier one), and ``hash`` tells rows of one key apart by their text. Chunks of
-    at most ``reach`` bytes, as short texts have, are never removed. Repetitions
-    within one document, or among rows of one key, stay. A null key counts as the
+    Places are in the order of document key, text hash and byte. ``start`` and
+    ``end`` are UTF-8 bytes, ``first`` is the key of a document that has the chunk
+    earlier (and may itself lose it to a still earlier one), and ``hash`` tells
+    rows of one key apart by their text. Texts of any length are compared, short
+    ones as a whole. Equal rows count as one place. A null key counts as the
     largest.
     """
     rows = docs.select(
         F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(exchange.LAST_KEY)).alias("key"),
         F.xxhash64(F.col(f"`{text}`")).alias("hash"),
         F.col(f"`{text}`").alias("text"),
-    ).where(F.length("text") > reach)
+    ).where(F.octet_length("text") > 0)
     return exchange.meet(
         rows,
         lambda batches: _chunks(batches, reach),
@@ -133,8 +141,8 @@ def remove_repeated_chunks(
     """All rows and columns of ``docs`` with ``text`` free of repeated chunks.
 
     The struct ``output`` (a column of that name is replaced) holds the bytes
-    ``removed``, the ``runs`` they formed, and ``sources``, the keys of
-    earlier documents that have them. Texts without repeated chunks stay as they are.
+    ``removed``, the ``runs`` they formed, and ``sources``, the keys of the
+    documents that have them earlier, its own for what it repeats itself. Texts without repeated chunks stay as they are.
     """
     with exchange.freed_shuffles(docs.sparkSession):
         spans = repeated_chunks(docs, key, text, reach).groupBy("key", "hash").agg(

@@ -2,10 +2,10 @@
 
 Which languages use an n-gram is one bitmask. The masks of all n-grams live in a
 bit-sliced Bloom filter: one table of slots, in which bit l of every slot belongs
-to language l, so ANDing the slots of an n-gram returns all languages that may
-contain it at once. A text is looked up n-gram by n-gram; the hits of each
-language are counted, the share that the filter would give by chance is taken
-out, and the language with most left wins.
+to language l. A slot has as many 64-bit words as the languages need. ANDing the
+slots of an n-gram returns all languages that may contain it at once. A text is
+looked up n-gram by n-gram; the hits of each language are counted, the share that
+the filter would give by chance is taken out, and the language with most left wins.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from clientlens.llm import texts
 from clientlens.session import ensure_python_package
 
-MAX_LANGUAGES = 64
 #: N-grams are runs of this many bytes in lower-case text, word limits included.
 _LENGTHS = (3, 5)
 _NOT_LETTER = np.ones(256, bool)
@@ -65,6 +64,11 @@ def _slots(grams: np.ndarray, size: int, hashes: int) -> Iterator[np.ndarray]:
         yield (grams + np.uint64(i) * step) & np.uint64(size - 1)
 
 
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    """A language's bit of every mask; masks are columns of 64-bit words."""
+    return masks[language // 64] >> np.uint64(language % 64) & np.uint64(1) == 1
+
+
 def _gram_counts(labelled: DataFrame, text: str, language: str) -> DataFrame:
     """Occurrences of each n-gram in each language, summed inside every batch before they are shuffled."""
 
@@ -98,18 +102,16 @@ def fit_languages(
 
     They are those of least hash, copies once. A language owns its ``max_grams``
     most frequent n-grams, ties by hash. Rows without text or language are left
-    out. More than 64 languages are refused, since a slot has 64 bits.
+    out. There may be any number of languages.
     """
     ensure_python_package(labelled.sparkSession)
     known = labelled.select(F.col(f"`{text}`").alias(text), F.col(f"`{language}`").alias(language)).where(
         F.col(language).isNotNull()
     )
-    counts = known.groupBy(language).count().limit(MAX_LANGUAGES + 1).collect()
+    counts = known.groupBy(language).count().collect()
     names = sorted(r[0] for r in counts)
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     size = 1 << max(10, int(np.ceil(np.log2(max_grams * max(len(names), 1) * hashes * 4))))
-    slots = np.zeros(size, np.uint64)
+    slots = np.zeros((len(names) // 64 + 1, size), np.uint64)
     if names:
         # the share of the range of hashes that holds about enough texts
         shares = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, max_documents / r[1]))])
@@ -120,8 +122,8 @@ def fit_languages(
         for bit, name in enumerate(names):
             grams = np.array([r["gram"] for r in top if r["language"] == name], np.int64).view(np.uint64)
             for slot in _slots(grams, size, hashes):
-                np.bitwise_or.at(slots, slot, np.uint64(1 << bit))
-    filled = np.array([((slots >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(names))])
+                np.bitwise_or.at(slots[bit // 64], slot, np.uint64(1 << bit % 64))
+    filled = np.array([_bit(slots, b).mean() for b in range(len(names))])
     return LanguageModel(names, slots, hashes, filled**hashes)
 
 
@@ -141,13 +143,13 @@ def language(text: Column, model: LanguageModel) -> Column:
             for row, data, bounds in texts.pieces(column):
                 n = len(bounds) - 1
                 grams, owner = _grams(data, bounds)
-                mask = np.full(len(grams), 2**64 - 1, np.uint64)
-                for slot in _slots(grams, len(model.slots), model.hashes):
-                    mask &= model.slots[slot]
+                mask = np.full((len(model.slots), len(grams)), 2**64 - 1, np.uint64)
+                for slot in _slots(grams, model.slots.shape[1], model.hashes):
+                    mask &= model.slots[:, slot]
                 total = np.bincount(owner, minlength=n)
                 hits = np.zeros((n, len(model.languages)))
                 for bit in range(len(model.languages)):
-                    hit = owner[(mask >> np.uint64(bit)) & np.uint64(1) == 1]
+                    hit = owner[_bit(mask, bit)]
                     hits[:, bit] = np.bincount(hit, minlength=n)
                 chance = model.chance
                 hits = np.maximum((hits - total[:, None] * chance) / np.maximum(1 - chance, 1e-9), 0)

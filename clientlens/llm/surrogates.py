@@ -1,7 +1,7 @@
 """Replacing personal data by surrogates of the same kind.
 
-E-mail addresses, phone and card numbers, IP addresses, access tokens and titled
-names are found by one pattern. Each gets a surrogate computed from a secret key,
+E-mail addresses, phone, card, account and social security numbers, IP addresses,
+access keys and titled names are found by one pattern. Each gets a surrogate computed from a secret key,
 so the same person or number is replaced alike everywhere, however it is written
 (coreference), and two different ones never by the same (distinctness): surrogates
 that collide with each other or with real data are drawn again. A surrogate keeps
@@ -20,22 +20,31 @@ from clientlens.session import stable
 # Titles by gender, in Latin and Cyrillic script.
 _FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
 _MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
+_OTHER_TITLES = "Dr|Prof"
+_TITLES = f"{_FEMALE_TITLES}|{_MALE_TITLES}|{_OTHER_TITLES}"
 
 # What may stand in a word: ASCII word characters and everything beyond ASCII.
 _WORD = r"\w\x80-\x{10ffff}"
 _EMAIL = rf"[{_WORD}.%+-]++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)*\.\p{{L}}{{2,}}"
 _TOKEN = r"(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{32,}+(?![\p{L}\p{N}])"
+# Keys of well-known services begin with the same letters, which stay.
+_KEY_START = "AKIA|gh[oprsu]_|sk-"
+_KEY = rf"(?:{_KEY_START})[A-Za-z0-9_-]{{16,}}+"
+_ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+_HEX = "[0-9A-Fa-f]{1,4}"
+_LONG_ADDRESS = rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![{_WORD}:])"
 _ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 _PHONE = (
     r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|(?<![\d(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+    r"|(?<![\d(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{2,3}[.-]\d{4}(?![\d-])"
 )
 _CARD = r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<![\d.])\d{13,19}(?!\d)"
 # Looking at one character first spares most positions the alternatives.
-_TITLED = rf"(?=[MFSГг])(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? \p{{Lu}}"
+_TITLED = rf"(?=[MFHSDPГг])(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}"
+_NAME_END = r"\p{L}+(?:-\p{Lu}\p{L}+)*"
 PERSONAL_DATA = (
-    rf"(?=[\d+(])(?:{_ADDRESS}|{_CARD}|{_PHONE})|{_TITLED}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-    rf"|(?<![{_WORD}.%+-])(?:{_EMAIL}|{_TOKEN})"
+    rf"(?=[\d+(])(?:{_ADDRESS}|{_CARD}|{_PHONE})|{_TITLED}{_NAME_END}(?: \p{{Lu}}{_NAME_END})?"
+    rf"|(?<![{_WORD}.%+-])(?:{_EMAIL}|{_TOKEN}|{_KEY}|{_ACCOUNT}|{_LONG_ADDRESS})"
 )
 #: Every text with personal data matches this, and it is found much faster.
 _HINT = rf"[\d@]|{_TITLED}"
@@ -65,8 +74,9 @@ def _kind(found: Column) -> Column:
         F.when(found.contains("@"), "email")
         .when(found.rlike(rf"^(?:{_FEMALE_TITLES})\.? "), "female")
         .when(found.rlike(rf"^(?:{_MALE_TITLES})\.? "), "male")
+        .when(found.rlike(rf"^(?:{_OTHER_TITLES})\.? "), "person")
         .when(found.rlike(rf"^(?:{_ADDRESS})$"), "address")
-        .when(found.rlike(r"[A-Za-z]"), "token")
+        .when(found.rlike("[A-Za-z:]"), "token")
         .when(found.rlike(rf"^(?:{_CARD})$"), "card")
         .otherwise("phone")
     )
@@ -83,7 +93,7 @@ def _parts(found: Column) -> Column:
     family = part(F.lit("family"), F.lower(F.element_at(words, -1)))
     return (
         F.when(
-            kind.isin("female", "male"),
+            kind.isin("female", "male", "person"),
             F.when(F.size(words) > 1, F.concat(part(kind, F.lower(words[0])), family)).otherwise(family),
         )
         .when(kind.isin("email", "token", "address"), part(kind, F.lower(found)))
@@ -138,10 +148,7 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
                 pick(_GIVEN[gender, "latin"], place)
             )
 
-        name = by_script(0)
-        for i in range(1, 4):
-            name = F.concat(name, F.when(attempt >= 3 * i, F.concat(F.lit("-"), by_script(i))).otherwise(""))
-        return name
+        return F.concat(by_script(0), *[F.when(attempt >= i, syllable(i + 8)).otherwise("") for i in range(2, 12)])
 
     def syllable(place: int) -> Column:
         return F.when(cyrillic, pick(_FAMILY["cyrillic"], place)).otherwise(pick(_FAMILY["latin"], place))
@@ -163,12 +170,15 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     last = (F.lit(20) - _luhn(base) + _luhn(identity)) % 10
     card = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), last.cast("string"))
     phone = F.concat(F.substring(identity, 1, 1), F.substring(digits, F.lit(2), F.length(digits)))
-    hexadecimal = identity.rlike("^[0-9a-f]+$")
-    token = F.when(hexadecimal, _disguise(identity, stream, "abcdef")).otherwise(_disguise(identity, stream))
+    start = F.regexp_extract(identity, f"^(?i:{_KEY_START})", 0)
+    secret = F.substring(identity, F.length(start) + 1, F.length(identity))
+    hexadecimal = identity.rlike("^[0-9a-f:]+$")
+    token = F.when(hexadecimal, _disguise(identity, stream, "abcdef")).otherwise(F.concat(start, _disguise(secret, stream)))
     return (
         F.when(kind == "email", email)
         .when(kind == "female", given("female"))
         .when(kind == "male", given("male"))
+        .when(kind == "person", F.when(_draw(stream, F.lit(20), 2) == 0, given("female")).otherwise(given("male")))
         .when(kind == "family", F.initcap(family))
         .when(kind == "address", F.array_join(octets, "."))
         .when(kind == "card", card)

@@ -127,3 +127,17 @@ def test_odd_rows_and_empty_tables(docs):
         assert found.columns == [*docs.columns, "removal"]
         assert operator(docs.limit(0)).count() == 0
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_short_copies_and_repeats_within_a_text_go(spark):
+    import random
+
+    rng = random.Random(11)
+    passage, other = " ".join(words(rng, 60)), " ".join(words(rng, 50))
+    texts = ["yes", "no", "yes", "ünë", "ünë", f"{passage} {other} {passage} and {passage}", "no."]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(0, "yes")], "doc_id int, text string")
+    found = [(r["doc_id"], r["text"], r["removal"]["removed"]) for r in remove_repeated_chunks(docs).collect()]
+    short = sorted(f for f in found if f[0] != 5)
+    assert short == [(0, "yes", 0), (0, "yes", 0), (1, "no", 0), (2, "", 3), (3, "ünë", 0), (4, "", 5), (6, "no.", 0)]
+    left = next(f for f in found if f[0] == 5)
+    assert left[1].startswith(f"{passage} {other}") and left[2] > len(passage)

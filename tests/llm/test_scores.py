@@ -78,3 +78,10 @@ def test_odd_rows_and_untaught_models(spark):
 def test_scores_do_not_depend_on_the_folder_path(spark, odd):
     found = jobs.score_quality(spark, os.path.join(odd, ""))
     assert found.count() == jobs.read_table(spark, odd, "documents").count()
+
+
+def test_seventy_languages(spark):
+    rows = [(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + i % 7)}qa word{chr(97 + i // 26)}{chr(97 + i % 26)}", f"l{i:02}") for i in range(70)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = with_language(spark.createDataFrame(rows, "text string, truth string"), model).select("truth", "language.lang")
+    assert found.where("truth = lang").count() == 70
