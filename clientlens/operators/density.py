@@ -1,84 +1,103 @@
 """DBSCAN density clustering (Ester et al., 1996) as Spark jobs.
 
-1. Neighbour counts within eps (itself included) over pruned block pairs
-   give the core points.
-2. Inside each block pair, a local union-find over core-core links within
-   eps emits a spanning star per local component, so the edges are linear in
-   the number of points however dense a region is.
-3. Connected components of the core graph by iterated minimum-label
-   propagation, checkpointed every round and run until no label changes.
-4. Each non-core point within eps of a core takes the smallest adjacent
-   component; the rest are noise (-1).
-
-Clusters are numbered 0, 1, ... in ascending order of their smallest core id.
+1. Every customer counts its neighbours within eps, itself included; those with
+   enough are cores.
+2. Cores within eps of each other are linked. A task names a hub for each group
+   that it sees linked inside two tiles, so there are at most as many links as
+   customers in the tiles, however dense a region is.
+3. The groups that hubs join are the clusters, numbered 0, 1, ... in ascending
+   order of their smallest core id.
+4. Each other customer within eps of a core takes the lowest-numbered cluster
+   among those cores; the rest are noise (-1).
+
+Steps 1, 2 and 4 compare customers slice by slice, as ``neighbors`` describes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientlens.operators.common import broadcast_if_small
 from clientlens.operators.neighbors import (
-    BLOCK_ROWS,
-    block_boxes,
-    block_pairs,
-    pair_groups,
+    SLICE_ROWS,
+    TILE_ROWS,
+    Tile,
+    gaps,
     pairwise_distances,
-    spatial_blocks,
+    slices,
+    spatial_order,
+    visit_slices,
 )
 from clientlens.operators.ranking import global_rank
-from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
-from clientlens.session import ensure_python_package, stable
-
-
-def _union_find_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    parent = np.arange(n)
-
-    def find(x):
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for i, j in zip(a, b):
-        ri, rj = find(i), find(j)
-        if ri != rj:
-            if ri < rj:
-                parent[rj] = ri
-            else:
-                parent[ri] = rj
-    return np.array([find(i) for i in range(n)])
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component) with component = smallest node id reachable; edges are (src, dst)."""
-    labels = stable(nodes.select(F.col("node"), F.col("node").alias("comp")))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = stable(both)
+from clientlens.operators.vectors import arrow_matrix, vector_size
+from clientlens.session import stable, written
+
+
+def hub_links(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(node, hub) for all nodes that ``near`` links, the hub being the least node of their group.
+
+    ``near[i, j]`` links the nodes ``a[i]`` and ``b[j]``. Labels spread over the
+    whole matrix at once until none changes.
+    """
+    last = np.iinfo(np.int64).max
+    here, there = a.copy(), np.full(len(b), last)
     while True:
-        proposals = both.join(labels, both["src"] == labels["node"]).select(
-            both["dst"].alias("node"), labels["comp"].alias("comp")
-        )
-        updated = (
-            labels.unionByName(proposals)
-            .groupBy("node")
-            .agg(F.min("comp").alias("comp"))
-        )
-        # one pointer jump: take the label of the current label
-        jumped = updated.alias("u").join(
-            updated.select(F.col("node").alias("_n"), F.col("comp").alias("_c")), F.col("u.comp") == F.col("_n"), "left"
-        ).select(F.col("u.node").alias("node"), F.least(F.col("u.comp"), F.coalesce(F.col("_c"), F.col("u.comp"))).alias("comp"))
-        jumped = stable(jumped)
-        changed = jumped.join(labels.select(F.col("node"), F.col("comp").alias("_old")), "node").where(
-            F.col("comp") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+        before = here
+        there = np.minimum(np.where(near, here[:, None], last).min(0), np.where(near.any(0), b, last))
+        here = np.minimum(here, np.where(near, there, last).min(1))
+        if (here == before).all():
+            break
+    linked, met = near.any(1), near.any(0)
+    return np.concatenate([a[linked], b[met]]), np.concatenate([here[linked], there[met]])
+
+
+def joined_groups(links: DataFrame) -> DataFrame:
+    """(node, group) of all linked nodes, the group being its least node.
+
+    Nodes and hubs tell each other their least known group in turn, until nothing
+    changes. A hub with many nodes is combined in every task before the shuffle;
+    hubs are few, and their table is broadcast after a check of its size.
+    """
+    links = written(links.distinct())
+    hubs = written(links.groupBy("hub").agg(F.min("node").alias("group")))
+    while True:
+        nodes = written(links.join(broadcast_if_small(hubs), "hub").groupBy("node").agg(F.min("group").alias("group")))
+        told = links.join(nodes, "node").groupBy("hub").agg(F.min("group").alias("group"))
+        # what a hub takes for its group may itself be known to belong to a smaller one
+        further = nodes.select(F.col("node").alias("group"), F.col("group").alias("smaller"))
+        told = written(told.join(further, "group", "left").select("hub", F.least("group", "smaller").alias("group")))
+        if told.exceptAll(hubs).isEmpty():
+            return nodes
+        hubs = told
+
+
+def _core_links(cores: DataFrame, eps: float, tile_rows: int, slice_rows: int) -> DataFrame:
+    """(node, hub) of cores within ``eps`` of each other; nodes are places along the curve."""
+    dims, found = vector_size(cores, "vec"), []
+    for sent in slices(cores, tile_rows, slice_rows):
+
+        def link(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for at in range(0, whole.num_rows, tile_rows):
+                    batch = whole.slice(at, tile_rows)
+                    X, place = arrow_matrix(batch, "vec", dims), batch.column("place").to_numpy()
+                    # of two cores the one with the lower place sees the other
+                    tiles = [tile for tile in sent.value if tile.values["place"][-1] >= place.min()]
+                    for tile, near in zip(tiles, gaps(X, tiles).T if tiles else ()):
+                        open_ = near <= eps
+                        if open_.any():
+                            linked = pairwise_distances(X[open_], tile.vectors) <= eps
+                            node, hub = hub_links(linked, place[open_], tile.values["place"])
+                            yield pa.record_batch({"node": pa.array(node), "hub": pa.array(hub)})
+
+        found.append(stable(cores.select("place", "vec").mapInArrow(link, "node bigint, hub bigint").distinct()))
+    return reduce(DataFrame.unionByName, found)
 
 
 def dbscan(
@@ -87,92 +106,46 @@ def dbscan(
     eps: float,
     min_points: int,
     id_col: str = "customer_id",
-    block_rows: int = BLOCK_ROWS,
+    tile_rows: int = TILE_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """(id, dbscan_cluster, is_core) for every row of ``df``."""
-    spark = df.sparkSession
-    ensure_python_package(spark)
-    dims = vector_size(df, vec)
-    blocks = spatial_blocks(df, vec, id_col, block_rows)
-    boxes = block_boxes(blocks, dims)
-    pairs = stable(block_pairs(spark, boxes, lambda q: eps))
-
-    # 1. core points
-    qg, tg = pair_groups(blocks, pairs, ["pid", "vec"], ["vec"])
-
-    count_schema = pa.schema([("pid", pa.string()), ("cnt", pa.int64())])
-
-    def counts(q: pa.Table, t: pa.Table) -> pa.Table:
-        if q.num_rows == 0 or t.num_rows == 0:
-            return count_schema.empty_table()
-        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
-        return pa.table({"pid": q.column("q_pid"), "cnt": pa.array((d <= eps).sum(axis=1).astype(np.int64))})
-
-    neighbour_counts = qg.cogroup(tg).applyInArrow(counts, "pid string, cnt long").groupBy("pid").agg(
-        F.sum("cnt").alias("cnt")
-    )
-    flagged = stable(
-        blocks.join(neighbour_counts, "pid", "left").withColumn(
-            "core", F.coalesce(F.col("cnt"), F.lit(0)) >= F.lit(min_points)
+
+    def count(X: np.ndarray, found: np.ndarray, tiles: list[Tile]) -> np.ndarray:
+        for tile, near in zip(tiles, gaps(X, tiles).T):
+            open_ = (near <= eps) & (found[:, 0] < min_points)
+            if open_.any():
+                found[open_, 0] += (pairwise_distances(X[open_], tile.vectors) <= eps).sum(1)
+        return found
+
+    def lowest(X: np.ndarray, found: np.ndarray, tiles: list[Tile]) -> np.ndarray:
+        for tile, near in zip(tiles, gaps(X, tiles).T):
+            open_ = near <= eps
+            if open_.any():
+                within = pairwise_distances(X[open_], tile.vectors) <= eps
+                cluster = np.where(within, tile.values["cluster"], np.inf).min(1)
+                found[open_, 0] = np.minimum(found[open_, 0], cluster)
+        return found
+
+    points = spatial_order(df, vec, id_col)
+    counted = visit_slices(points, points, 0, 1, count, tile_rows, slice_rows)
+    core = F.col("found")[0] >= min_points
+    cores, others = counted.where(core).drop("found"), counted.where(~core).drop("found")
+    if cores.isEmpty():
+        clustered = cores.select("pid", F.lit(0).alias("cluster"))
+    else:
+        groups = joined_groups(_core_links(cores, eps, tile_rows, slice_rows))
+        grouped = cores.join(groups, cores["place"] == groups["node"]).select("place", "pid", "vec", "group")
+        first = grouped.groupBy("group").agg(F.min("pid").alias("first"))
+        numbers = global_rank(first, ["first"], rank_col="_r", size_col="_n").select("group", (F.col("_r") - 1).alias("cluster"))
+        cores = stable(grouped.join(broadcast_if_small(numbers), "group").select("place", "pid", "vec", "cluster"))
+        clustered = cores.select("pid", "cluster")
+        others = visit_slices(others, cores, np.inf, 1, lowest, tile_rows, slice_rows)
+    border = F.lit(-1) if "found" not in others.columns else F.when(F.col("found")[0] < np.inf, F.col("found")[0]).otherwise(-1)
+
+    def labelled(rows: DataFrame, cluster: Column, is_core: bool) -> DataFrame:
+        return rows.select(
+            F.col("pid").alias(id_col), cluster.cast("int").alias("dbscan_cluster"), F.lit(is_core).alias("is_core")
         )
-    )
-    cores = flagged.where("core")
-
-    # 2. local spanning stars of core-core links
-    qg, tg = pair_groups(cores, pairs, ["pid", "vec"], ["pid", "vec"])
-
-    edge_schema = pa.schema([("src", pa.string()), ("dst", pa.string())])
-
-    def links(q: pa.Table, t: pa.Table) -> pa.Table:
-        if q.num_rows == 0 or t.num_rows == 0:
-            return edge_schema.empty_table()
-        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
-        qi, ti = np.nonzero(d <= eps)
-        names = np.concatenate([arrow_values(q, "q_pid"), arrow_values(t, "t_pid")]).astype(object)
-        uniq, inverse = np.unique(names, return_inverse=True)
-        a = inverse[qi]
-        b = inverse[q.num_rows + ti]
-        roots = _union_find_roots(len(uniq), a, b)
-        used = np.unique(np.concatenate([a, b])) if len(a) else np.array([], dtype=int)
-        src = uniq[used]
-        dst = uniq[roots[used]]
-        keep = src != dst
-        return pa.table({"src": pa.array(list(src[keep]), pa.string()), "dst": pa.array(list(dst[keep]), pa.string())})
-
-    edges = qg.cogroup(tg).applyInArrow(links, "src string, dst string").distinct()
-    comps = connected_components(cores.select(F.col("pid").alias("node")), edges)
-
-    # 4. border points
-    labelled_cores = cores.join(comps.withColumnRenamed("node", "pid"), "pid")
-    non_core = flagged.where(~F.col("core"))
-    qg, tg = pair_groups(non_core, pairs, ["pid", "vec"], ["vec", "comp"], targets=labelled_cores)
-
-    border_schema = pa.schema([("pid", pa.string()), ("comp", pa.string())])
-
-    def borders(q: pa.Table, t: pa.Table) -> pa.Table:
-        if q.num_rows == 0 or t.num_rows == 0:
-            return border_schema.empty_table()
-        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
-        comps_t = arrow_values(t, "t_comp").astype(object)
-        qpid = arrow_values(q, "q_pid")
-        out_p, out_c = [], []
-        for i in range(d.shape[0]):
-            hit = comps_t[d[i] <= eps]
-            if len(hit):
-                out_p.append(qpid[i])
-                out_c.append(min(hit))
-        return pa.table({"pid": pa.array(out_p, pa.string()), "comp": pa.array(out_c, pa.string())})
-
-    border = qg.cogroup(tg).applyInArrow(borders, "pid string, comp string").groupBy("pid").agg(
-        F.min("comp").alias("comp")
-    )
-    assigned = labelled_cores.select("pid", "comp").unionByName(border)
-    numbering = global_rank(assigned.select("comp").distinct(), ["comp"], rank_col="_cn", size_col="_k").select(
-        "comp", (F.col("_cn") - F.lit(1)).cast("int").alias("dbscan_cluster")
-    )
-    labelled = assigned.join(numbering, "comp").select("pid", "dbscan_cluster")
-    return flagged.join(labelled, "pid", "left").select(
-        F.col("pid").alias(id_col),
-        F.coalesce(F.col("dbscan_cluster"), F.lit(-1)).cast("int").alias("dbscan_cluster"),
-        F.col("core").alias("is_core"),
-    )
+
+    return labelled(clustered, F.col("cluster"), True).unionByName(labelled(others, border, False))

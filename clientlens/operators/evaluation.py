@@ -4,7 +4,7 @@ Scores that decompose into per-cluster sums (inertia, Calinski-Harabasz,
 Davies-Bouldin) take two passes: one aggregate for the cluster means, one for
 the distances to them. Agreement scores (adjusted Rand, NMI) only need the
 contingency table of the two labellings. The silhouette needs every pairwise
-distance: the exact version works on bounded blocks of points, the sampled one
+distance: the exact version compares slices of points in turn, the sampled one
 scores a seeded sample against all points.
 """
 
@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
 from clientlens.operators.common import broadcast_if_small
-from clientlens.session import ensure_python_package
+from clientlens.operators.neighbors import SLICE_ROWS, TILE_ROWS, Tile, pairwise_distances, visit_slices
+from clientlens.operators.ranking import global_rank
+from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
+from clientlens.session import ensure_python_package, stable
 
 
 def _one_row(spark, name: str, value) -> DataFrame:
@@ -201,18 +203,6 @@ def davies_bouldin(df: DataFrame, vec: str, label: str) -> DataFrame:
 
 # Silhouette ---------------------------------------------------------------------
 
-_BLOCK_ROWS = 1024
-
-
-def _pairwise(q: np.ndarray, t: np.ndarray) -> np.ndarray:
-    d2 = (q * q).sum(1)[:, None] + (t * t).sum(1)[None, :] - 2.0 * q @ t.T
-    np.maximum(d2, 0.0, out=d2)
-    # Recompute exactly where cancellation makes the fast form unreliable.
-    small = d2 < 1e-8
-    if small.any():
-        qi, ti = np.nonzero(small)
-        d2[qi, ti] = ((q[qi] - t[ti]) ** 2).sum(1)
-    return np.sqrt(d2)
 
 
 def _silhouette_from_sums(sums: DataFrame, sizes: DataFrame, labelling: str) -> DataFrame:
@@ -231,98 +221,59 @@ def _silhouette_from_sums(sums: DataFrame, sizes: DataFrame, labelling: str) ->
     return per.select("labelling", "point", s.alias("s"))
 
 
-def _long_labels(df: DataFrame, id_col: str, vec: str, labels: Sequence[str]) -> DataFrame:
-    return df.select(
-        F.col(id_col).cast("string").alias("point"),
-        F.col(vec).alias("vec"),
-        F.array(*[F.col(l).cast("string") for l in labels]).alias("labs"),
-    )
-
-
-def silhouette_samples(df: DataFrame, vec: str, labels: Sequence[str], id_col: str = "customer_id", block_rows: int = _BLOCK_ROWS) -> DataFrame:
+def silhouette_samples(
+    df: DataFrame,
+    vec: str,
+    labels: Sequence[str],
+    id_col: str = "customer_id",
+    tile_rows: int = TILE_ROWS,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
     """Exact per-point silhouettes for several labellings: (labelling, point, s).
 
     The silhouette is a mean over all pairs, so its cost is quadratic by
-    definition. Points are hashed into blocks of about ``block_rows``; every
-    (query block, target block) pair is one co-group of at most two blocks, in
-    which NumPy computes the distance block and emits per (point, label)
-    distance sums. No group ever holds more than two blocks, whatever the size
-    of a cluster.
+    definition. Every task adds up the distances from its points to those of each
+    label, one slice of points after another; no point is copied per pair.
     """
-    import pyarrow as pa
-
-    labels = list(labels)
-    dims = vector_size(df, vec)
-    pts = _long_labels(df, id_col, vec, labels)
-    n = pts.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    pts = pts.withColumn("blk", F.pmod(F.xxhash64(F.col("point")), F.lit(blocks)).cast("int"))
-    seq = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = pts.select(
-        F.col("blk").alias("qb"),
-        F.explode(seq).alias("tb"),
-        F.col("point").alias("q_point"),
-        F.col("vec").alias("q_vec"),
-        F.col("labs").alias("q_labs"),
-    )
-    targets = pts.select(
-        F.explode(seq).alias("qb"),
-        F.col("blk").alias("tb"),
-        F.col("vec").alias("t_vec"),
-        F.col("labs").alias("t_labs"),
-    )
-    names = labels
-    ensure_python_package(df.sparkSession)
-    out_schema = pa.schema(
-        [("labelling", pa.string()), ("point", pa.string()), ("own", pa.string()), ("other", pa.string()), ("dsum", pa.float64())]
-    )
-
-    def block_sums(q, t):
-        if q.num_rows == 0 or t.num_rows == 0:
-            return out_schema.empty_table()
-        dist = _pairwise(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
-        qpoint = arrow_values(q, "q_point")
-        qlabs = np.array(q.column("q_labs").to_pylist(), dtype=object).reshape(q.num_rows, len(names))
-        tlabs = np.array(t.column("t_labs").to_pylist(), dtype=object).reshape(t.num_rows, len(names))
-        parts = {c: [] for c in out_schema.names}
-        for li, name in enumerate(names):
-            tl = tlabs[:, li]
-            present = [v for v in pd.unique(tl) if v is not None]
-            if not present:
-                continue
-            onehot = np.stack([(tl == v).astype(float) for v in present], axis=1)
-            sums = dist @ onehot
-            k = len(present)
-            parts["labelling"].append(np.full(q.num_rows * k, name, dtype=object))
-            parts["point"].append(np.repeat(qpoint, k))
-            parts["own"].append(np.repeat(qlabs[:, li], k))
-            parts["other"].append(np.tile(np.array(present, dtype=object), q.num_rows))
-            parts["dsum"].append(sums.reshape(-1))
-        if not parts["dsum"]:
-            return out_schema.empty_table()
-        return pa.table({c: pa.array(np.concatenate(v), type=out_schema.field(c).type) for c, v in parts.items()})
-
-    sums = (
-        queries.groupBy("qb", "tb")
-        .cogroup(targets.groupBy("qb", "tb"))
-        .applyInArrow(block_sums, "labelling string, point string, own string, other string, dsum double")
-        .where(F.col("own").isNotNull())
-        .groupBy("labelling", "point", "own", "other")
-        .agg(F.sum("dsum").alias("dsum"))
-    )
-    sizes = _label_sizes(pts, names)
-    return _silhouette_from_sums(sums, sizes, "labelling")
-
-
-def _label_sizes(pts: DataFrame, names: Sequence[str]) -> DataFrame:
-    entries = F.array(*[F.struct(F.lit(nm).alias("labelling"), F.col("labs")[i].alias("other")) for i, nm in enumerate(names)])
-    return (
-        pts.select(F.explode(entries).alias("_e"))
-        .select("_e.*")
-        .where(F.col("other").isNotNull())
-        .groupBy("labelling", "other")
-        .agg(F.count(F.lit(1)).alias("size"))
+    named = df.select(
+        F.col(id_col).cast("string").alias("pid"),
+        F.col(vec).cast("array<double>").alias("vec"),
+        *[F.col(name).cast("string").alias(f"_l{i}") for i, name in enumerate(labels)],
     )
+    sizes = [dict(named.where(f"_l{i} IS NOT NULL").groupBy(f"_l{i}").count().collect()) for i in range(len(labels))]
+    starts = np.cumsum([0, *map(len, sizes)]).tolist()
+    # labels become numbers, those of one labelling after those of the last
+    codes = [
+        F.coalesce(F.array_position(F.array(*map(F.lit, size)), F.col(f"_l{i}")) + (start - 1), F.lit(-1)).alias(f"code{i}")
+        for i, (size, start) in enumerate(zip(sizes, starts))
+    ]
+    placed = global_rank(named.select("pid", "vec", *codes), ["pid"], rank_col="_r", size_col="_n")
+    points = stable(placed.withColumn("place", F.col("_r") - 1).drop("_r", "_n"))
+
+    def add_up(X: np.ndarray, found: np.ndarray, tiles: list[Tile]) -> np.ndarray:
+        for tile in tiles:
+            member = np.zeros((len(tile.vectors), starts[-1]))
+            for i in range(len(sizes)):
+                code = tile.values[f"code{i}"]
+                known = np.flatnonzero(code >= 0)
+                member[known, code[known]] = 1
+            found += pairwise_distances(X, tile.vectors) @ member
+        return found
+
+    summed = visit_slices(points, points, 0, starts[-1], add_up, tile_rows, slice_rows)
+    scores = []
+    for i, (name, size, start) in enumerate(zip(labels, sizes, starts)):
+        counts = F.array(*[F.lit(float(n)) for n in size.values()])
+        own = F.col(f"code{i}") - start
+        means = F.zip_with(F.slice("found", start + 1, len(size)), counts, lambda total, n: total / n)
+        near = F.array_min(F.filter(means, lambda _, at: at != own))
+        alone = F.get(counts, own.cast("int")) - 1
+        inside = F.get("found", F.col(f"code{i}").cast("int")) / F.when(alone > 0, alone)
+        widest = F.greatest(inside, near)
+        score = F.when(inside.isNull() | near.isNull() | (widest == 0), 0.0).otherwise((near - inside) / widest)
+        scores.append(F.when(F.col(f"code{i}") >= 0, F.struct(F.lit(name).alias("labelling"), score.alias("s"))))
+    long = summed.select(F.col("pid").alias("point"), F.explode(F.array_compact(F.array(*scores))).alias("_e"))
+    return long.select("_e.labelling", "point", "_e.s")
 
 
 def silhouette_scores(df: DataFrame, vec: str, labels: Sequence[str], id_col: str = "customer_id") -> dict:
@@ -381,7 +332,7 @@ def silhouette_sampled(
                 continue
             tv = np.stack(pdf["vec"].to_numpy()).astype(float)
             tl = pdf["lab"].to_numpy()
-            dist = _pairwise(sv, tv)
+            dist = pairwise_distances(sv, tv)
             frames = []
             for other in pd.unique(tl):
                 mask = tl == other

@@ -1,36 +1,42 @@
-"""Exact neighbour search over customer vectors in bounded blocks.
-
-Points are ordered along a Z-order curve over their leading principal axes
-(the distributed rank) and cut into blocks of at most ``block_rows`` points,
-so each block is spatially compact and no block grows with the data or with
-a dense region.
-A block's bounding box bounds the distance from any of its points to any
-point of another block from below, which prunes block pairs exactly:
-
-* k nearest neighbours: a point's k-th distance inside its own block is an
-  upper bound on its true k-th distance, so only blocks whose box lies within
-  that bound of the query block's box can hold a nearer point;
-* fixed radius (DBSCAN): only block pairs whose boxes are within the radius.
-
-Each surviving (query block, target block) pair is one co-group of two
-bounded blocks; NumPy computes the distance block inside the task and only
-per-point results leave it.
+"""Comparing customers with each other, one slice of them after another.
+
+Every customer stays where it is stored. A slice of bounded size goes to all
+tasks, which compare their customers with it and remember what they have found so
+far; then the next slice follows. So nothing is shuffled or copied per pair, and
+what a task holds doesn't grow with the table.
+
+The slices follow a Z-order curve over the leading principal axes. They are cut
+into tiles of neighbouring customers, whose bounding boxes (over all axes) tell how
+near the tile can be to each single customer; a customer only meets those tiles
+that can still change its result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clientlens.operators.common import broadcast_if_small
 from clientlens.operators.pca import fit_pca
 from clientlens.operators.ranking import global_rank
-from clientlens.operators.vectors import arrow_matrix, arrow_values, vector_size
+from clientlens.operators.vectors import arrow_matrix, vector_size
 from clientlens.session import ensure_python_package, stable
 
-BLOCK_ROWS = 1024
+#: Customers in a tile, and in a slice that all tasks hold at once.
+TILE_ROWS = 1024
+SLICE_ROWS = 200_000
+
+# Bits per axis of the Z-order key, and how many principal axes it interleaves.
+ZORDER_BITS = 10
+ZORDER_AXES = 6
+# Boxes bound exact distances; computed ones may be smaller by rounding.
+_SLACK = 1e-6
 
 
 def pairwise_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
@@ -43,10 +49,6 @@ def pairwise_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
     return np.sqrt(d2)
 
 
-# Bits per axis of the Z-order key used to sort points into blocks.
-ZORDER_BITS = 10
-
-
 def zorder_key(coords: list, lows: list[float], highs: list[float], bits: int = ZORDER_BITS):
     """Morton (Z-order) key interleaving the quantised coordinates, as a bigint expression."""
     top = (1 << bits) - 1
@@ -63,131 +65,127 @@ def zorder_key(coords: list, lows: list[float], highs: list[float], bits: int =
     return key
 
 
-def spatial_blocks(
-    df: DataFrame, vec: str, id_col: str = "customer_id", block_rows: int = BLOCK_ROWS, axes: int = 3
-) -> DataFrame:
-    """(id, vec, blk): blocks of consecutive points in Z-order over the leading principal axes.
-
-    Consecutive points along a Z-order curve are close in all the ordered
-    axes, so each block's bounding box is compact and prunes block pairs well.
-    """
-    dims = vector_size(df, vec)
-    axes = max(1, min(axes, dims))
+def spatial_order(df: DataFrame, vec: str, id_col: str = "customer_id") -> DataFrame:
+    """(place, pid, vec): customers numbered from 0 along the curve, so that near numbers are near each other."""
+    axes = max(1, min(ZORDER_AXES, vector_size(df, vec)))
     model = fit_pca(df, vec, axes)
+    names = [f"_a{i}" for i in range(axes)]
     projected = df.select(
         F.col(id_col).cast("string").alias("pid"),
         F.col(vec).cast("array<double>").alias("vec"),
-        *[model.projection(F.col(vec), i).alias(f"_a{i}") for i in range(axes)],
+        *[model.projection(F.col(vec), i).alias(name) for i, name in enumerate(names)],
     )
-    bounds = projected.agg(*[F.min(f"_a{i}").alias(f"lo{i}") for i in range(axes)], *[F.max(f"_a{i}").alias(f"hi{i}") for i in range(axes)]).first()
-    lows = [float(bounds[f"lo{i}"] or 0.0) for i in range(axes)]
-    highs = [float(bounds[f"hi{i}"] or 0.0) for i in range(axes)]
-    keyed = projected.select("pid", "vec", zorder_key([F.col(f"_a{i}") for i in range(axes)], lows, highs).alias("_z"))
+    bounds = projected.agg(*[F.min(a) for a in names], *[F.max(a) for a in names]).first()
+    limits = [float(b or 0.0) for b in bounds]
+    keyed = projected.select("pid", "vec", zorder_key([F.col(a) for a in names], limits[:axes], limits[axes:]).alias("_z"))
     ranked = global_rank(keyed, ["_z", "pid"], rank_col="_r", size_col="_n")
-    blocks = ranked.select(
-        "pid", "vec", F.floor((F.col("_r") - F.lit(1)) / F.lit(block_rows)).cast("int").alias("blk")
-    )
-    return stable(blocks)
+    return stable(ranked.select((F.col("_r") - 1).alias("place"), "pid", "vec"))
 
 
-def block_boxes(blocks: DataFrame, dims: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Bounding box per block (#blocks x 2d numbers)."""
-    rows = (
-        blocks.groupBy("blk")
-        .agg(*[F.min(F.col("vec")[j]).alias(f"lo{j}") for j in range(dims)], *[F.max(F.col("vec")[j]).alias(f"hi{j}") for j in range(dims)])
-        .collect()
-    )
-    return {
-        r["blk"]: (np.array([r[f"lo{j}"] for j in range(dims)]), np.array([r[f"hi{j}"] for j in range(dims)]))
-        for r in rows
-    }
+@dataclass(frozen=True)
+class Tile:
+    """Customers near each other: their vectors, their bounding box and further columns."""
 
+    vectors: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    values: dict[str, np.ndarray]
 
 
+def _tiles(table: pa.Table, dims: int, rows: int) -> list[Tile]:
+    table = table.sort_by("place")
+    vectors = arrow_matrix(table, "vec", dims)
+    values = {c: table[c].to_numpy() for c in table.column_names if c != "vec"}
+    found = []
+    for at in range(0, len(vectors), rows):
+        own = vectors[at : at + rows]
+        found.append(Tile(own, own.min(0), own.max(0), {c: v[at : at + rows] for c, v in values.items()}))
+    return found
 
-def block_pairs(spark, boxes: dict, radius_of) -> DataFrame:
-    """(qb, tb) block pairs whose boxes are within radius_of(qb) of each other.
-
-    One vectorised gap computation per query block against all block boxes.
-    """
-    ids = sorted(boxes)
-    lo = np.array([boxes[i][0] for i in ids])
-    hi = np.array([boxes[i][1] for i in ids])
-    targets = np.array(ids)
-    pairs = []
-    for qi, q in enumerate(ids):
-        gap = np.maximum(0.0, np.maximum(lo[qi] - hi, lo - hi[qi]))
-        near = np.sqrt((gap * gap).sum(axis=1)) <= radius_of(q)
-        pairs.extend((int(q), int(t)) for t in targets[near])
-    return spark.createDataFrame(pairs, "qb int, tb int")
 
+def gaps(X: np.ndarray, tiles: list[Tile]) -> np.ndarray:
+    """How near each tile can be at least to each row of ``X``."""
+    low, high = (np.array([getattr(tile, side) for tile in tiles]) for side in ("low", "high"))
+    squares = np.zeros((len(X), len(tiles)))
+    for axis in range(X.shape[1]):
+        x = X[:, axis, None]
+        squares += np.maximum(0.0, np.maximum(low[:, axis] - x, x - high[:, axis])) ** 2
+    return np.sqrt(squares) - _SLACK
 
-def fresh_pairs(pairs: DataFrame) -> DataFrame:
-    """The pair table with new column identities, so two sides built from it never clash."""
-    return pairs.select(F.col("qb").alias("qb"), F.col("tb").alias("tb"))
 
+def slices(others: DataFrame, tile_rows: int, slice_rows: int) -> Iterator[Broadcast]:
+    """The tiles of one slice of ``others`` after another, sent to all tasks; each is taken back before the next."""
+    spark = others.sparkSession
+    ensure_python_package(spark)
+    dims = vector_size(others, "vec")
+    numbers = others.select(F.floor(F.col("place") / slice_rows).alias("n")).distinct().collect()
+    for number in sorted(r["n"] for r in numbers):
+        part = others.where(F.col("place").between(number * slice_rows, (number + 1) * slice_rows - 1))
+        sent = spark.sparkContext.broadcast(_tiles(part.toArrow(), dims, tile_rows))
+        yield sent
+        sent.destroy()
+
+
+#: (vectors, what was found so far, tiles) -> what is found now.
+Visit = Callable[[np.ndarray, np.ndarray, list[Tile]], np.ndarray]
+
+
+def visit_slices(
+    rows: DataFrame,
+    others: DataFrame,
+    start: float,
+    width: int,
+    visit: Visit,
+    tile_rows: int = TILE_ROWS,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """``rows`` with ``found``, an array of ``width`` numbers that ``visit`` updates with every slice of ``others``.
 
-def pair_side(blocks: DataFrame, pairs: DataFrame, on: str, prefix: str, cols: list[str]) -> DataFrame:
-    """Rows of ``blocks`` replicated to every candidate pair whose ``on`` block they are in.
-
-    The pair table has at most #blocks^2 rows and is broadcast after a size check.
+    Both tables come from ``spatial_order``; further columns of ``others`` are
+    values of the tiles. ``found`` begins with ``start`` everywhere.
     """
-    p = broadcast_if_small(fresh_pairs(pairs))
-    joined = blocks.join(p, blocks["blk"] == p[on])
-    return joined.select(p["qb"].alias("qb"), p["tb"].alias("tb"), *[blocks[c].alias(f"{prefix}_{c}") for c in cols])
+    dims, columns = vector_size(rows, "vec"), rows.columns
+    rows = rows.withColumn("found", F.array_repeat(F.lit(float(start)), width))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("found", T.ArrayType(T.DoubleType()))])
+    for sent in slices(others, tile_rows, slice_rows):
 
+        def compare(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for at in range(0, whole.num_rows, tile_rows):
+                    batch = whole.slice(at, tile_rows)
+                    X, found = arrow_matrix(batch, "vec", dims), arrow_matrix(batch, "found", width).copy()
+                    now = visit(X, found, sent.value)
+                    ends = pa.array(np.arange(0, now.size + 1, width), pa.int32())
+                    lists = pa.ListArray.from_arrays(ends, pa.array(now.reshape(-1)))
+                    yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], lists], [*columns, "found"])
 
-def pair_groups(blocks: DataFrame, pairs: DataFrame, query_cols: list[str], target_cols: list[str], targets: DataFrame | None = None):
-    """Grouped query and target sides keyed by (qb, tb), ready to co-group."""
-    q = pair_side(blocks, pairs, "qb", "q", query_cols)
-    t = pair_side(targets if targets is not None else blocks, pairs, "tb", "t", target_cols)
-    return q.groupBy("qb", "tb"), t.groupBy("qb", "tb")
+        rows = stable(rows.mapInArrow(compare, schema))
+    return rows
 
 
 def kth_neighbour_distance(
-    df: DataFrame, vec: str, k: int = 10, id_col: str = "customer_id", block_rows: int = BLOCK_ROWS
+    df: DataFrame,
+    vec: str,
+    k: int = 10,
+    id_col: str = "customer_id",
+    tile_rows: int = TILE_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """(id, knn_distance): distance to the k-th nearest point counting the point itself.
 
     NULL for every point when there are fewer than k points.
     """
-    spark = df.sparkSession
-    ensure_python_package(spark)
-    dims = vector_size(df, vec)
-    blocks = spatial_blocks(df, vec, id_col, max(block_rows, k))
-    n = blocks.count()
-    if n < k:
-        return blocks.select(F.col("pid").alias(id_col), F.lit(None).cast("double").alias("knn_distance"))
-
-    def own_block(table: pa.Table) -> pa.Table:
-        X = arrow_matrix(table, "vec", dims)
-        d = pairwise_distances(X, X)
-        kth = np.sort(d, axis=1)[:, k - 1] if X.shape[0] >= k else np.full(X.shape[0], np.inf)
-        blk = int(arrow_values(table, "blk")[0])
-        return pa.table({"blk": pa.array([blk], pa.int32()), "bound": pa.array([float(kth.max())], pa.float64())})
-
-    bounds = {
-        r["blk"]: r["bound"]
-        for r in blocks.groupBy("blk").applyInArrow(own_block, "blk int, bound double").collect()
-    }
-    boxes = block_boxes(blocks, dims)
-    pairs = block_pairs(spark, boxes, lambda q: bounds[q])
-    qg, tg = pair_groups(blocks, pairs, ["pid", "vec"], ["vec"])
-
-    out_schema = pa.schema([("pid", pa.string()), ("near", pa.list_(pa.float64()))])
-
-    def nearest(q: pa.Table, t: pa.Table) -> pa.Table:
-        if q.num_rows == 0 or t.num_rows == 0:
-            return out_schema.empty_table()
-        d = pairwise_distances(arrow_matrix(q, "q_vec", dims), arrow_matrix(t, "t_vec", dims))
-        m = min(k, d.shape[1])
-        part = np.sort(np.partition(d, m - 1, axis=1)[:, :m], axis=1)
-        offsets = pa.array(np.arange(0, (part.shape[0] + 1) * m, m, dtype=np.int32))
-        near = pa.ListArray.from_arrays(offsets, pa.array(part.reshape(-1), pa.float64()))
-        return pa.table({"pid": q.column("q_pid"), "near": near})
-
-    near = qg.cogroup(tg).applyInArrow(nearest, "pid string, near array<double>")
-    # The k-th smallest of each point's candidates: a sort per point that can spill, not a collected list.
-    candidates = near.select("pid", F.explode("near").alias("d"))
-    ordered = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy("pid").orderBy("d")))
-    return ordered.where(F.col("_rn") == k).select(F.col("pid").alias(id_col), F.col("d").alias("knn_distance"))
+    points = spatial_order(df, vec, id_col)
+
+    def nearest(X: np.ndarray, found: np.ndarray, tiles: list[Tile]) -> np.ndarray:
+        near = gaps(X, tiles)
+        for t in np.argsort(near.mean(0)):
+            open_ = near[:, t] <= found[:, -1]
+            if open_.any():
+                both = np.hstack([found[open_], pairwise_distances(X[open_], tiles[t].vectors)])
+                found[open_] = np.sort(np.partition(both, k - 1, axis=1)[:, :k], axis=1)
+        return found
+
+    found = visit_slices(points, points, np.inf, k, nearest, tile_rows, slice_rows)
+    last = F.col("found")[k - 1]
+    return found.select(F.col("pid").alias(id_col), F.when(last < float("inf"), last).alias("knn_distance"))

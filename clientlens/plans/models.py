@@ -14,9 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.operators import evaluation, kmeans, mixture, pca
+from clientlens.operators import density, evaluation, kmeans, mixture, pca
 from clientlens.operators.moments import moments
 from clientlens.plans.model import CustomerModel, shared_model
+from clientlens.session import stable
 from clientlens.sources.outputs import output_dir, write_table
 
 # Model-selection settings.
@@ -29,6 +30,9 @@ CAPPED_AUTO_K = 6
 GMM_SWEEP_K = list(range(2, 10))
 GMM_SWEEP_STARTS = 5
 GMM_STARTS = 10
+# Density clustering on the scaled features.
+FIXED_EPS = 1.5
+FIXED_MIN_POINTS = 10
 
 
 class ModelRun:
@@ -51,6 +55,11 @@ class ModelRun:
     def prepared(self) -> DataFrame:
         return kmeans.prepare_points(self.points, "scaled")
 
+    @cached_property
+    def density_labels(self) -> DataFrame:
+        """DBSCAN labels of the scaled features, found once for all reports on them."""
+        return stable(density.dbscan(self.points, "scaled", FIXED_EPS, FIXED_MIN_POINTS))
+
     @cached_property
     def sweep(self) -> dict[int, kmeans.KMeansResult]:
         """The best of 15 starts for every k of the sweep."""

@@ -61,11 +61,12 @@ def test_gmm_recovers_planted_blobs(spark, blobs):
     assert all(abs(sum(r.probabilities) - 1.0) < 1e-9 for r in post)
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("slice_rows", [200_000, 150])
+def test_knn_matches_brute_force(spark, slice_rows):
     rng = np.random.default_rng(11)
     X = np.concatenate([rng.normal(size=(300, 5)), rng.normal(loc=4, size=(100, 5)), np.zeros((3, 5))])
     df = _frame(spark, X)
-    got = {r.customer_id: r.knn_distance for r in neighbors.kth_neighbour_distance(df, "v", 10, block_rows=64).collect()}
+    got = {r.customer_id: r.knn_distance for r in neighbors.kth_neighbour_distance(df, "v", 10, tile_rows=64, slice_rows=slice_rows).collect()}
     d = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(2))
     expected = np.sort(d, axis=1)[:, 9]
     assert np.allclose([got[f"p{i:05d}"] for i in range(len(X))], expected)
@@ -101,11 +102,12 @@ def _brute_dbscan(X, eps, min_pts):
     return labels, core
 
 
-def test_dbscan_matches_brute_force(spark):
+@pytest.mark.parametrize("slice_rows", [200_000, 150])
+def test_dbscan_matches_brute_force(spark, slice_rows):
     rng = np.random.default_rng(5)
     X = np.concatenate([rng.normal(size=(150, 3)) * 0.5, rng.normal(loc=5, size=(150, 3)) * 0.5 + 5, rng.uniform(-8, 14, size=(40, 3))])
     df = _frame(spark, X)
-    got = {r.customer_id: (r.dbscan_cluster, r.is_core) for r in density.dbscan(df, "v", 0.6, 6, block_rows=64).collect()}
+    got = {r.customer_id: (r.dbscan_cluster, r.is_core) for r in density.dbscan(df, "v", 0.6, 6, tile_rows=64, slice_rows=slice_rows).collect()}
     labels, core = _brute_dbscan(X, 0.6, 6)
     mine = np.array([got[f"p{i:05d}"][0] for i in range(len(X))])
     assert np.array_equal(np.array([got[f"p{i:05d}"][1] for i in range(len(X))]), core)
@@ -114,6 +116,16 @@ def test_dbscan_matches_brute_force(spark):
     assert np.array_equal(mine == -1, labels == -1)
 
 
+def test_dbscan_follows_a_long_chain(spark):
+    """One winding cluster holds nearly all points and crosses every tile."""
+    t = np.arange(1500) * 0.01
+    X = np.column_stack([np.cos(t * 3) * t, np.sin(t * 3) * t])
+    X = np.concatenate([X, [[40.0, 40.0]]])[np.random.default_rng(1).permutation(1501)]
+    found = density.dbscan(_frame(spark, X), "v", 0.6, 3, tile_rows=32, slice_rows=400)
+    counts = {r["dbscan_cluster"]: r["count"] for r in found.groupBy("dbscan_cluster").count().collect()}
+    assert counts == {0: 1500, -1: 1}
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     X = rng.normal(size=(120, 3))
