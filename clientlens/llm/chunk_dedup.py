@@ -85,15 +85,21 @@ def _chunks(batches: exchange.Batches, reach: int) -> exchange.Batches:
 
 def _mark_repeated(table: pa.Table) -> pa.Table:
     """Mark as ``gone`` every chunk that the table has at an earlier place, with the key of its ``first`` document."""
-    place = [np.asarray(table[c]) for c in ("start", "hash", "key")]
-    digests = np.column_stack([np.asarray(table["digest"]), np.asarray(table["more"])]).view("u8,u8").ravel()
-    _, group = np.unique(digests, return_inverse=True)
-    order = np.lexsort([*place, group])
-    leader = order[np.searchsorted(group[order], group)]
+    digest = [np.asarray(table[c]) for c in ("digest", "more")]
+    place = [np.asarray(table[c]) for c in ("key", "hash", "start")]
+    order = np.lexsort([*place[::-1], *digest])
+    opens = np.zeros(len(order), np.int64)
+    for column in digest:
+        opens[1:][np.diff(column[order]) != 0] = 1
+    opens *= np.arange(len(order))
+    leader = np.empty_like(order)
+    leader[order] = order[np.maximum.accumulate(opens)]
     # equal rows have their chunks at the same place, and keep them
-    again = np.any([column != column[leader] for column in place], axis=0)
+    again = np.zeros(len(order), bool)
+    for column in place:
+        again |= column != column[leader]
     gone = np.asarray(table["gone"])
-    first = np.where(gone, np.asarray(table["first"]), place[2][leader])
+    first = np.where(gone, np.asarray(table["first"]), place[0][leader])
     table = table.drop_columns(["first", "gone"])
     return table.append_column("first", pa.array(first)).append_column("gone", pa.array(gone | again))
 
