@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clientlens.operators import affinity, engagement, features, lines, transactions, value
 from clientlens.operators import rfm as rfm_ops
 from clientlens.operators.common import small_distinct_values
-from clientlens.session import stable
+from clientlens.session import written
 from clientlens.sources.tables import Sources
 
 
@@ -176,7 +176,7 @@ class CustomerModel:
     def scaled(self) -> DataFrame:
         """(customer_id, scaled) z-scored features, materialised once for the models."""
         out = features.standardize(self.feature_rows).select("customer_id", "scaled")
-        return stable(out)
+        return written(out)
 
     @cached_property
     def unified_basic(self) -> DataFrame:
