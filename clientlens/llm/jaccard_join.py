@@ -28,10 +28,11 @@ _BITS = 2048
 _FAN = 8
 #: N-grams a node is filed under. Of the n-grams of two texts with similarity 0.8
 #: the one of k-th least hash is missing in either with probability 0.2, so all of
-#: 24 miss once in 10**17 pairs.
-_FILED = 24
-#: Enough other n-grams to leave the frequent ones out: all miss once in 10**11 pairs.
-_ENOUGH = 16
+#: 48 miss once in 10**33 pairs.
+_FILED = 48
+#: Enough other n-grams to leave the frequent ones out. Even where two texts differ
+#: only in the others, and these are few, all miss less than once in 10**12 pairs.
+_ENOUGH = 32
 #: Nodes under one n-gram from which it counts as frequent.
 _FREQUENT = 512
 #: N-grams of all texts compared in one go; larger groups are split into blocks.
@@ -224,16 +225,18 @@ def _loose_links(filed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return hubs.unionByName(rare.groupBy("part").applyInArrow(link, "a bigint, b bigint"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, percent: int) -> DataFrame:
     """Add the task that compares each (node, component, size); members of large groups get several.
 
-    A large group is cut into bands of sizes, which only need their neighbours,
+    A large group is cut into bands of sizes, which only need their neighbours (a band
+    is a little wider than the ratio of sizes that ``percent`` allows),
     and a large band into blocks, of which every two meet. ``side`` tells the two
     blocks of a task apart (1 and 2): only pairs across them belong to it. It is 0
     where all pairs do, so that each pair belongs to one task.
     """
     parts = 4 * shuffle_partitions(members.sparkSession)
-    banded = members.withColumn("band", F.floor(F.log(F.col("size")) / F.log(F.lit(1.26))).cast("int"))
+    width = F.log(F.lit(1.008 * 100 / percent))
+    banded = members.withColumn("band", F.floor(F.log(F.col("size")) / width).cast("int"))
     bands = banded.groupBy("component", "band").agg(F.sum(F.col("size") + _TEXT).alias("weight"))
     total = bands.groupBy("component").agg(F.sum("weight").alias("weight"))
     small = total.where(F.col("weight") <= _BLOCK).select("component")
@@ -281,7 +284,7 @@ def similar_texts(
     nodes = signed.where("size > 0").dropDuplicates(["node"])
     filed = nodes.select("node", F.size("filed").alias("of"), F.explode("filed").alias("gram"))
     loose = components(_loose_links(filed, nodes, percent))
-    tasks = _blocks(stable(loose.join(nodes.select("node", "size"), "node")))
+    tasks = _blocks(stable(loose.join(nodes.select("node", "size"), "node")), percent)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("node", "ascending")]).combine_chunks()

@@ -73,7 +73,7 @@ def mix_sources(
     source of its own, and one without a weight is left out of the mix. The struct
     holds the document's ``size`` in words, its ``source_size`` and ``target``, the
     number of whole ``copies`` to take, the words of a last copy in ``part``, and
-    both together as ``taken``. A document's place in the random order depends on
+    both together as ``taken``. A document without words is never taken. A document's place in the random order depends on
     the seed and its whole row's text and source only, so reruns agree; rows that
     are equal in both share what falls on them.
     """
@@ -111,7 +111,7 @@ def mix_sources(
             "size",
             "source_size",
             "target",
-            (F.col("copies") + whole.cast("long")).alias("copies"),
+            F.when(F.col("size") == 0, F.lit(0)).otherwise(F.col("copies") + whole.cast("long")).alias("copies"),
             F.when(whole, F.lit(0)).otherwise(extra).cast("long").alias("part"),
             (F.col("copies") * F.col("size") + extra).cast("long").alias("taken"),
         ).alias(output),
@@ -163,7 +163,8 @@ def materialise(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataF
     """The training rows of a mix: every document as often as it is taken, the last copy cut to its part.
 
     The column ``copy`` counts a document's copies from 1; a column of that name
-    is replaced, and the struct ``mix`` goes.
+    is replaced, and the struct ``mix`` goes. Null texts and texts without words
+    have nothing to train on and get no row.
     """
     columns = [c for c in mixed.columns if c not in (mix, "copy")]
     part = F.col(mix)["part"]

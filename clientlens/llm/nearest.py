@@ -101,7 +101,8 @@ def nearest(
     vectors that are null, zero or hold null or non-finite components, take no
     part; rows repeated under one key count once. Vectors of another length than
     the query's are no candidates. Every slice of at most about ``slice_rows``
-    queries reads the candidates once; they are never shuffled.
+    queries reads the candidates once; they are never shuffled. A slice is taken back
+    from the tasks before the next one is sent.
     """
     spark = queries.sparkSession
     ensure_python_package(spark)
@@ -122,7 +123,9 @@ def nearest(
             if not table.num_rows:
                 continue
             block = (np.asarray(table.column("id")), *_matrix(table.column("v")))
-            part = _search(rows.where(F.size("v") == width), spark.sparkContext.broadcast(block), k)
+            sent = spark.sparkContext.broadcast(block)
+            part = stable(_search(rows.where(F.size("v") == width), sent, k))
+            sent.destroy()
             found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], f"query_id bigint, rank int, `{key}` bigint, score double")

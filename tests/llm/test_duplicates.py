@@ -54,6 +54,25 @@ def test_links_count_every_similar_text(spark, monkeypatch, block):
     assert max(expected) > 19
 
 
+@pytest.mark.parametrize("percent", [50, 90])
+def test_links_beside_frequent_passages_in_blocks(spark, monkeypatch, percent):
+    import random
+
+    monkeypatch.setattr(jaccard_join, "_FREQUENT", 4)
+    monkeypatch.setattr(jaccard_join, "_BLOCK", 2_000)
+    rng = random.Random(percent)
+    passage = words(rng, 60)
+    texts = []
+    for _ in range(15):
+        own = words(rng, rng.randrange(40, 160))
+        texts += [" ".join(passage + own[: len(own) * part // 10]) for part in (10, 9, 7, 5)]
+    sets = [shingles(t) for t in texts]
+    expected = [sum(a != b and 100 * len(a & b) >= percent * len(a | b) for b in sets) for a in sets]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), percent=percent)
+    assert [r["links"] for r in found.orderBy("key").collect()] == expected
+    assert max(expected) > 0
+
+
 def test_signature_tree_keeps_every_similar_pair():
     import random
 
