@@ -22,10 +22,14 @@ from clientlens.session import ensure_checkpoint_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read well; the classifier learns from the labelled documents of the folder."""
+    """Documents that read well; the classifier learns from the labelled documents of the folder.
+
+    Null and blank texts are judged like any other, as texts without lines.
+    """
     originals = jobs.read_table(spark, sf_dir, "documents")
     model = fit_quality(jobs.training_rows(spark, sf_dir, originals, 3, 1, "quality"))
-    return with_quality(docs, model, output="__found").where("__found.score >= 0.5").select(*_columns(docs))
+    found = _unused(docs, "found")
+    return with_quality(docs, model, output=found).where(F.col(found)["score"] >= 0.5).select(*_columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,30 +43,44 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     kept = found.where("size > 0").groupBy("label").agg(F.min(first).alias("first"))
     kept = kept.select("first.key", "first.hash")
     columns = _columns(docs)
-    rows = docs.withColumn("__hash", F.xxhash64("text"))
+    hashed = _unused(docs, "hash")
+    rows = docs.withColumn(hashed, F.xxhash64("text"))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    match = (rows["__hash"] == kept["hash"]) & rows["doc_id"].eqNullSafe(kept["key"])
-    chosen = rows.where(~wordless).join(kept, match, "left_semi").dropDuplicates(["doc_id", "__hash"])
+    match = (rows[hashed] == kept["hash"]) & rows["doc_id"].eqNullSafe(kept["key"])
+    chosen = rows.where(~wordless).join(kept, match, "left_semi").dropDuplicates(["doc_id", hashed])
     return chosen.select(*columns).unionByName(docs.where(wordless).select(*columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    found = with_leaks(docs, jobs.benchmark_index(spark, sf_dir), output="__leaks")
-    return found.where(F.size("__leaks") == 0).select(*_columns(docs))
+    """Documents that hold no item of the benchmark; null and blank texts hold none and stay."""
+    leaks = _unused(docs, "leaks")
+    found = with_leaks(docs, jobs.benchmark_index(spark, sf_dir), output=leaks)
+    return found.where(F.size(leaks) == 0).select(*_columns(docs))
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` of the new text."""
-    found = replace_personal_data(docs, jobs.surrogate_key(spark), output="__replaced")
-    changed = F.when(F.col("__replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    replaced = _unused(docs, "replaced")
+    found = replace_personal_data(docs, jobs.surrogate_key(spark), output=replaced)
+    changed = F.when(F.col(replaced) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", changed).select(*_columns(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: every document as often as its source's target asks, copies numbered in ``copy``."""
-    mixed = mix_sources(docs, cycled_weights(docs), output="__mix")
-    return materialise(mixed, mix="__mix")
+    """The training mix: every document as often as its source's target asks, copies numbered in ``copy``.
+
+    Null and blank texts have nothing to train on and end here.
+    """
+    column = _unused(docs, "mix")
+    return materialise(mix_sources(docs, cycled_weights(docs), output=column), mix=column)
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """A name close to ``name`` that no column of ``docs`` has, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _columns(docs: DataFrame) -> list:
