@@ -160,3 +160,19 @@ def test_short_copies_and_repeats_within_a_text_go(spark):
     assert short == [(0, "yes", 0), (0, "yes", 0), (1, "no", 0), (2, "", 3), (3, "ünë", 0), (4, "", 5), (6, "no.", 0)]
     left = next(f for f in found if f[0] == 5)
     assert left[1].startswith(f"{passage} {other}") and left[2] > len(passage)
+
+
+def test_a_common_phrase_alone_does_not_bring_texts_together(spark, monkeypatch):
+    import random
+
+    for limit in ("_FREQUENT", "_COMMON"):
+        monkeypatch.setattr(jaccard_join, limit, 8)
+    loose, find = [], jaccard_join._loose_links
+    monkeypatch.setattr(jaccard_join, "_loose_links", lambda *of: loose.append(find(*of)) or loose[0])
+    rng = random.Random(21)
+    phrase = words(rng, 24)
+    texts = [" ".join(words(rng, 50) + phrase + words(rng, 50)) for _ in range(40)]
+    texts.append(texts[0] + " end")
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r["key"]: r["component"] for r in found.collect()} == {i: i % 40 for i in range(41)}
+    assert loose[0].distinct().count() == 1
