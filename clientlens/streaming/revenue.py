@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from clientlens.functions import round_half_even
 from clientlens.sources.outputs import Resumed, read_latest
 from clientlens.sources.schemas import ORDER_LINES
+from clientlens.streaming.exports import arriving
 from clientlens.streaming.results import upsert_writer
 
 RESULT_SCHEMA = T.StructType(
@@ -54,9 +55,9 @@ def daily_channel_revenue(order_lines: DataFrame) -> DataFrame:
 
 
 def run_revenue_stream(
-    spark: SparkSession, export_path: str, results: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, export_path: str, results: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
-    stream = spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(export_path)
+    stream = arriving(spark, export_path, ORDER_LINES, files_per_batch)
     query = (
         daily_channel_revenue(stream)
         .writeStream.outputMode("update")
@@ -73,6 +74,6 @@ def daily_channel_revenue_stream(spark: SparkSession, source_dir: str) -> DataFr
     """Revenue per order day and channel from the order-line exports of ``source_dir``, streamed."""
     exports = os.path.join(source_dir, "order_lines*.parquet")
     run = Resumed(spark, "revenue_stream", exports)
-    found = run_revenue_stream(spark, exports, run.folder("results"), run.folder("checkpoint"))
+    found = run_revenue_stream(spark, exports, run.folder("results"), run.folder("checkpoint"), None)
     run.finish()
     return found

@@ -155,3 +155,26 @@ def test_null_profile_reports_undeclared_columns(spark, odd):
     assert found["profiles", "added"]["nulls"] == 20
     assert found["profiles", "added"]["columns"] == 15
     assert quality.validate_sources(spark, folder).where("source = 'profiles' AND columns = 15").count() == 1
+
+
+def test_a_backlog_of_small_exports_is_one_batch(spark, odd):
+    import glob
+
+    folder, output = tempfile.mkdtemp(prefix="backlog-"), tempfile.mkdtemp(prefix="backlog-out-")
+    before = spark.conf.get("spark.clientlens.output.dir")
+    for name, column in (("order_lines", "exported_at"), ("activities", "loaded_at")):
+        os.rename(_split_exports(table_path(odd, name), column, 5), os.path.join(folder, f"{name}.parquet"))
+    jobs = {
+        "daily_channel_revenue_stream": (revenue.daily_channel_revenue_stream, "results"),
+    }
+    from clientlens.plans.reference_sql import REFERENCE_SQL
+
+    spark.conf.set("spark.clientlens.output.dir", output)
+    try:
+        for name, (job, results) in jobs.items():
+            assert_same(job(spark, folder), duck(odd), REFERENCE_SQL[name])
+            assert len(glob.glob(f"{output}/*/run-0/{results}/v=*")) == 1, name
+            output = tempfile.mkdtemp(prefix="backlog-out-")
+            spark.conf.set("spark.clientlens.output.dir", output)
+    finally:
+        spark.conf.set("spark.clientlens.output.dir", before)
