@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from clientlens.functions import round_half_even
 from clientlens.sources.outputs import Resumed, read_latest
 from clientlens.sources.schemas import ACTIVITIES
+from clientlens.streaming.exports import arriving
 from clientlens.streaming.results import upsert_writer
 
 RESULT_SCHEMA = T.StructType(
@@ -54,10 +55,10 @@ def engagement_totals(activities: DataFrame) -> DataFrame:
 
 
 def run_activity_stream(
-    spark: SparkSession, export_path: str, results: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, export_path: str, results: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Process every export file available now, then return the result table."""
-    stream = spark.readStream.schema(ACTIVITIES).option("maxFilesPerTrigger", files_per_batch).parquet(export_path)
+    stream = arriving(spark, export_path, ACTIVITIES, files_per_batch)
     query = (
         engagement_totals(stream)
         .writeStream.outputMode("update")
@@ -74,6 +75,6 @@ def activity_stream_engagement(spark: SparkSession, source_dir: str) -> DataFram
     """Engagement totals per customer from the activity exports of ``source_dir``, streamed."""
     exports = os.path.join(source_dir, "activities*.parquet")
     run = Resumed(spark, "activity_stream", exports)
-    found = run_activity_stream(spark, exports, run.folder("results"), run.folder("checkpoint"))
+    found = run_activity_stream(spark, exports, run.folder("results"), run.folder("checkpoint"), None)
     run.finish()
     return found
