@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from clientlens.session import stable
 from clientlens.sources.outputs import Resumed, latest_version, path_exists, read_latest, read_version, write_version
 from clientlens.sources.schemas import ORDER_LINES
+from clientlens.streaming.exports import arriving
 from clientlens.streaming.revenue import gross_amount
 
 TOTALS_SCHEMA = T.StructType(
@@ -111,10 +112,10 @@ def merge_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
 
 
 def run_incremental_rollup(
-    spark: SparkSession, export_path: str, state_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, export_path: str, state_root: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Process every export file available now, resuming from ``checkpoint``; return the totals."""
-    stream = spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(export_path)
+    stream = arriving(spark, export_path, ORDER_LINES, files_per_batch)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state_root))
@@ -129,7 +130,7 @@ def incremental_transaction_rollup(spark: SparkSession, source_dir: str) -> Data
     """Order totals per customer kept incrementally from the order-line exports of ``source_dir``."""
     exports = os.path.join(source_dir, "order_lines*.parquet")
     run = Resumed(spark, "incremental_rollup", exports)
-    found = run_incremental_rollup(spark, exports, run.folder("state"), run.folder("checkpoint"))
+    found = run_incremental_rollup(spark, exports, run.folder("state"), run.folder("checkpoint"), None)
     run.finish()
     return found
 

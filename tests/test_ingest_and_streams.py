@@ -165,6 +165,7 @@ def test_a_backlog_of_small_exports_is_one_batch(spark, odd):
     for name, column in (("order_lines", "exported_at"), ("activities", "loaded_at")):
         os.rename(_split_exports(table_path(odd, name), column, 5), os.path.join(folder, f"{name}.parquet"))
     jobs = {
+        "incremental_transaction_rollup": (rollup.incremental_transaction_rollup, "state/totals"),
         "activity_stream_engagement": (engagement.activity_stream_engagement, "results"),
         "daily_channel_revenue_stream": (revenue.daily_channel_revenue_stream, "results"),
     }
