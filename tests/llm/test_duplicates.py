@@ -54,6 +54,21 @@ def test_links_count_every_similar_text(spark, monkeypatch, block):
     assert max(expected) > 19
 
 
+def test_texts_with_much_in_common_are_compared_in_turns(spark, monkeypatch):
+    import random
+
+    slices, turns = [], jaccard_join._turns
+    monkeypatch.setattr(jaccard_join, "_turns", lambda *args: slices.append(turns(*args)) or slices[-1])
+    monkeypatch.setattr(jaccard_join, "_BLOCK", 2_000)
+    base = words(random.Random(3), 300)
+    texts = [" ".join(base[:i] + [f"other{i}"] + base[i + 1 :]) for i in range(0, 300, 10)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r["component"], r["links"]) for r in found} == {(0, 29)}
+    for counts in ([some.count() for some in kind] for kind in slices):
+        assert len(counts) > 1 and max(counts) < sum(counts)
+    assert len(slices) == 2
+
+
 @pytest.mark.parametrize("percent", [50, 90])
 def test_links_beside_frequent_passages_in_blocks(spark, monkeypatch, percent):
     import random
