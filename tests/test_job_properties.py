@@ -58,6 +58,17 @@ def test_sample_customers_exact_size_and_stable(spark, sf001):
     assert a == b
 
 
+def test_samples_order_few_rows_whatever_the_tasks(spark):
+    from clientlens.operators.statistics import lowest_hashes, sample_rows
+
+    rows = spark.range(0, 50_000, 1, 40).select(F.col("id").cast("string").alias("id"))
+    hashed = F.xxhash64(F.lit(7), F.col("id"))
+    assert 1_000 <= lowest_hashes(rows, hashed, 1_000).count() < 1_500
+    first = rows.orderBy(hashed, "id").limit(1_000).collect()
+    assert sample_rows(rows, "id", 1_000, 7).collect() == first
+    assert sample_rows(rows.limit(9), "id", 1_000, 7).count() == 9
+
+
 def test_winsorize_matches_numpy(spark, sf001, metrics):
     got = features.winsorize(spark, sf001).toPandas().set_index("customer_id").sort_index()
     for c in CAPPED_METRICS:
