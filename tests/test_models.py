@@ -116,6 +116,18 @@ def test_dbscan_matches_brute_force(spark, slice_rows):
     assert np.array_equal(mine == -1, labels == -1)
 
 
+def test_cores_of_joined_groups_are_not_compared_again(monkeypatch):
+    compared, within = [], density.within
+    monkeypatch.setattr(density, "within", lambda q, t, eps: compared.append(len(q) * len(t)) or within(q, t, eps))
+    X = np.random.default_rng(3).normal(size=(1_000, 2))
+    joined, apart = density.JoinedGroups(), X + 100
+    for _ in range(5):  # one dense group meets another again and again
+        density.join_near(joined, X, np.full(1_000, 7), X, np.full(1_000, 2), 1.0)
+    assert sum(compared) == density.FIRST_ROWS * 1_000
+    density.join_near(joined, X, np.full(1_000, 7), apart, np.full(1_000, 9), 1.0)
+    assert sorted(joined.links().to_pylist(), key=lambda r: r["node"]) == [{"node": 2, "hub": 2}, {"node": 7, "hub": 2}]
+
+
 def test_dbscan_follows_a_long_chain(spark):
     """One winding cluster holds nearly all points and crosses every tile."""
     t = np.arange(1500) * 0.01
