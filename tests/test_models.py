@@ -116,6 +116,15 @@ def test_dbscan_matches_brute_force(spark, slice_rows):
     assert np.array_equal(mine == -1, labels == -1)
 
 
+def test_distance_sums_match_every_single_distance():
+    X = np.random.default_rng(5).normal(size=(300, 4))
+    X[7] = X[8]  # equal points are exactly 0 apart
+    member = np.eye(3)[np.arange(300) % 3]
+    expected = np.sqrt(((X[:, None] - X[None]) ** 2).sum(2)) @ member
+    np.testing.assert_allclose(evaluation.distance_sums(X, X, member), expected, rtol=1e-12)
+    assert evaluation.distance_sums(X[7:8], X[8:9], np.ones((1, 1))).item() == 0
+
+
 def test_cores_of_joined_groups_are_not_compared_again(monkeypatch):
     compared, within = [], density.within
     monkeypatch.setattr(density, "within", lambda q, t, eps: compared.append(len(q) * len(t)) or within(q, t, eps))
