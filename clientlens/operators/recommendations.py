@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from clientlens.functions import round_half_even
 from clientlens.operators.common import broadcast_if_small
+from clientlens.session import shuffle_partitions
+
+#: Customers whose scores one task holds at once.
+TASK_CUSTOMERS = 20_000
 
 
 def product_similarity(baskets: DataFrame) -> DataFrame:
@@ -48,8 +52,11 @@ def recommend_products(
     )
     offered = catalog.where("is_active").select(F.col("sku").alias("other"), "category")
     similar = product_similarity(baskets).join(broadcast_if_small(offered), "other")
+    # baskets are small, but the scores of every customer and product are not
+    tasks = max(shuffle_partitions(customers.sparkSession), customers.count() // TASK_CUSTOMERS + 1)
     scored = (
         baskets.join(customers.select("customer_id"), "customer_id", "left_semi")
+        .repartition(tasks, "customer_id")
         .select("customer_id", "skus", F.explode("skus").alias("sku"))
         .join(broadcast_if_small(similar), "sku")
         .where(~F.array_contains("skus", F.col("other")))
